@@ -25,6 +25,8 @@ from tabulark.learning.passes import Block, RowBlocks, in_fold_order, rows_below
 _UNIT = 2.0**-20
 _LEAF_PENALTY = 1 / _UNIT
 _MIN_LEAF_CURVATURE = 1 / _UNIT
+# A task that serves only some of the runs can take more rows, so fewer copies of each histogram have to be merged.
+_RUN_GROUPS = 4
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ def fit_boosted_trees(
     runs_of = [[_Run(s.depth, s.rate, fold, positive) for positive in classes] for s, fold in candidates]
     runs = list(dict.fromkeys(run for own_runs in runs_of for run in own_runs))
     bins = Bins.fit(train, max_bins)
-    with RowBlocks(with_fold(train), partial(_binned, bins)) as blocks:
+    with RowBlocks(with_fold(train), partial(_binned, bins), copies=len(_share_out(runs))) as blocks:
         ensembles = dict(zip(runs, _boost(blocks, bins, runs, max(setting.rounds for setting, _ in candidates))))
     return [
         BoostedTrees([ensembles[run].first(setting.rounds) for run in own_runs])
@@ -110,8 +112,7 @@ class _Run(NamedTuple):
         return block[LABEL][: rows_below(block, self.fold)] == self.positive
 
 
-@dataclass(frozen=True)
-class _Step:
+class _Step(NamedTuple):
     """What one pass decides for a run: the bin after which each node splits, and the finished tree's leaves."""
 
     split_bin: np.ndarray
@@ -121,44 +122,48 @@ class _Step:
 def _boost(blocks: RowBlocks, bins: Bins, runs: list[_Run], rounds: int) -> list[Ensemble]:
     counts = blocks.total(lambda block: np.array([np.bincount(run.targets(block), minlength=2) for run in runs]))
     priors = np.log((counts[:, 1] + 0.5) / (counts[:, 0] + 0.5)).tolist()
-    blocks.update(partial(_start, runs, priors))
+    blocks.fan_out([partial(_start, runs, priors, group) for group in _share_out(runs)])
     history = []
     for _ in range(rounds + max(run.depth for run in runs) - 1):
-        histograms = np.split(blocks.total(partial(_histograms, runs, len(bins))), np.cumsum([r.n_nodes for r in runs]))
-        history.append([_decide(run, bins, own) for run, own in zip(runs, histograms)])
-        blocks.update(partial(_advance, runs, bins.feature, history[-1]))
+        histograms = blocks.total(partial(_histograms, runs, len(bins)))
+        history.append([_decide(run, bins, histograms[number]) for number, run in enumerate(runs)])
+        blocks.update(partial(_advance, bins.feature, history[-1]))
     return [_assemble(run, bins, prior, steps, rounds) for run, prior, steps in zip(runs, priors, zip(*history))]
 
 
+def _share_out(runs: list[_Run]) -> list[list[int]]:
+    """Deal the runs out to groups of about equal cost."""
+    by_cost = sorted(range(len(runs)), key=lambda number: runs[number].depth * (runs[number].fold or 1))
+    return [by_cost[group::_RUN_GROUPS] for group in range(min(len(runs), _RUN_GROUPS))]
+
+
 def _binned(bins: Bins, block: Block) -> Block:
     rows = in_fold_order(block)
     return {"bins": bins.locate(rows.pop(FEATURES)), **rows}
 
 
-def _start(runs: list[_Run], priors: list[float], block: Block) -> Block:
-    """Give each run its rows' ``log_odds``, and their ``nodes`` in the trees that have grown past the root."""
-    sizes = [len(run.targets(block)) for run in runs]
-    return {
-        **block,
-        "log_odds": [np.full(size, prior, dtype=np.float32) for size, prior in zip(sizes, priors)],
-        "nodes": [np.empty((0, size), dtype=np.uint8) for size in sizes],
-    }
+def _start(runs: list[_Run], priors: list[float], group: list[int], block: Block) -> Block:
+    """Give each run of a group its ``state``: its rows' log odds, and their nodes in the trees that are growing."""
+    state = {}
+    for number in group:
+        n_rows = rows_below(block, runs[number].fold)
+        state[number] = np.full(n_rows, priors[number], dtype=np.float32), np.empty((0, n_rows), dtype=np.uint8)
+    return {**block, "state": state}
 
 
-def _histograms(runs: list[_Run], n_bins: int, block: Block) -> np.ndarray:
+def _histograms(runs: list[_Run], n_bins: int, block: Block) -> dict[int, np.ndarray]:
     """Sum each node's residuals (real part) and curvatures (imaginary part) per bin, both in one scatter."""
-    histograms = np.zeros((sum(run.n_nodes for run in runs), n_bins), dtype=complex)
-    first_node = 0
-    for run, log_odds, nodes in zip(runs, block["log_odds"], block["nodes"]):
+    histograms = {}
+    for number, (log_odds, nodes) in block["state"].items():
         chance = sigmoid(log_odds.astype(float))
         gradients = np.empty(len(chance), dtype=complex)
-        gradients.real = np.rint((run.targets(block) - chance) / _UNIT)
+        gradients.real = np.rint((runs[number].targets(block) - chance) / _UNIT)
         gradients.imag = np.rint(chance * (1 - chance) / _UNIT)
-        cells = histograms[first_node : first_node + run.n_nodes].ravel()
+        cells = np.zeros(runs[number].n_nodes * n_bins, dtype=complex)
         for node_start in [np.intp(0), *(nodes.astype(np.intp) * n_bins)]:
             for row_bins in block["bins"][:, : len(chance)]:
                 np.add.at(cells, node_start + row_bins, gradients)
-        first_node += run.n_nodes
+        histograms[number] = cells.reshape(-1, n_bins)
     return histograms
 
 
@@ -178,20 +183,18 @@ def _decide(run: _Run, bins: Bins, histograms: np.ndarray) -> _Step:
     return _Step(split_bin.astype(np.min_scalar_type(len(bins))), leaf_value.astype(np.float32))
 
 
-def _advance(runs: list[_Run], bin_feature: np.ndarray, steps: list[_Step], block: Block) -> Block:
+def _advance(bin_feature: np.ndarray, steps: list[_Step], block: Block) -> Block:
     """Move every row one level down in each growing tree, and add the finished tree to its log odds."""
-    all_bins, block_rows = block["bins"].ravel(), block["bins"].shape[1]
-    advanced = {**block, "log_odds": [], "nodes": []}
-    for run, step, log_odds, nodes in zip(runs, steps, block["log_odds"], block["nodes"]):
+    all_bins, block_rows, state = block["bins"].ravel(), block["bins"].shape[1], {}
+    for number, (log_odds, nodes) in block["state"].items():
+        split_bin, leaf_value = steps[number]
         parents = np.vstack([np.zeros(len(log_odds), dtype=np.intp), nodes])
-        feature_start = bin_feature[step.split_bin] * block_rows
-        goes_high = all_bins.take(feature_start.take(parents) + np.arange(len(log_odds))) > step.split_bin.take(parents)
-        children = 2 * parents + 1 + goes_high
-        if len(children) == run.depth:
-            log_odds, children = log_odds + step.leaf_value.take(children[-1] - run.n_nodes), children[:-1]
-        advanced["log_odds"].append(log_odds)
-        advanced["nodes"].append(children.astype(np.min_scalar_type(run.n_nodes)))
-    return advanced
+        tested = (bin_feature[split_bin] * block_rows).take(parents) + np.arange(len(log_odds))
+        children = 2 * parents + 1 + (all_bins.take(tested) > split_bin.take(parents))
+        if 2 ** len(children) == len(leaf_value):
+            log_odds, children = log_odds + leaf_value.take(children[-1] - len(split_bin)), children[:-1]
+        state[number] = log_odds, children.astype(np.min_scalar_type(len(split_bin)))
+    return {**block, "state": state}
 
 
 def _assemble(run: _Run, bins: Bins, prior: float, steps: Sequence[_Step], rounds: int) -> Ensemble:

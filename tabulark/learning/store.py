@@ -20,7 +20,7 @@ from tabulark.learning.base import OnlyClass
 from tabulark.learning.boosting import BoostedTrees, Ensemble
 from tabulark.learning.experiment import LabelModel
 from tabulark.learning.kernel import KernelClassifier, KernelMap
-from tabulark.learning.mllib import MLlibClassifier
+from tabulark.learning.mllib import Averaged, MLlibClassifier
 from tabulark.learning.neighbours import CellTree, NearestNeighbours
 from tabulark.learning.network import Network
 from tabulark.learning.preparation import FeatureSpec, Preparation
@@ -29,6 +29,7 @@ _STORABLE = {
     kind.__name__: kind
     for kind in (
         AdaBoost,
+        Averaged,
         BoostedTrees,
         CellTree,
         Ensemble,

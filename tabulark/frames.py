@@ -45,6 +45,11 @@ def present(names: Iterable[str]) -> Column:
     return all_of(col(name).isNotNull() for name in names)
 
 
+def positional(df: DataFrame) -> DataFrame:
+    """Name the columns ``_0``, ``_1`` and so on, for Spark's Arrow functions, which stumble over dots in names."""
+    return df.toDF(*[f"_{index}" for index in range(len(df.columns))])
+
+
 def with_fields(schema: StructType, fields: str) -> StructType:
     """Extend a schema by fields given as DDL text."""
     return StructType([*schema.fields, *StructType.fromDDL(fields).fields])

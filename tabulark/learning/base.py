@@ -55,6 +55,11 @@ def with_prediction(df: DataFrame, probabilities: Column) -> DataFrame:
     return df.withColumn(PROBABILITIES, probabilities).withColumn(PREDICTION, index_of_largest(F.col(PROBABILITIES)))
 
 
+def with_bias(features: np.ndarray) -> np.ndarray:
+    """Add a last column of ones."""
+    return np.column_stack([features, np.ones(len(features))])
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Turn log odds into probabilities without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

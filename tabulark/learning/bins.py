@@ -1,5 +1,6 @@
 """Feature bins, which reduce the search for a split to one histogram of fixed size."""
 
+from itertools import accumulate, pairwise
 from typing import Self
 
 import numpy as np
@@ -18,9 +19,10 @@ class Bins:
     """
 
     def __init__(self, cuts: list[np.ndarray]):
-        self._cuts = cuts
+        sizes = [len(points) + 1 for points in cuts]
         self.upper = np.concatenate([np.append(points, np.inf) for points in cuts])
-        self.feature = np.repeat(np.arange(len(cuts)), [len(points) + 1 for points in cuts])
+        self.feature = np.repeat(np.arange(len(cuts)), sizes)
+        self._slices = [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
 
     @classmethod
     def fit(cls, df: DataFrame, max_bins: int) -> Self:
@@ -32,18 +34,14 @@ class Bins:
 
     def locate(self, features: np.ndarray) -> np.ndarray:
         """Return the bin of every value, with one row per feature."""
-        first_bins = np.searchsorted(self.feature, np.arange(len(self._cuts)))
-        bins = [first + np.searchsorted(cuts, values) for first, cuts, values in zip(first_bins, self._cuts, features.T)]
+        bins = [own.start + np.searchsorted(self.upper[own], values) for own, values in zip(self._slices, features.T)]
         return np.array(bins, dtype=np.min_scalar_type(len(self)))
 
     def split_sums(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return, for each row of ``histograms``, the sums on the low and the high side of a split after each bin."""
         low = np.empty_like(histograms)
-        start = 0
-        for cuts in self._cuts:
-            own = slice(start, start + len(cuts) + 1)
+        for own in self._slices:
             np.cumsum(histograms[:, own], axis=1, out=low[:, own])
-            start = own.stop
         return low, low[:, -1:] - low
 
 

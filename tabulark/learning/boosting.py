@@ -200,6 +200,7 @@ def _advance(bin_feature: np.ndarray, steps: list[_Step], block: Block) -> Block
 def _assemble(run: _Run, bins: Bins, prior: float, steps: Sequence[_Step], rounds: int) -> Ensemble:
     """Put the trees together: tree ``t`` got its level ``l`` in pass ``t + l``."""
     levels = np.repeat(np.arange(run.depth), 2 ** np.arange(run.depth))
-    split_bin = np.array([step.split_bin for step in steps])[np.arange(rounds)[:, None] + levels, np.arange(run.n_nodes)]
+    by_pass = np.array([step.split_bin for step in steps])
+    split_bin = by_pass[np.arange(rounds)[:, None] + levels, np.arange(run.n_nodes)]
     leaf_value = np.array([step.leaf_value for step in steps[run.depth - 1 :][:rounds]], dtype=float)
     return Ensemble(prior, bins.feature[split_bin], bins.upper[split_bin], leaf_value)

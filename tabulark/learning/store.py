@@ -19,7 +19,7 @@ from tabulark.learning.adaboost import AdaBoost, Stump
 from tabulark.learning.base import OnlyClass
 from tabulark.learning.boosting import BoostedTrees, Ensemble
 from tabulark.learning.experiment import LabelModel
-from tabulark.learning.kernel import KernelClassifier, KernelMap
+from tabulark.learning.kernel import KernelClassifier
 from tabulark.learning.mllib import Averaged, MLlibClassifier
 from tabulark.learning.neighbours import CellTree, NearestNeighbours
 from tabulark.learning.network import Network
@@ -35,7 +35,6 @@ _STORABLE = {
         Ensemble,
         FeatureSpec,
         KernelClassifier,
-        KernelMap,
         LabelModel,
         MLlibClassifier,
         NearestNeighbours,

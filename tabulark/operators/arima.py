@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabulark.frames import cols, present, with_fields
+from tabulark.frames import positional, present, with_fields
 
 MIN_HISTORY = 10
 
@@ -36,10 +36,10 @@ def arima_fits(
     marked in the ``training`` column, or on the whole series. A series is one task, which the calendar bounds.
     """
     rows = days.where(present([*by, value]))
-    ascending = [(name, "ascending") for name in order]
+    names, ascending = rows.columns, [(name, "ascending") for name in order]
 
     def fit(series: pa.Table) -> pa.Table:
-        series = series.sort_by(ascending)
+        series = series.rename_columns(names).sort_by(ascending)
         values = series[value].to_numpy().astype(float)
         n_training = int(series[training].to_numpy().sum()) if training else len(values)
         with np.errstate(all="ignore"):
@@ -50,7 +50,7 @@ def arima_fits(
         return series
 
     schema = with_fields(rows.schema, ", ".join(f"{name} DOUBLE" for name in _ADDED))
-    return rows.groupBy(cols(by)).applyInArrow(fit, schema)
+    return positional(rows).groupBy([f"_{names.index(key)}" for key in by]).applyInArrow(fit, schema)
 
 
 def _fit_every_prefix(values: np.ndarray) -> np.ndarray:

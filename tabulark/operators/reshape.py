@@ -37,6 +37,11 @@ def stack_named(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack(table.select(F.lit(name).alias(tag), "*") for name, table in tables.items())
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Add one row of nulls. It changes no statistic, but makes fixed groups appear even for a table without rows."""
+    return df.unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def to_long(df: DataFrame, ids: Sequence[str], key: str, layout: Mapping[object, Mapping[str, str]]) -> DataFrame:
     """Unfold repeating column groups into rows, keeping nulls.
 

@@ -30,6 +30,7 @@ WITH shown AS (
 SELECT log_id,
        advice,
        array_to_string(
-           [name, level, 'goal=' || advice] || [a[1] || '=' || coalesce(a[2], 'Não especificado') FOR a IN answers], '; '
+           [name, level, 'goal=' || advice] || [a[1] || '=' || coalesce(a[2], 'Não especificado') FOR a IN answers],
+           '; '
        ) AS brief
 FROM shown

@@ -15,7 +15,8 @@ WITH numbers AS (
            CASE WHEN isfinite(faf) THEN trunc(faf) + 0 END AS faf,
            CASE WHEN isfinite(tue) THEN trunc(tue) + 0 END AS tue,
            list_position(['no', 'Sometimes', 'Frequently', 'Always'], calc)::DOUBLE AS calc,
-           list_position(['Walking', 'Bike', 'Public_Transportation', 'Motorbike', 'Automobile'], mtrans)::DOUBLE AS mtrans,
+           list_position(['Walking', 'Bike', 'Public_Transportation', 'Motorbike', 'Automobile'], mtrans)::DOUBLE
+               AS mtrans,
            list_position([
                'Insufficient_Weight', 'Normal_Weight', 'Overweight_Level_I', 'Overweight_Level_II',
                'Obesity_Type_I', 'Obesity_Type_II', 'Obesity_Type_III'

@@ -36,7 +36,8 @@ def quote_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each missing price from the series' next quote that has one, and count a row's filled prices."""
     given = {name: F.col(f"given_{name}") for name in _PRICES}
-    quotes = read_quotes(spark, data_dir).select(*_KEYS, *[finite(F.col(name)).alias(f"given_{name}") for name in given])
+    prices = [finite(F.col(name)).alias(f"given_{name}") for name in _PRICES]
+    quotes = read_quotes(spark, data_dir).select(*_KEYS, *prices)
     series = OrderedGroups.of(quotes.distinct(), SERIES, QUOTE_ORDER, outline=quotes)
     n_filled = row_count([F.col(name) for name in _PRICES]) - row_count(list(given.values()))
     return series.filled(given, backward=True).frame().select(*_KEYS, *_PRICES, n_filled.alias("n_filled"))

@@ -9,7 +9,7 @@ from tabulark.frames import attach, concurrently, local_table, spread
 from tabulark.operators import inference, quantiles
 from tabulark.operators.lowess import lowess
 from tabulark.operators.regression import logit
-from tabulark.operators.reshape import stack, stack_named, to_long
+from tabulark.operators.reshape import stack, stack_named, to_long, with_blank_row
 from tabulark.plans.students.indicators import adequacy_sides
 from tabulark.plans.students.panel import SCORES, YEARLY_SCORES, Tables, analyse, read_panel
 
@@ -52,7 +52,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the ten scores and both yearly changes pair by pair, with significance."""
     scores = _with_changes(spread(read_panel(spark, data_dir).select(SCORES)))
-    return inference.correlation_matrix(scores, scores.columns)
+    return inference.correlation_matrix(with_blank_row(scores), scores.columns)
 
 
 def decline_tables(panel: DataFrame) -> Tables:

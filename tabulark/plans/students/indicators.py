@@ -8,6 +8,7 @@ from tabulark.operators import inference, metrics
 from tabulark.operators import panel as cohorts
 from tabulark.operators.quantiles import box_stats, median_split, quantiles
 from tabulark.operators.regression import INTERCEPT, coefficient_table, least_squares
+from tabulark.operators.reshape import with_blank_row
 from tabulark.operators.summaries import rate_by_band
 from tabulark.plans.students.panel import WHOLE_SCORES, YEARLY_SCORES, Tables, analyse, read_panel
 from tabulark.plans.students.progress import numeric_group_means
@@ -130,7 +131,8 @@ def agreement_tables(panel: DataFrame) -> Tables:
 def regression_tables(panel: DataFrame) -> Tables:
     """The analysis behind :func:`score_drivers`. A perfect fit has no errors to test with, and shows no estimates."""
     fit = materialize(least_squares(panel, EXPLAINED_SCORE, EXPLAINING))
-    estimates, quality = ["coefficient", "std_error", "t", "p_value", "ci_low", "ci_high"], ["r2", "adj_r2", "f_statistic"]
+    estimates = ["coefficient", "std_error", "t", "p_value", "ci_low", "ci_high"]
+    quality = ["r2", "adj_r2", "f_statistic"]
     testable = {name: F.when(F.col("std_error").isNotNull(), F.col(name)) for name in ["coefficient", *quality]}
     terms = coefficient_table(fit, EXPLAINING).withColumns(testable)
     return {
@@ -141,7 +143,7 @@ def regression_tables(panel: DataFrame) -> Tables:
 
 
 def adequacy_sides(panel: DataFrame) -> DataFrame:
-    """Put the rows with ``ipp`` and ``ian`` on the ``side`` 'high' if their adequacy is above the median, else 'low'."""
+    """Put the rows with ``ipp`` and ``ian`` on the ``side`` 'high' if ``ian`` is above the median, else 'low'."""
     rows = median_split(panel.where(present(["ipp", "ian"])), "ian", "_is_high")
     return rows.withColumn("side", F.when(F.col("_is_high"), "high").otherwise("low"))
 
@@ -149,4 +151,4 @@ def adequacy_sides(panel: DataFrame) -> DataFrame:
 def _self_rating_lines(rows: DataFrame) -> DataFrame:
     lines = [(F.lit("ida"), "ida"), (F.lit("ieg"), "ieg"), (F.concat(F.lit("ida:"), "sexo"), "ida")]
     points = F.inline(F.array([F.struct(name.alias("line_name"), F.col(x).alias("x")) for name, x in lines]))
-    return inference.trend_lines(rows.select("iaa", points), "x", "iaa", WHOLE_SCORES, by=["line_name"])
+    return inference.trend_lines(with_blank_row(rows).select("iaa", points), "x", "iaa", WHOLE_SCORES, ["line_name"])

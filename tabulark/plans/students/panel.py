@@ -79,7 +79,9 @@ def student_years(panel: DataFrame) -> DataFrame:
     return to_wide(yearly_rows(panel, STUDENT), STUDENT, "year", "score", YEARLY_SCORES)
 
 
-def file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None) -> DataFrame:
+def file_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Load Latin-1, semicolon-separated student files, uploaded or in ``files_dir``, into one typed panel.
 
     Empty files are listed in the table ``rejected_files``.

@@ -39,7 +39,9 @@ ANALYSES = {
     "self_assessment": Analysis(indicators.self_assessment_tables, ["iaa", "ida", "ieg"]),
     "decline": Analysis(decline.decline_tables, ["ips"]),
     "agreement": Analysis(indicators.agreement_tables, ["ipp", "ian"]),
-    "turning_point": Analysis(forests.turning_point_tables, [*forests.INDICATORS, "atingiu_pv"], "atingiu_pv IN (0, 1)"),
+    "turning_point": Analysis(
+        forests.turning_point_tables, [*forests.INDICATORS, "atingiu_pv"], condition="atingiu_pv IN (0, 1)"
+    ),
     "drivers": Analysis(indicators.regression_tables, [indicators.EXPLAINED_SCORE, *indicators.EXPLAINING]),
     "risk": Analysis(forests.risk_tables, [*forests.INDICATORS, "defasagem"]),
     "programme": Analysis(progress.programme_tables, ["fase", "inde_2022", "inde_2023"]),

@@ -1,6 +1,7 @@
 WITH panel AS {{typed_panel}},
 points AS (
-    SELECT '22_23' AS chart, if(inde_2023 - inde_2022 <= -0.3::DOUBLE, 'declined', 'steady') AS side, ips AS x FROM panel
+    SELECT '22_23' AS chart, if(inde_2023 - inde_2022 <= -0.3::DOUBLE, 'declined', 'steady') AS side, ips AS x
+    FROM panel
     UNION ALL
     SELECT '23_24', if(inde_2024 - inde_2023 <= -0.3::DOUBLE, 'declined', 'steady'), ips FROM panel
     UNION ALL

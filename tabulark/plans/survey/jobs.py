@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.frames import named
 from tabulark.functions.parsing import canonical_code, code_order, parse_decimal, parse_whole
 from tabulark.operators import summaries
 from tabulark.operators.cleaning import null_non_finite
@@ -63,12 +64,14 @@ def code_counts(spark: SparkSession, data_dir: str, months: Sequence[str] = MONT
 def distinct_approx(spark: SparkSession, data_dir: str, months: Sequence[str] = MONTHLY_TABLES) -> DataFrame:
     """Estimate how many different people and households were reached in each region, from sketches of fixed size."""
     reached = {"people": "record_id", "households": "household_id"}
-    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS)).alias(name) for name, key in reached.items()]
+    estimates = {name: F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS)) for name, key in reached.items()}
     regions = _stacked(spark, data_dir, months).where(F.col("region_code").isNotNull()).groupBy("region_code")
-    return regions.agg(F.count("*").alias("n_rows"), *estimates)
+    return regions.agg(F.count("*").alias("n_rows"), *named(estimates))
 
 
-def file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None) -> DataFrame:
+def file_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Load uploaded monthly files of any layout, or those in ``files_dir``, as typed interviews.
 
     Unreadable files are listed in the table ``rejected_files``.

@@ -17,7 +17,8 @@ class Arrivals:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read the arriving files with a declared schema."""
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.source_dir)
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.source_dir)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query on these files, continuing from its checkpoint."""

@@ -59,4 +59,5 @@ def current_indicators(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def _latest_version(spark: SparkSession, state_dir: str) -> int:
     names = storage.child_names(spark, f"{state_dir}/indicators")
-    return max((int(name.removeprefix(_VERSION_PREFIX)) for name in names if name.startswith(_VERSION_PREFIX)), default=0)
+    versions = [int(name.removeprefix(_VERSION_PREFIX)) for name in names if name.startswith(_VERSION_PREFIX)]
+    return max(versions, default=0)

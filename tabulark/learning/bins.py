@@ -14,14 +14,15 @@ _SAMPLE_ROWS = 20_000
 class Bins:
     """The bins of all features, numbered in one sequence.
 
-    Bin ``i`` belongs to ``feature[i]`` and ends at ``upper[i]``, inclusive. Splitting after a feature's last bin,
-    which ends at infinity, sends all rows to the same side.
+    Bin ``i`` belongs to ``feature[i]`` and ends at ``upper[i]``, inclusive; ``first`` is each feature's first bin.
+    Splitting after a feature's last bin, which ends at infinity, sends all rows to the same side.
     """
 
     def __init__(self, cuts: list[np.ndarray]):
         sizes = [len(points) + 1 for points in cuts]
         self.upper = np.concatenate([np.append(points, np.inf) for points in cuts])
         self.feature = np.repeat(np.arange(len(cuts)), sizes)
+        self.first = np.cumsum(sizes) - sizes
         self._slices = [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
 
     @classmethod

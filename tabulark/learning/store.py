@@ -1,16 +1,17 @@
 """Saving and loading fitted models on any file system Spark can reach.
 
-A model is described in JSON; the MLlib models and tables inside it are stored beside that in their own formats.
-Nothing is pickled, so loading a model never runs code from its files.
+A model is described in JSON; the arrays, tables and MLlib models inside it are stored beside that in their own
+formats. Nothing is pickled.
 """
 
 import dataclasses
+import io
 import json
 import uuid
 from typing import Any
 
 import numpy as np
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulark import storage
@@ -19,8 +20,9 @@ from tabulark.learning.adaboost import AdaBoost, Stump
 from tabulark.learning.base import OnlyClass
 from tabulark.learning.boosting import BoostedTrees, Ensemble
 from tabulark.learning.experiment import LabelModel
+from tabulark.learning.forest import RandomForest, Tree
 from tabulark.learning.kernel import KernelClassifier
-from tabulark.learning.mllib import Averaged, MLlibClassifier
+from tabulark.learning.mllib import MLlibClassifier
 from tabulark.learning.neighbours import CellTree, NearestNeighbours
 from tabulark.learning.network import Network
 from tabulark.learning.preparation import FeatureSpec, Preparation
@@ -29,7 +31,6 @@ _STORABLE = {
     kind.__name__: kind
     for kind in (
         AdaBoost,
-        Averaged,
         BoostedTrees,
         CellTree,
         Ensemble,
@@ -41,13 +42,16 @@ _STORABLE = {
         Network,
         OnlyClass,
         Preparation,
+        RandomForest,
         Stump,
+        Tree,
     )
 }
 
 
 def save_model(spark: SparkSession, model: Any, path: str) -> None:
     """Save a preparation, a classifier or a whole model. The description goes last, and so makes it the current one."""
+    arrays, arrays_part = [], f"arrays-{uuid.uuid4().hex}"
 
     def encode(value: Any) -> Any:
         if isinstance(value, list):
@@ -55,25 +59,33 @@ def save_model(spark: SparkSession, model: Any, path: str) -> None:
         if isinstance(value, dict):
             return {"dict": {key: encode(item) for key, item in value.items()}}
         if isinstance(value, np.ndarray):
-            return {"array": value.tolist()}
+            np.save(content := io.BytesIO(), value, allow_pickle=False)
+            arrays.append((len(arrays), content.getvalue()))
+            return {"array": len(arrays) - 1}
         if isinstance(value, DataFrame):
             part = f"table-{uuid.uuid4().hex}"
             value.write.parquet(f"{path}/{part}")
             return {"table": part}
-        if isinstance(value, Model):
+        if isinstance(value, PipelineModel):
             part = f"mllib-{uuid.uuid4().hex}"
-            PipelineModel([value]).save(f"{path}/{part}")
+            value.save(f"{path}/{part}")
             return {"mllib": part}
         if dataclasses.is_dataclass(value):
             return {type(value).__name__: {name: encode(item) for name, item in vars(value).items()}}
         return value
 
-    description = local_table(spark, [[json.dumps(encode(model))]], "value STRING")
-    description.coalesce(1).write.mode("overwrite").text(f"{path}/description")
+    description = json.dumps({"model": encode(model), "arrays": arrays_part if arrays else None})
+    if arrays:
+        local_table(spark, arrays, "number INT, content BINARY").write.parquet(f"{path}/{arrays_part}")
+    local_table(spark, [[description]], "value STRING").write.mode("overwrite").text(f"{path}/description")
 
 
 def load_model(spark: SparkSession, path: str) -> Any:
     """Load what :func:`save_model` saved at ``path``."""
+    if not storage.exists(spark, f"{path}/description"):
+        raise FileNotFoundError(f"There is no saved model at {path}. Train and save one first.")
+    description = json.loads(spark.read.text(f"{path}/description").first().value)
+    arrays = dict(spark.read.parquet(f"{path}/{description['arrays']}").collect()) if description["arrays"] else {}
 
     def decode(value: Any) -> Any:
         match value:
@@ -81,17 +93,15 @@ def load_model(spark: SparkSession, path: str) -> Any:
                 return [decode(item) for item in value]
             case {"dict": items}:
                 return {key: decode(item) for key, item in items.items()}
-            case {"array": items}:
-                return np.array(items)
+            case {"array": number}:
+                return np.load(io.BytesIO(arrays[number]), allow_pickle=False)
             case {"table": part}:
                 return spark.read.parquet(f"{path}/{part}")
             case {"mllib": part}:
-                return PipelineModel.load(f"{path}/{part}").stages[0]
+                return PipelineModel.load(f"{path}/{part}")
             case dict():
                 [(kind, fields)] = value.items()
                 return _STORABLE[kind](**{name: decode(item) for name, item in fields.items()})
         return value
 
-    if not storage.exists(spark, f"{path}/description"):
-        raise FileNotFoundError(f"There is no saved model at {path}. Train and save one first.")
-    return decode(json.loads(spark.read.text(f"{path}/description").first().value))
+    return decode(description["model"])

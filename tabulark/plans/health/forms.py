@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabulark.frames import all_of
 from tabulark.functions.text import recode
 from tabulark.learning.experiment import LabelModel
+from tabulark.learning.mllib import fit_tree
 from tabulark.learning.store import load_model, save_model
 from tabulark.operators.cleaning import broken_rules, null_non_finite
 from tabulark.plans.health import models
@@ -19,6 +20,8 @@ FORM_SCHEMA = f"form_id BIGINT, submitted_at TIMESTAMP_NTZ, patient_name STRING,
 LOG_SCHEMA = f"log_id BIGINT, form_id BIGINT, patient_name STRING, {ANSWER_SCHEMA}, logged_level STRING, advice STRING"
 SUBMISSION_ORDER = ["submitted_at", "form_id"]
 
+_DEFAULT_TREE_DEPTH = 6
+
 
 def form_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the limits and closed choices that each submitted form breaks."""
@@ -39,7 +42,7 @@ def score_batch(
 ) -> DataFrame:
     """Score the valid forms with the model saved in ``model_dir``, and append them to the ``prediction_log``.
 
-    Without ``model_dir``, a logistic model is first trained on the study and saved. Returns the logged forms.
+    Without ``model_dir``, a shallow tree is first trained on the study and saved. Returns the logged forms.
     """
     folder = output_folder(spark, out_dir)
     model = load_model(spark, model_dir or save_default_model(spark, data_dir, folder))
@@ -50,9 +53,10 @@ def score_batch(
 
 
 def save_default_model(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Fit a logistic model on all labelled records, save it in ``folder``, and return its path."""
-    model = models.train(models.prepare(read_records(spark, data_dir)), ["logistic"])["logistic"]
-    save_model(spark, model, f"{folder}/model")
+    """Fit a shallow tree, which takes few passes, on all labelled records. Save it in ``folder``; return its path."""
+    experiment = models.prepare(read_records(spark, data_dir))
+    tree = fit_tree(experiment.training_rows(), max(len(experiment.classes), 2), depth=_DEFAULT_TREE_DEPTH)
+    save_model(spark, experiment.model(tree), f"{folder}/model")
     return f"{folder}/model"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabulark.learning.adaboost import fit_adaboost
 from tabulark.learning.base import MatrixClassifier, sigmoid
 from tabulark.learning.boosting import Boosting, Ensemble, fit_boosted_trees
+from tabulark.learning.forest import Bagging, fit_forest
 from tabulark.learning.kernel import fit_kernel
 from tabulark.learning.neighbours import fit_neighbours
 from tabulark.learning.network import Training, fit_networks
@@ -48,6 +49,33 @@ def test_a_boosted_model_depends_only_on_its_own_setting_and_rows(examples, rng)
     np.testing.assert_array_equal(alone.probabilities(features), together.probabilities(features))
 
 
+def test_a_deep_forest_learns_and_is_the_same_under_any_row_order(examples, rng):
+    features, labels = ring(rng, 6000)
+    noisy = np.where(rng.random(6000) < 0.2, 1 - labels, labels)
+    rows, setting = examples(features, noisy), Bagging(trees=12, depth=14)
+    first, second = (fit_forest(layout, ["id"], setting) for layout in (rows, rows.orderBy(F.desc("id"))))
+    np.testing.assert_array_equal(first.probabilities(features), second.probabilities(features))
+    assert accuracy(first, features, noisy) > np.mean(labels == noisy) + 0.05
+    assert accuracy(first, *ring(rng, 2000)) > 0.9
+
+
+def test_forest_nodes_add_up_and_respect_leaf_size_and_balance(examples, rng):
+    features = rng.normal(size=(2000, 4))
+    forest = fit_forest(examples(features, features[:, 0] > 1.3), ["id"], Bagging(8, 5, min_leaf_rows=20))
+    assert len({tree.weight[0] for tree in forest.trees}) > 1
+    for tree in forest.trees:
+        low = tree.low_child[splits := np.isfinite(tree.threshold)]
+        np.testing.assert_array_equal(tree.weight[splits], tree.weight[low] + tree.weight[low + 1])
+        assert tree.weight.min() >= 20 and tree.weight[0] == pytest.approx(2000, rel=0.1)
+    balanced = fit_forest(examples(features, features[:, 0] > 1.3), ["id"], Bagging(8, 1, balanced=True))
+    assert np.mean([tree.class_shares[0, 1] for tree in balanced.trees]) == pytest.approx(0.5, abs=0.03)
+
+
+def test_a_forest_on_a_single_row(examples):
+    forest = fit_forest(examples(np.ones((1, 2)), [1]), ["id"], Bagging(trees=10, depth=3))
+    assert forest.probabilities(np.zeros((1, 2))).tolist() == [[0, 1]]
+
+
 def test_adaboost_replays_by_its_definition(examples, rng):
     features = rng.normal(size=(200, 2)).round(1)
     labels = np.digitize(features.sum(axis=1) + rng.normal(0, 0.3, 200), [-0.7, 0.7])

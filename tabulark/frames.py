@@ -45,6 +45,11 @@ def present(names: Iterable[str]) -> Column:
     return all_of(col(name).isNotNull() for name in names)
 
 
+def key_hash(names: Iterable[str]) -> Column:
+    """A 64-bit hash of the key columns; a constant if there are none."""
+    return F.xxhash64(F.lit(0), *cols(names))
+
+
 def positional(df: DataFrame) -> DataFrame:
     """Name the columns ``_0``, ``_1`` and so on, for Spark's Arrow functions, which stumble over dots in names."""
     return df.toDF(*[f"_{index}" for index in range(len(df.columns))])
@@ -70,20 +75,6 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def attach(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of ``stats``, which has one row per ``by`` group, to the rows of each group.
-
-    Rows with a null or unknown key get nulls. The join carries no hint: Spark broadcasts the statistics if their
-    measured size allows it, and otherwise splits the partitions of hot keys. Without keys, the single row is
-    computed at once and added as constants.
-    """
-    if by:
-        return df.join(stats, list(by), "left")
-    rows = collect_bounded(stats, 1, "rows of statistics for a table without group keys")
-    values = rows[0] if rows else [None] * len(stats.columns)
-    return df.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in zip(stats.schema, values)})
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of costly per-row work. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -11,6 +11,7 @@ _DECIMAL_POINT = r"\A *[+-]?[0-9]{1,308}(?:\.[0-9]+)? *\z"
 _DECIMAL_POINT_OR_COMMA = r"\A *[+-]?[0-9]{1,308}(?:[.,][0-9]+)? *\z"
 _WHOLE = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
 _WHOLE_WITH_COMMA = r"\A *([+-]?[0-9]+)(?:[.,]0+)? *\z"
+_PLAIN_CODE = r"\A[1-9][0-9]*\z"
 _CODE_PARTS = r"\A *(?:\+|(-))?0*([0-9]+)(?:(\.[0-9]*[1-9])0*|\.0+)? *\z"
 _YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 _DAY_FIRST = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
@@ -47,7 +48,7 @@ def canonical_code(text: Column) -> Column:
     The digits are never converted to a number, so codes too long for a double keep every one of them.
     """
     plain = F.regexp_replace(text, _CODE_PARTS, "$1$2$3")
-    return F.when(is_decimal(text), F.regexp_replace(plain, r"\A-0\z", "0"))
+    return F.when(text.rlike(_PLAIN_CODE), text).when(is_decimal(text), F.regexp_replace(plain, r"\A-0\z", "0"))
 
 
 def code_order(code: Column) -> Column:

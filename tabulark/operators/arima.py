@@ -19,8 +19,8 @@ MIN_HISTORY = 10
 
 _LIMIT = 0.9999
 # Denser toward the ends, where the error surface bends most; nearest to 0 first, so that ties go to the plainest.
-_MA_GRID = np.array(sorted(_LIMIT * np.sin(np.pi / 2 * np.arange(-150, 151) / 150), key=abs))
-_DAYS_PER_STEP = 256
+_MA_GRID = np.array(sorted(_LIMIT * np.sin(np.pi / 2 * np.arange(-100, 101) / 100), key=abs))
+_DAYS_PER_STEP = 48
 _ADDED = ("ar", "ma", "sse", "forecast", "in_sample")
 
 
@@ -69,7 +69,7 @@ def _fit_every_prefix(values: np.ndarray) -> np.ndarray:
         sums = sums_before + np.cumsum([own * own, own * lagged, lagged * lagged], axis=1)
         sums_before = sums[:, -1:]
 
-        ar = np.clip(np.divide(sums[1], sums[2], out=np.zeros_like(own), where=sums[2] > 0), -_LIMIT, _LIMIT)
+        ar = np.clip(sums[1] / (sums[2] + np.finfo(float).tiny), -_LIMIT, _LIMIT)
         sse = np.maximum(sums[0] - ar * (2 * sums[1] - ar * sums[2]), 0)
         best = np.arange(len(days)), np.argmin(sse, axis=1)
         ar, ma = ar[best], _MA_GRID[best[1]]

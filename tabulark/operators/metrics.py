@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach, col, collect_bounded, cols, named, present
+from tabulark.frames import col, collect_bounded, cols, named, present
 from tabulark.functions.numeric import share
+from tabulark.operators.joins import attach
 from tabulark.operators.ordered import OrderedGroups
 from tabulark.operators.reshape import stack
 from tabulark.storage import materialize

@@ -6,18 +6,17 @@ and learns what it needs about the other blocks (their row counts, their last va
 The sample decides only how the work is shared out, never the result.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabulark.frames import all_of, col, cols
+from tabulark.frames import all_of, col, cols, key_hash
 from tabulark.functions.arrays import search_sorted
 from tabulark.functions.windows import before_here, throughout, up_to_here
 
@@ -25,8 +24,11 @@ BLOCK_ROWS_SETTING = "spark.tabulark.blockRows"
 
 # Bounds the sample, the list of cut points and the broadcast summaries, whatever the size of the table.
 MAX_BLOCKS = 32_768
-_MIN_BLOCK_ROWS = 10_000
+_MIN_BLOCK_ROWS = 4_000
 _COMFORTABLE_BLOCK_ROWS = 2_000_000
+# Blocks are placed by hash, so it takes several per core to load the cores evenly.
+_BLOCKS_PER_CORE = 16
+_BLOCKS_WORTH_CUTTING = 3
 _SAMPLES_PER_BLOCK = 16
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -35,12 +37,26 @@ _EXACT_JSON = {
 
 BLOCK = "_block"
 FROM_END = "_from_end"
-_CARRIED = "_carried"
+
+Cleaning = Callable[[DataFrame], DataFrame]
+
+
+class Step(NamedTuple):
+    """One order-dependent operation, in three parts.
+
+    ``summary`` aggregates a block, and may use ``FROM_END``, a row's place from the end of it. ``carry`` turns
+    these summaries, over the window of a group's blocks, into what one block has to know about the others.
+    ``finish`` adds the result columns, given that carried value, which is null in groups that weren't cut.
+    """
+
+    summary: Column
+    carry: Callable[[Column, WindowSpec], Column]
+    finish: Callable[[DataFrame, Column], DataFrame]
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """A table seen as ordered groups. Methods add columns and can be chained; they all share one shuffle.
+    """A table seen as ordered groups. Methods add columns and can be chained; they share one shuffle and summary.
 
     Their inputs must be columns of the original table, not columns added earlier in the chain::
 
@@ -49,141 +65,134 @@ class OrderedGroups:
 
     by: Sequence[str]
     order: Sequence[str]
-    table: DataFrame
-    cut_rows: DataFrame
+    rows: DataFrame
+    rows_of_cut_groups: DataFrame
+    steps: tuple[Step, ...] = ()
 
     @classmethod
-    def of(
-        cls, df: DataFrame, by: Sequence[str], order: Sequence[str], outline: DataFrame | None = None
-    ) -> OrderedGroups:
+    def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], cleaning: Cleaning | None = None) -> Self:
         """Group ``df``, which must give the same rows each time it is read, by ``by`` in ascending ``order``.
 
-        ``order`` must be unique within a group. ``outline`` may name a table that has about the same keys and is
-        cheaper to read, such as ``df`` before its cleaning; it is then sampled instead.
+        ``order`` must be unique within a group, at least after ``cleaning``. That function may filter, type or
+        deduplicate rows but not change their keys; passing it here spares doing that work for the sample.
         """
-        keys = cols([*by, *order])
-        sampled = (df if outline is None else outline).select(keys)
-        group = F.xxhash64(F.lit(0), *cols(by))
-        points = _cut_points(sampled, group)
+        keys, clean = df.select(cols([*by, *order])), cleaning or (lambda rows: rows)
+        points = _cut_points(keys, key_hash(by))
         flat = [point for group_points in points.values() for point in group_points]
-        cuts = F.from_json(F.lit(f"[{','.join(flat)}]"), ArrayType(sampled.schema), _EXACT_JSON)
-        is_cut = group.isin(list(points)) if points else F.lit(False)
-        block = search_sorted(cuts, F.struct(keys), len(flat))
-        rows = df.withColumn(BLOCK, F.when(is_cut, block).otherwise(0) if by else block)
-        return cls(by, order, rows.repartition(*cols([*by, BLOCK])), rows.where(is_cut))
+        cuts = F.from_json(F.lit(f"[{','.join(flat)}]"), ArrayType(keys.schema), _EXACT_JSON)
+        is_cut = key_hash(by).isin(list(points)) if points else F.lit(False)
+        passed = search_sorted(cuts, F.struct(cols(keys.columns)), len(flat))
+        block = F.when(is_cut, passed).otherwise(0) if by else passed
+        return cls(by, order, clean(df).withColumn(BLOCK, block), clean(df.where(is_cut)).withColumn(BLOCK, block))
 
     def frame(self) -> DataFrame:
-        """Return the table with the columns added so far."""
-        return self.table.drop(BLOCK)
+        """Return the table with the added columns."""
+        return self.blocks().drop(BLOCK)
+
+    def blocks(self) -> DataFrame:
+        """Like :meth:`frame`, with each row's ``BLOCK``. All rows of a block are in the same partition."""
+        keys, carried = [*self.by, BLOCK], self._carried()
+        same_block = all_of(col(name).eqNullSafe(F.col("_key")[name]) for name in keys)
+        table = self.rows.repartition(*cols(keys)).join(F.broadcast(carried), same_block, "left")
+        for number, step in enumerate(self.steps):
+            table = step.finish(table, F.col(f"_carried_{number}"))
+        return table.drop(*carried.columns)
 
     def window(self, backward: bool = False) -> WindowSpec:
         """The window over the rows of one block."""
         order = [key.desc() if backward else key for key in cols(self.order)]
         return Window.partitionBy(*cols([*self.by, BLOCK])).orderBy(*order)
 
-    def numbered(self, name: str, start: int = 0) -> OrderedGroups:
+    def then(self, step: Step) -> Self:
+        """Add an operation of your own."""
+        return replace(self, steps=(*self.steps, step))
+
+    def numbered(self, name: str, start: int = 0) -> Self:
         """Number each group's rows from ``start`` without gaps."""
-        earlier = self.across_blocks({"rows": F.count("*")}, lambda blocks: F.sum("rows").over(before_here(blocks)))
-        place = F.row_number().over(self.window()).cast("bigint") + (start - 1)
-        return self.extended(earlier, lambda rows: {name: place + F.coalesce(rows, F.lit(0))})
 
-    def summed(
-        self, running: Mapping[str, Column] | None = None, total: Mapping[str, Column] | None = None
-    ) -> OrderedGroups:
+        def finish(table: DataFrame, earlier_rows: Column) -> DataFrame:
+            return table.withColumn(name, F.zeroifnull(earlier_rows) + F.row_number().over(self.window()) + (start - 1))
+
+        return self.then(Step(F.count("*"), lambda rows, blocks: F.sum(rows).over(before_here(blocks)), finish))
+
+    def summed(self, running: Mapping[str, Column] | None = None, total: Mapping[str, Column] | None = None) -> Self:
         """Add ``running`` sums through each row and the ``total`` sums of its group. Nulls count as 0."""
         running = running or {}
-        values = {**running, **(total or {})}
+        sums = {name: F.sum(value) for name, value in {**running, **(total or {})}.items()}
 
-        def from_blocks(blocks: WindowSpec) -> Column:
-            frames = {name: before_here(blocks) if name in running else throughout(blocks) for name in values}
-            return F.struct([F.sum(col(name)).over(frame).alias(name) for name, frame in frames.items()])
+        def carry(of_block: Column, blocks: WindowSpec) -> Column:
+            frames = {name: before_here(blocks) if name in running else throughout(blocks) for name in sums}
+            return F.struct([F.sum(of_block[name]).over(frame).alias(name) for name, frame in frames.items()])
 
-        def finish(name: str, carried: Column) -> Column:
-            if name in running:
-                return F.zeroifnull(F.sum(values[name]).over(up_to_here(self.window()))) + F.zeroifnull(carried)
-            return F.coalesce(carried, F.sum(values[name]).over(throughout(self.window())), F.lit(0))
+        def finish(table: DataFrame, carried: Column) -> DataFrame:
+            def complete(name: str) -> Column:
+                if name in running:
+                    return F.zeroifnull(sums[name].over(up_to_here(self.window()))) + F.zeroifnull(carried[name])
+                return F.coalesce(carried[name], sums[name].over(throughout(self.window())), F.lit(0))
 
-        sums = self.across_blocks({name: F.sum(value) for name, value in values.items()}, from_blocks)
-        return self.extended(sums, lambda carried: {name: finish(name, carried[name]) for name in values})
+            return table.withColumns({name: complete(name) for name in sums})
 
-    def lagged(self, names: Sequence[str], steps: int, pattern: str = "{name}_t{step}") -> OrderedGroups:
+        return self.then(Step(F.struct([value.alias(name) for name, value in sums.items()]), carry, finish))
+
+    def lagged(self, names: Sequence[str], steps: int, pattern: str = "{name}_t{step}") -> Self:
         """Add each column's values from 1 to ``steps`` rows earlier; null before the start of the group."""
-        row = F.struct(cols(names))
+        row, window = F.struct(cols(names)), self.window()
         last_rows = F.collect_list(F.when(F.col(FROM_END) <= steps, F.struct(FROM_END, row.alias("row"))))
 
-        def latest_first(blocks: WindowSpec) -> Column:
-            tails = F.reverse(F.collect_list("tail").over(blocks.rowsBetween(-steps, -1)))
-            return F.slice(F.flatten(tails), 1, steps)
+        def latest_first(tail: Column, blocks: WindowSpec) -> Column:
+            return F.slice(F.flatten(F.reverse(F.collect_list(tail).over(blocks.rowsBetween(-steps, -1)))), 1, steps)
 
-        def earlier_rows(carried: Column) -> dict[str, Column]:
-            place = F.row_number().over(self.window())
-            return {
-                f"_row_{step}": F.coalesce(F.lag(row, step).over(self.window()), F.get(carried, step - place))
-                for step in range(1, steps + 1)
+        def finish(table: DataFrame, carried: Column) -> DataFrame:
+            place, holders = F.row_number().over(window), {step: f"_row_{step}" for step in range(1, steps + 1)}
+            earlier = {
+                holder: F.coalesce(F.lag(row, step).over(window), F.get(carried, step - place))
+                for step, holder in holders.items()
+            }
+            lags = {
+                pattern.format(name=name, step=step): F.col(holder)[name]
+                for name in names
+                for step, holder in holders.items()
             }
+            return table.withColumns(earlier).withColumns(lags).drop(*earlier)
 
-        tails = self.across_blocks({"tail": F.sort_array(last_rows)["row"]}, latest_first, last_rows=steps)
-        lags = {
-            pattern.format(name=name, step=step): F.col(f"_row_{step}")[name]
-            for name in names
-            for step in range(1, steps + 1)
-        }
-        table = self.extended(tails, earlier_rows).table.withColumns(lags)
-        return replace(self, table=table.drop(*[f"_row_{step}" for step in range(1, steps + 1)]))
+        return self.then(Step(F.sort_array(last_rows)["row"], latest_first, finish))
 
-    def filled(self, values: Mapping[str, Column], backward: bool = False) -> OrderedGroups:
+    def filled(self, values: Mapping[str, Column], backward: bool = False) -> Self:
         """Add the nearest non-null value at or before each row, or at or after it if ``backward``."""
-        outermost = F.min_by if backward else F.max_by
-        position = F.struct(cols(self.order))
-        edges = {name: outermost(value, F.when(value.isNotNull(), position)) for name, value in values.items()}
+        outermost, position = F.min_by if backward else F.max_by, F.struct(cols(self.order))
+        edges = [outermost(value, F.when(value.isNotNull(), position)).alias(name) for name, value in values.items()]
 
-        def from_blocks(blocks: WindowSpec) -> Column:
-            return F.struct([F.last(col(name), True).over(before_here(blocks)).alias(name) for name in values])
+        def carry(edge: Column, blocks: WindowSpec) -> Column:
+            frame = before_here(blocks.orderBy(F.desc(BLOCK)) if backward else blocks)
+            return F.struct([F.last(edge[name], ignorenulls=True).over(frame).alias(name) for name in values])
 
-        def nearest(carried: Column) -> dict[str, Column]:
+        def finish(table: DataFrame, carried: Column) -> DataFrame:
             frame = up_to_here(self.window(backward))
-            return {name: F.coalesce(F.last(value, True).over(frame), carried[name]) for name, value in values.items()}
-
-        return self.extended(self.across_blocks(edges, from_blocks, backward), nearest)
-
-    def across_blocks(
-        self,
-        aggregates: Mapping[str, Column],
-        carry: Callable[[WindowSpec], Column],
-        backward: bool = False,
-        last_rows: int | None = None,
-    ) -> DataFrame:
-        """Work out what each block of a cut group has to know about the others, for :meth:`extended`.
-
-        Each block is reduced to its ``aggregates``, which may use ``FROM_END``, a row's place from the end of the
-        block, and see only the ``last_rows`` if that is given. ``carry`` then combines them over the window of
-        the group's blocks.
-        """
-        keys = cols([*self.by, BLOCK])
-        rows = self.cut_rows.withColumn(FROM_END, F.row_number().over(self.window(backward=True)))
-        if last_rows:
-            rows = rows.where(F.col(FROM_END) <= last_rows)
-        summaries = rows.groupBy(F.struct(keys).alias("_key")).agg(
-            F.first(F.xxhash64(F.lit(0), *cols(self.by))).alias("_group"),
-            *[value.alias(name) for name, value in aggregates.items()],
-        )
-        key = F.col("_key")
-        blocks = Window.partitionBy("_group", *[key[name] for name in self.by])
-        in_order = blocks.orderBy(key[BLOCK].desc() if backward else key[BLOCK])
-        return summaries.select("_key", carry(in_order).alias(_CARRIED))
+            nearest = {name: F.last(value, ignorenulls=True).over(frame) for name, value in values.items()}
+            return table.withColumns({name: F.coalesce(found, carried[name]) for name, found in nearest.items()})
 
-    def extended(self, carried: DataFrame, columns: Callable[[Column], Mapping[str, Column]]) -> OrderedGroups:
-        """Add the ``columns`` built from a block's carried value, which is null in groups that weren't cut."""
-        same_block = all_of(col(name).eqNullSafe(F.col("_key")[name]) for name in [*self.by, BLOCK])
-        joined = self.table.join(F.broadcast(carried), same_block, "left")
-        return replace(self, table=joined.withColumns(dict(columns(F.col(_CARRIED)))).drop("_key", _CARRIED))
+        return self.then(Step(F.struct(edges), carry, finish))
+
+    def _carried(self) -> DataFrame:
+        """Give one row per block of a cut group, with every step's carried value."""
+        rows = self.rows_of_cut_groups.withColumn(FROM_END, F.row_number().over(self.window(backward=True)))
+        summaries = rows.groupBy(cols([*self.by, BLOCK])).agg(
+            F.max(key_hash(self.by)).alias("_group"),
+            *[step.summary.alias(f"_summary_{number}") for number, step in enumerate(self.steps)],
+        )
+        blocks = Window.partitionBy("_group", *cols(self.by)).orderBy(BLOCK)
+        carried = [
+            step.carry(F.col(f"_summary_{number}"), blocks).alias(f"_carried_{number}")
+            for number, step in enumerate(self.steps)
+        ]
+        return summaries.select(F.struct(cols([*self.by, BLOCK])).alias("_key"), *carried)
 
 
 def _cut_points(keys: DataFrame, group: Column) -> dict[int, list[str]]:
-    """Return the keys, as JSON and in order, at which to cut each group that is longer than a block."""
+    """Return the keys, as JSON and in order, at which to cut each group that is several blocks long."""
     n_rows = keys.count()
     block_rows = _block_rows(keys, n_rows)
-    if n_rows <= block_rows:
+    if n_rows <= _BLOCKS_WORTH_CUTTING * block_rows:
         return {}
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
     columns = cols(keys.columns)
@@ -191,13 +200,14 @@ def _cut_points(keys: DataFrame, group: Column) -> dict[int, list[str]]:
     rows = sample.select(group.alias("group"), F.to_json(F.struct(columns), _EXACT_JSON).alias("point")).collect()
     points: dict[int, list[str]] = {}
     for label, members in groupby(rows, key=lambda row: row.group):
-        for row in list(members)[stride::stride]:
-            points.setdefault(label, []).append(row.point)
+        sampled = [row.point for row in members]
+        if len(sampled) >= _BLOCKS_WORTH_CUTTING * stride:
+            points.setdefault(label, []).extend(sampled[stride::stride])
     return points
 
 
 def _block_rows(keys: DataFrame, n_rows: int) -> int:
     spark = keys.sparkSession
-    per_core = n_rows // (2 * spark.sparkContext.defaultParallelism)
-    automatic = min(max(per_core, _MIN_BLOCK_ROWS), _COMFORTABLE_BLOCK_ROWS)
+    even_share = n_rows // (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    automatic = min(max(even_share, _MIN_BLOCK_ROWS), _COMFORTABLE_BLOCK_ROWS)
     return max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(automatic))), math.ceil(n_rows / MAX_BLOCKS))

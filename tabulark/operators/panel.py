@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach, col, cols, present
+from tabulark.frames import col, cols, present
 from tabulark.functions.numeric import rescale, row_deviation
+from tabulark.operators.joins import attach
 from tabulark.operators.ordered import OrderedGroups
 from tabulark.operators.quantiles import medians, quantiles
 from tabulark.storage import materialize

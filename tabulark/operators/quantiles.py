@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach, col, cols, present
+from tabulark.frames import col, cols, present
+from tabulark.operators.joins import attach
 from tabulark.operators.ordered import OrderedGroups
 from tabulark.storage import materialize
 

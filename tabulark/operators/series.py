@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulark.frames import all_of, col, cols
 from tabulark.functions.numeric import add_up, row_deviation
 from tabulark.functions.windows import simple_return
-from tabulark.operators.ordered import OrderedGroups
+from tabulark.operators.ordered import Cleaning, OrderedGroups
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], version: str, values: Sequence[str]) -> DataFrame:
@@ -28,16 +28,16 @@ def moves(
     order: Sequence[str],
     mean_rows: int = 5,
     volatility_rows: int = 3,
-    outline: DataFrame | None = None,
+    cleaning: Cleaning | None = None,
 ) -> DataFrame:
     """Add ``row_no``, ``difference``, ``simple_return``, ``trailing_mean`` and ``volatility`` to series of any length.
 
     The mean covers ``mean_rows`` prices, and the volatility is the sample deviation of ``volatility_rows`` returns.
-    A missing price keeps its place and makes every value that needs it null. For ``outline``, see
+    A missing price keeps its place and makes every value that needs it null. For ``cleaning``, see
     :meth:`OrderedGroups.of`.
     """
     steps = max(mean_rows - 1, volatility_rows)
-    series = OrderedGroups.of(df, by, order, outline).numbered("row_no").lagged([price], steps, "_price_{step}")
+    series = OrderedGroups.of(df, by, order, cleaning).numbered("row_no").lagged([price], steps, "_price_{step}")
     prices = [col(price), *[F.col(f"_price_{step}") for step in range(1, steps + 1)]]
     returns = {f"_return_{step}": simple_return(prices[step], prices[step + 1]) for step in range(volatility_rows)}
     complete = all_of(value.isNotNull() for value in cols(returns))

@@ -9,8 +9,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach, col, cols, present
+from tabulark.frames import col, cols, present
 from tabulark.functions.windows import series_window, validation_fold
+from tabulark.operators.joins import attach
 from tabulark.operators.ordered import OrderedGroups
 from tabulark.storage import materialize
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabulark.frames import col, cols, named, present
 from tabulark.functions.distributions import normal_cdf
 from tabulark.functions.numeric import add_up
-from tabulark.operators.ordered import OrderedGroups
+from tabulark.operators.ordered import Cleaning, OrderedGroups
 
 MIN_VALUES = 20
 
@@ -45,14 +45,14 @@ def unit_root_tests(
     differences: Sequence[int] = (0,),
     significance: float = 0.05,
     chunk_rows: int = 20_000,
-    outline: DataFrame | None = None,
+    cleaning: Cleaning | None = None,
 ) -> DataFrame:
     """Test each series for a unit root after each of the given numbers of ``differences``.
 
     The change is regressed on a constant, the previous value and ``lags`` earlier changes, chosen by least AIC.
     One row per test gives ``n``, ``lags``, ``statistic``, ``p_value``, ``stationary`` and the 1%, 5% and 10%
     critical values. All but ``n`` are null under ``MIN_VALUES`` values, or for a singular or perfect fit. For
-    ``outline``, see :meth:`OrderedGroups.of`.
+    ``cleaning``, see :meth:`OrderedGroups.of`.
     """
 
     @F.pandas_udf("array<double>")
@@ -66,7 +66,7 @@ def unit_root_tests(
 
     n = F.col("n")
     forms = (
-        _chunks(df, value, by, order, max(differences), chunk_rows, outline)
+        _chunks(df, value, by, order, max(differences), chunk_rows, cleaning)
         .withColumn("differences", F.explode(F.lit(list(differences))))
         .withColumn("n", F.greatest(F.col("_length") - F.col("differences"), F.lit(0)))
     )
@@ -102,12 +102,16 @@ def _chunks(
     order: Sequence[str],
     differences: int,
     chunk_rows: int,
-    outline: DataFrame | None,
+    cleaning: Cleaning | None,
 ) -> DataFrame:
     """Gather each chunk's own values, preceded by the earlier ones that its regression rows reach back to."""
-    rows = df.where(present([*by, value])).select(*cols([*by, *order]), col(value).cast("double").alias("_value"))
+
+    def usable(rows: DataFrame) -> DataFrame:
+        known = (cleaning(rows) if cleaning else rows).where(present([*by, value]))
+        return known.select(*cols([*by, *order]), col(value).cast("double").alias("_value"))
+
     totals = {"_length": F.lit(1), "_sum": F.col("_value")}
-    series = OrderedGroups.of(rows, by, order, outline).numbered("_place").summed(total=totals).frame()
+    series = OrderedGroups.of(df, by, order, usable).numbered("_place").summed(total=totals).frame()
     place, length = F.col("_place"), F.col("_length")
     last_reader = F.least(place + _max_lags(length) + 1 + differences, length - 1)
     readers = F.sequence(F.floor(place / chunk_rows), F.floor(last_reader / chunk_rows))

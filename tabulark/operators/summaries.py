@@ -6,8 +6,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach, col, cols, local_table, present
+from tabulark.frames import col, cols, local_table, present
 from tabulark.operators.cleaning import null_non_finite
+from tabulark.operators.joins import attach
 from tabulark.operators.ordered import OrderedGroups
 from tabulark.storage import materialize
 

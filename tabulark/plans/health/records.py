@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach, spread
+from tabulark.frames import spread
 from tabulark.functions.formatting import format_fixed
 from tabulark.functions.numeric import bmi, finite, is_finite, truncate
 from tabulark.functions.parsing import parse_decimal
@@ -14,6 +14,7 @@ from tabulark.learning.base import FEATURES
 from tabulark.learning.preparation import fit_preparation
 from tabulark.learning.store import save_model
 from tabulark.operators import cleaning, metrics
+from tabulark.operators.joins import attach
 from tabulark.operators.quantiles import medians
 from tabulark.operators.scaling import class_table, min_max_scale
 from tabulark.operators.splits import random_split

@@ -70,25 +70,24 @@ def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading_days(read_quotes(spark, data_dir), "close_price").drop("quote_id")
 
 
-def complete_sheet_rows(sheets: DataFrame) -> DataFrame:
-    """Type the spreadsheet rows that have a real date, a 0/1 label and all eleven measures."""
-    complete = sheets.where(all_of(is_decimal(F.col(name)) for name in MEASURES))
-    typed = complete.select(
+def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the spreadsheet rows, with their ``trade_date`` if it is readable."""
+    return read_table(spark, data_dir, "market_sheets").withColumn("trade_date", parse_date(F.col("date_text")))
+
+
+def complete_rows(sheets: DataFrame) -> DataFrame:
+    """Type the spreadsheet rows that have a date, a 0/1 label and all eleven measures."""
+    label = parse_decimal(F.col("went_up"))
+    is_complete = all_of(is_decimal(F.col(name)) for name in MEASURES) & label.isin(0, 1)
+    return sheets.where(is_complete & F.col("trade_date").isNotNull()).select(
         "row_id",
         "series_id",
-        parse_date(F.col("date_text")).alias("trade_date"),
+        "trade_date",
         *[F.col(name).try_cast("double").alias(name) for name in MEASURES],
-        parse_decimal(F.col("went_up")).alias("went_up"),
+        label.cast("int").alias("went_up"),
     )
-    labelled = typed.where(F.col("trade_date").isNotNull() & F.col("went_up").isin(0, 1))
-    return labelled.withColumn("went_up", F.col("went_up").cast("int"))
-
-
-def sheet_outline(sheets: DataFrame) -> DataFrame:
-    """Give only the keys of the spreadsheet rows, which is all that is needed to find the long series."""
-    return sheets.select("series_id", parse_date(F.col("date_text")).alias("trade_date"), "row_id")
 
 
-def sheet_series(sheets: DataFrame) -> OrderedGroups:
+def sheet_series(spark: SparkSession, data_dir: str) -> OrderedGroups:
     """Order the complete spreadsheet rows. Repeated dates stay, so the calendar doesn't bound these series."""
-    return OrderedGroups.of(complete_sheet_rows(sheets), SERIES, SHEET_ORDER, sheet_outline(sheets))
+    return OrderedGroups.of(read_sheets(spark, data_dir), SERIES, SHEET_ORDER, cleaning=complete_rows)

@@ -18,7 +18,7 @@ def quote_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a fast and a slow exponential average of the last price over all of a series' quotes."""
     price = F.col("last_price")
     quotes = read_quotes(spark, data_dir).where(is_finite(price) & (price != 0)).select(*_KEYS, price)
-    averaged = exponential_averages(quotes.distinct(), "last_price", _SPANS, SERIES, QUOTE_ORDER, outline=quotes)
+    averaged = exponential_averages(quotes, "last_price", _SPANS, SERIES, QUOTE_ORDER, cleaning=_without_copies)
     return averaged.select(*_KEYS, *_SPANS)
 
 
@@ -28,7 +28,7 @@ def quote_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     A quote without a usable close keeps its place, so gaps show as nulls instead of being bridged.
     """
     quotes = read_quotes(spark, data_dir).select(*_KEYS, nonzero(F.col("close_price")).alias("price"))
-    moved = moves(quotes.distinct(), "price", SERIES, QUOTE_ORDER, mean_rows=5, volatility_rows=3, outline=quotes)
+    moved = moves(quotes, "price", SERIES, QUOTE_ORDER, mean_rows=5, volatility_rows=3, cleaning=_without_copies)
     names = {"simple_return": "quote_return", "trailing_mean": "mean_5", "volatility": "volatility_3"}
     return moved.select("quote_id", "series_id", "row_no", "difference", *names).withColumnsRenamed(names)
 
@@ -38,6 +38,11 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     given = {name: F.col(f"given_{name}") for name in _PRICES}
     prices = [finite(F.col(name)).alias(f"given_{name}") for name in _PRICES]
     quotes = read_quotes(spark, data_dir).select(*_KEYS, *prices)
-    series = OrderedGroups.of(quotes.distinct(), SERIES, QUOTE_ORDER, outline=quotes)
+    series = OrderedGroups.of(quotes, SERIES, QUOTE_ORDER, cleaning=_without_copies)
     n_filled = row_count([F.col(name) for name in _PRICES]) - row_count(list(given.values()))
     return series.filled(given, backward=True).frame().select(*_KEYS, *_PRICES, n_filled.alias("n_filled"))
+
+
+def _without_copies(quotes: DataFrame) -> DataFrame:
+    """Copies share their place in the order, so no cut can separate them; an aggregate merges them where they lie."""
+    return quotes.distinct()

@@ -13,7 +13,6 @@ from tabulark.operators.stationarity import unit_root_tests
 from tabulark.operators.summaries import profile
 from tabulark.plans.market import inputs
 from tabulark.sources.sinks import deliver, output_folder, replace_table
-from tabulark.sources.tables import read_table
 from tabulark.sources.uploads import readable_records, uploads
 from tabulark.sources.workbooks import parse_workbooks
 
@@ -43,7 +42,7 @@ def clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Dat
 
     The result is stored as ``clean_sheets``, and its ``profile`` beside it.
     """
-    rows = inputs.sheet_series(read_table(spark, data_dir, "market_sheets")).numbered("row_no").frame()
+    rows = inputs.sheet_series(spark, data_dir).numbered("row_no").frame()
     columns = ["row_id", "series_id", "row_no", "trade_date", *inputs.MEASURES, "went_up"]
     folder = output_folder(spark, out_dir)
     stored = replace_table(rows.select(columns), f"{folder}/clean_sheets")
@@ -54,11 +53,11 @@ def clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Dat
 def display_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every spreadsheet row for readers: day-first dates, dotted thousands and rounded ratios."""
     numbers = {name: parse_decimal(F.col(name)) for name in [*inputs.MEASURES, "var_ratio"]}
-    typed = read_table(spark, data_dir, "market_sheets").withColumns(numbers)
+    typed = inputs.read_sheets(spark, data_dir).withColumns(numbers)
     return typed.select(
         "row_id",
         "series_id",
-        format_day_first(parse_date(F.col("date_text"))).alias("date_shown"),
+        format_day_first(F.col("trade_date")).alias("date_shown"),
         *[format_thousands(F.col(name)).alias(f"{name.removesuffix('_price')}_shown") for name in _SHOWN_WHOLE],
         *[round_even(F.col(name), digits).alias(name) for name, digits in _SHOWN_DECIMALS.items()],
         F.zeroifnull("vol_move").try_cast("bigint").alias("vol_move"),
@@ -70,7 +69,7 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The lags are taken before any date is cut, so the first rows of a split keep their history.
     """
-    series = inputs.sheet_series(read_table(spark, data_dir, "market_sheets"))
+    series = inputs.sheet_series(spark, data_dir)
     lagged = series.lagged(inputs.MEASURES, LAG_STEPS).frame().where(F.col(LAG_FEATURES[-1]).isNotNull())
     split = holdout_dates(F.col("trade_date"), inputs.TRAIN_FROM, inputs.TEST_FROM)
     return lagged.select("row_id", "series_id", "trade_date", "went_up", split.alias("split"), *LAG_FEATURES)
@@ -81,9 +80,8 @@ def stationarity(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     The table ``unit_root_tests`` also holds each test's 1%, 5% and 10% critical values.
     """
-    sheets = read_table(spark, data_dir, "market_sheets")
-    rows, outline = inputs.complete_sheet_rows(sheets), inputs.sheet_outline(sheets)
-    tests = unit_root_tests(rows, "last_price", inputs.SERIES, inputs.SHEET_ORDER, list(_FORMS), outline=outline)
+    sheets, order = inputs.read_sheets(spark, data_dir), inputs.SHEET_ORDER
+    tests = unit_root_tests(sheets, "last_price", inputs.SERIES, order, list(_FORMS), cleaning=inputs.complete_rows)
     named_tests = tests.withColumn("form", recode(F.col("differences"), _FORMS))
     stored = deliver({"unit_root_tests": named_tests}, out_dir)["unit_root_tests"]
     return stored.select("series_id", "form", "n", "lags", "statistic", "p_value", "stationary")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach, concurrently, local_table, spread
+from tabulark.frames import concurrently, local_table, spread
 from tabulark.operators import inference, quantiles
 from tabulark.operators.lowess import lowess
 from tabulark.operators.regression import logit
@@ -61,7 +61,7 @@ def decline_tables(panel: DataFrame) -> Tables:
     tests = inference.welch_test(sides, "ips", "side", ("declined", "steady"), by=["period"])
     r = sides.groupBy("period").agg(inference.correlation(F.col("ips"), F.col("change")).alias("r"))
     periods = local_table(panel.sparkSession, [[period] for period in PERIODS], "period STRING")
-    found = attach(attach(periods, tests, ["period"]), r, ["period"])
+    found = periods.join(tests, "period", "left").join(r, "period", "left")
     return {
         "tests": found.fillna(0, ["n_declined", "n_steady"]),
         "logit": _per_period(panel, _logit),

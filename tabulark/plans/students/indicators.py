@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach, present
+from tabulark.frames import present
 from tabulark.operators import inference, metrics
 from tabulark.operators import panel as cohorts
+from tabulark.operators.joins import attach
 from tabulark.operators.quantiles import box_stats, median_split, quantiles
 from tabulark.operators.regression import INTERCEPT, coefficient_table, least_squares
 from tabulark.operators.reshape import with_blank_row

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach
 from tabulark.functions.parsing import parse_decimal
+from tabulark.operators.joins import attach
 from tabulark.operators.panel import RANKING_DIGITS, value_added, volatility
 from tabulark.operators.quantiles import approximate_quantiles
 from tabulark.operators.ranking import top_k

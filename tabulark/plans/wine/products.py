@@ -39,21 +39,22 @@ def product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the years in which a total differs from the sum of its children. An empty cell counts as 0."""
-    lines = _with_parents(read_table(spark, data_dir, "wine_products")).where(F.col("parent_row_id").isNotNull())
-    is_total, amount = F.col("is_total"), F.zeroifnull("amount")
-    # Children are added up while the years still lie side by side, which spares unfolding every line.
-    sums = lines.groupBy(F.col("parent_row_id").alias("row_id"), *_SHEET, is_total).agg(
-        F.count("*").alias("n_lines"), *[F.sum(f"y{year}").alias(f"y{year}") for year in YEARS]
+    products = read_table(spark, data_dir, "wine_products")
+    children = _with_parents(products).where(~F.col("is_total")).groupBy(F.col("parent_row_id").alias("row_id"))
+    # Children are added up while the years still lie side by side, so that only totals have to be unfolded.
+    sums = children.agg(F.count("*").alias("n_children"), *[F.sum(f"y{year}").alias(f"sum{year}") for year in YEARS])
+    layout = {year: {"stated": f"y{year}", "children_sum": f"sum{year}"} for year in YEARS}
+    cells = to_long(products.join(sums, "row_id"), ["row_id", *_SHEET, "n_children"], "year", layout)
+    compared = cells.fillna(0, ["stated", "children_sum"]).select(
+        "row_id",
+        "year",
+        *_SHEET,
+        "n_children",
+        "stated",
+        "children_sum",
+        (F.col("stated") - F.col("children_sum")).alias("difference"),
     )
-    cells = to_long(
-        sums, ["row_id", *_SHEET, "is_total", "n_lines"], "year", {year: {"amount": f"y{year}"} for year in YEARS}
-    )
-    compared = cells.groupBy("row_id", "year", *_SHEET).agg(
-        F.max(F.when(~is_total, F.col("n_lines"))).alias("n_children"),
-        F.max(F.when(is_total, amount)).alias("stated"),
-        F.max(F.when(~is_total, amount)).alias("children_sum"),
-    )
-    return compared.withColumn("difference", F.col("stated") - F.col("children_sum")).where(F.col("difference") != 0)
+    return compared.where(F.col("difference") != 0)
 
 
 def _with_parents(products: DataFrame) -> DataFrame:

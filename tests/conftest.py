@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tabulark.frames import local_table
+from tabulark.operators.joins import BROADCAST_BYTES_SETTING
 from tabulark.operators.ordered import BLOCK_ROWS_SETTING
 from tabulark.session import local_session
 
@@ -35,7 +36,9 @@ def table(spark):
 
 @pytest.fixture
 def tiny_blocks(spark):
-    """Cut ordered groups every few rows, so that small tables take the path of very large ones."""
+    """Cut ordered groups every few rows and broadcast next to nothing, so that small tables act like huge ones."""
     spark.conf.set(BLOCK_ROWS_SETTING, "7")
+    spark.conf.set(BROADCAST_BYTES_SETTING, "1")
     yield
+    spark.conf.unset(BROADCAST_BYTES_SETTING)
     spark.conf.unset(BLOCK_ROWS_SETTING)

@@ -69,17 +69,17 @@ def test_numbering_without_keys(shuffled, series, any_block_size):
     assert frame_of(numbered, "day.no")["id"].tolist() == list(range(2**40, 2**40 + len(series)))
 
 
-def test_an_outline_with_other_keys_only_affects_the_cuts(shuffled, series, tiny_blocks):
-    kept = shuffled.where(col("Vol.").isNotNull())
-    lagged = OrderedGroups.of(kept, ["series"], ["day.no"], outline=shuffled).lagged(["Vol."], 2).frame()
+def test_lags_reach_across_blocks_that_cleaning_has_emptied(shuffled, series, tiny_blocks):
+    groups = OrderedGroups.of(shuffled, ["series"], ["day.no"], lambda rows: rows.where(col("Vol.").isNotNull()))
+    lagged = groups.lagged(["Vol."], 2).frame()
     expected = series.dropna(subset="Vol.").groupby("series", dropna=False)["Vol."].shift(2)
     np.testing.assert_array_equal(frame_of(lagged, "day.no")["Vol._t2"], expected)
 
 
 def test_a_group_with_a_third_of_all_rows_is_spread_and_the_others_stay_whole(spark):
     rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500))
-    blocks = frame_of(OrderedGroups.of(rows, ["key"], ["id"]).table.groupBy("key", BLOCK).count())
-    assert blocks["count"].max() < 70_000
+    blocks = frame_of(OrderedGroups.of(rows, ["key"], ["id"]).blocks().groupBy("key", BLOCK).count())
+    assert blocks["count"].max() < 15_000
     assert blocks[blocks.key >= 0].key.is_unique
 
 

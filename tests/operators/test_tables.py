@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.frames import attach, col, collect_bounded
+from tabulark.frames import col, collect_bounded
 from tabulark.operators import cleaning, metrics, panel, quantiles, ranking, reshape, scaling, splits, summaries
+from tabulark.operators.joins import attach
 from tests.support import frame_of, rows_of
 
 GROUPED = "`the.group` STRING, `the.value` DOUBLE"
@@ -94,6 +95,15 @@ def test_small_results_are_checked_before_they_are_collected(spark):
         attach(spark.range(1), spark.range(2).toDF("other"))
 
 
+def test_statistics_too_large_to_broadcast_still_spread_a_hot_key(spark, tiny_blocks):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") > 1, F.col("id") % 5000)
+    rows = spark.range(60_000).withColumn("key", key)
+    joined = attach(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    found = frame_of(joined, "id")
+    np.testing.assert_array_equal(found["count"], found.groupby("key").id.transform("size"))
+    assert len(found) == 60_000 and found.task[found.key == -1].nunique() > 1
+
+
 def test_stratified_split_has_exact_quotas_under_any_partitioning(table, tiny_blocks):
     labels = ["a"] * 12 + ["b"] * 7 + ["c"] * 7 + ["rare"] + [None]
     rows = table(list(enumerate(labels)), "id BIGINT, label STRING")

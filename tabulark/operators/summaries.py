@@ -43,6 +43,16 @@ def group_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def distinct_estimate(key: Column, bits: int = 14) -> Column:
+    """Aggregate to an estimate of the number of distinct keys, from a sketch of ``2 ** bits`` registers.
+
+    The default has a standard error of 0.8%. Uniting the sketch with itself makes it forget the order in which it
+    met the keys, so the estimate depends on the set of keys alone.
+    """
+    sketch = F.hll_sketch_agg(key, bits)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def value_counts(
     df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None, tiebreak: Column | None = None
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from tabulark.sources.delimited import TextFormat, parse_delimited
 from tabulark.sources.sinks import export_csv, output_folder
 from tabulark.sources.tables import read_table
 from tabulark.sources.uploads import readable_records, uploads
-from tabulark.storage import materialize
+from tabulark.storage import materialize, stage
 
 TEST_SHARE = Fraction(1, 5)
 
@@ -50,7 +50,7 @@ def normalize(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     twins = {f"n_{name}": codes.get(name, F.col(name)) for name in _VALUES}
     printed = {name: format_fixed(F.col(name), 2, mark=",") for name in [*NUMBERS, *twins]}
     columns = [column for name in _VALUES for column in (name, f"n_{name}")]
-    table = min_max_scale(records, twins).withColumns(printed).select("record_id", *columns)
+    table = stage(min_max_scale(records, twins).withColumns(printed).select("record_id", *columns))
     export_csv(table.select(columns), f"{output_folder(spark, out_dir)}/export")
     return table
 

@@ -18,13 +18,14 @@ from tabulark.plans.market.direction import (
     overfit_check,
     sequence_search,
 )
-from tabulark.plans.market.forecasts import arima_backtest, arima_forecast
+from tabulark.plans.market.forecasts import arima_backtest, arima_forecast, arima_outcomes
 from tabulark.plans.market.quotes import backfill, quote_ema, quote_moves
 from tabulark.plans.market.sheets import clean, display_format, lag_features, stationarity, workbook_load
 
 __all__ = [
     "arima_backtest",
     "arima_forecast",
+    "arima_outcomes",
     "backfill",
     "baseline_metrics",
     "booster_search",

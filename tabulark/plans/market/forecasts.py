@@ -39,10 +39,32 @@ def arima_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``forecast`` uses the days before the row, and ``next_forecast`` the row's own day too; either calls 'up' if it
     exceeds the row's close. The evaluation tables score both calls, and the in-sample ones on the first 70%.
     """
-    window, close = by_day(), F.col("close_price")
+    calls = stage(_walk_forward(daily_closes(spark, data_dir)))
+    tested = {name: F.when(F.col("is_tested"), F.col(name)) for name in ("predicted", "next_predicted")}
+    by_call = calls.withColumns(tested).unpivot("actual", ["in_sample", *tested], "call", "direction")
+    counts = materialize(metrics.outcome_counts(by_call, "actual", "direction", by=["call"]))
+    deliver(evaluation_tables(counts, by=["call"], classes=[0, 1]), out_dir)
+    return calls.where("is_tested").drop("in_sample", "is_tested", "outcome_date", "outcome_close")
+
+
+def arima_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag each backtested call for the next day as right or wrong, beside that day's forecast and real close."""
+    calls = _walk_forward(daily_closes(spark, data_dir)).where(F.col("is_tested") & F.col("next_predicted").isNotNull())
+    return calls.select(
+        "series_id",
+        F.col("trade_date").alias("call_date"),
+        "outcome_date",
+        "outcome_close",
+        F.col("next_forecast").alias("forecast"),
+        metrics.direction_outcome(F.col("actual"), F.col("next_predicted")).alias("outcome"),
+    )
+
+
+def _walk_forward(closes: DataFrame) -> DataFrame:
+    """Give every labelled day its forecasts and calls, and say whether it ``is_tested``."""
+    window, close, is_training = by_day(), F.col("close_price"), F.col("is_training")
     days = (
-        daily_closes(spark, data_dir)
-        .withColumn("actual", windows.rises_next(close, window))
+        closes.withColumn("actual", windows.rises_next(close, window))
         .where(F.col("actual").isNotNull())
         .withColumn("is_training", windows.holdout_fraction(TRAIN_FRACTION, window) == "train")
     )
@@ -50,23 +72,15 @@ def arima_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     def calls_up(forecast: Column) -> Column:
         return (forecast > close).cast("int")
 
-    in_training = F.col("is_training") & F.lead("is_training").over(window)
-    calls = stage(
-        arima_fits(days, "close_price", SERIES, DAY_ORDER, training="is_training").select(
-            "series_id",
-            "trade_date",
-            close,
-            "actual",
-            *[F.lag(name).over(window).alias(name) for name in ("ar", "ma", "forecast")],
-            calls_up(F.lag("forecast").over(window)).alias("predicted"),
-            F.col("forecast").alias("next_forecast"),
-            calls_up(F.col("forecast")).alias("next_predicted"),
-            F.when(in_training, calls_up(F.lead("in_sample").over(window))).alias("in_sample"),
-            (~F.col("is_training") & F.lead(close).over(window).isNotNull()).alias("is_tested"),
-        )
+    return arima_fits(days, "close_price", SERIES, DAY_ORDER, training="is_training").select(
+        *closes.columns,
+        "actual",
+        *[F.lag(name).over(window).alias(name) for name in ("ar", "ma", "forecast")],
+        calls_up(F.lag("forecast").over(window)).alias("predicted"),
+        F.col("forecast").alias("next_forecast"),
+        calls_up(F.col("forecast")).alias("next_predicted"),
+        F.when(F.lead(is_training).over(window), calls_up(F.lead("in_sample").over(window))).alias("in_sample"),
+        F.lead("trade_date").over(window).alias("outcome_date"),
+        F.lead(close).over(window).alias("outcome_close"),
+        (~is_training & F.lead(close).over(window).isNotNull()).alias("is_tested"),
     )
-    tested = {name: F.when(F.col("is_tested"), F.col(name)) for name in ("predicted", "next_predicted")}
-    by_call = calls.withColumns(tested).unpivot("actual", ["in_sample", *tested], "call", "direction")
-    counts = materialize(metrics.outcome_counts(by_call, "actual", "direction", by=["call"]))
-    deliver(evaluation_tables(counts, by=["call"], classes=[0, 1]), out_dir)
-    return calls.where("is_tested").drop("in_sample", "is_tested")

@@ -25,8 +25,6 @@ _WHOLE_NUMBERS = {
     "age_years": "int",
 }
 _FILE_ANSWERS = [f"answer_{number}" for number in range(1, 7)]
-# Sketches of 2^14 registers have a standard error of 0.8%.
-_SKETCH_BITS = 14
 
 
 def consolidate(
@@ -64,7 +62,7 @@ def code_counts(spark: SparkSession, data_dir: str, months: Sequence[str] = MONT
 def distinct_approx(spark: SparkSession, data_dir: str, months: Sequence[str] = MONTHLY_TABLES) -> DataFrame:
     """Estimate how many different people and households were reached in each region, from sketches of fixed size."""
     reached = {"people": "record_id", "households": "household_id"}
-    estimates = {name: F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS)) for name, key in reached.items()}
+    estimates = {name: summaries.distinct_estimate(F.col(key)) for name, key in reached.items()}
     regions = _stacked(spark, data_dir, months).where(F.col("region_code").isNotNull()).groupBy("region_code")
     return regions.agg(F.count("*").alias("n_rows"), *named(estimates))
 

@@ -1,8 +1,10 @@
 """The shared folder that holds intermediate results, and the few file operations Spark has no API for."""
 
+import posixpath
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +19,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session falls back to a temporary folder. On a cluster the setting is required, because
     a folder on one machine would be out of the executors' reach and would be lost with that machine.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if configured and posixpath.normpath(urlsplit(configured).path) + "/" not in (current or ""):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tabulark-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tabulark-"))
         return context.getCheckpointDir()
 
 

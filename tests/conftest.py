@@ -13,7 +13,7 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(4, "6g", {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
+    session = local_session(4, "6g", {"spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -53,6 +53,13 @@ def test_bands_keep_empty_ones_and_may_include_the_top_edge(table, close_last, l
     assert rows_of(found, "band") == [("0-5", 3, 50.0), last]
 
 
+def test_distinct_estimate_depends_only_on_the_set_of_keys(spark):
+    keys = spark.range(0, 5000, numPartitions=1)
+    layouts = [keys, keys.union(keys).repartition(7), keys.orderBy(F.desc("id"))]
+    [estimate] = {layout.agg(summaries.distinct_estimate(F.col("id"))).first()[0] for layout in layouts}
+    assert estimate == pytest.approx(5000, rel=0.03)
+
+
 def test_scaling_is_fitted_on_the_given_rows_and_not_clipped(table):
     train = table([("a", 0.0), ("a", 10.0), ("b", 0.1), ("b", 0.1), ("b", 0.1)], GROUPED)
     new, values = table([("a", 20.0), ("b", 1.1), ("c", 1.0)], GROUPED), {"scaled": col("the.value")}

@@ -61,6 +61,10 @@ def test_arima_backtest_uses_only_each_days_history(spark, small_dir, tmp_path):
     assert reported["next_predicted"] == pytest.approx(np.mean(called.next_predicted == called.actual))
     assert min(reported["next_predicted"], reported["in_sample"]) > 0.6
 
+    tags = frame_of(market.arima_outcomes(spark, small_dir), "series_id", "call_date")
+    assert (tags.outcome == "wrong").tolist() == (called.next_predicted != called.actual).tolist()
+    assert (tags.outcome_date > tags.call_date).all()
+
 
 def test_logistic_direction_reaches_the_optimal_loss(spark, small_dir, tmp_path):
     days = stated(small_dir, "rolling_features", *DAY).dropna()

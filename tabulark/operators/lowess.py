@@ -1,8 +1,8 @@
 """Robust locally weighted regression (Cleveland 1979) for tables of any size.
 
 Every row takes part, but the local lines are fitted to weighted sums per cell of ``x``. There are at most
-``CELLS`` cells, cut at quantiles. Where a cell holds a single value of ``x``, as in any small table, nothing is
-approximated.
+``CELLS`` cells, which share out the distinct values of ``x``. If there are no more values than that, as with scores
+on a fixed scale, each has a cell of its own.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,8 @@ def lowess(
     """
     points = df.select(col(x).cast("double").alias("x"), col(y).cast("double").alias("y")).where(present(["x", "y"]))
     cuts = F.percentile_approx("x", double_array((np.arange(CELLS) + 0.5) / CELLS), _QUANTILE_ACCURACY)
-    n, low, high, edges = points.agg(F.count("*"), F.min("x"), F.max("x"), F.array_distinct(cuts)).first()
+    distinct = points.groupBy("x").count()
+    n, low, high, edges = distinct.agg(F.sum("count"), F.min("x"), F.max("x"), F.array_distinct(cuts)).first()
     wanted = [float(point) for point in at if n and low <= point <= high]
     if not wanted:
         return local_table(df.sparkSession, [], _SCHEMA)

@@ -5,12 +5,14 @@ are kept in a table rather than in Spark's state store: a batch can then shrink
 shuffle, whereas a stateful operator would send all quotes of a busy series through one task.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabulark import storage
-from tabulark.frames import cached, local_table
+from tabulark.frames import local_table
 from tabulark.operators.smoothing import momentum
 from tabulark.plans.market.inputs import DAY_ORDER, QUOTE_SCHEMA, SERIES, trading_days
 from tabulark.sources.sinks import add_part
@@ -34,11 +36,11 @@ def apply_quotes(quotes: DataFrame, state_dir: str) -> None:
 
     The highest quote id of a day wins, so applying a batch twice, or batches in another order, gives the same rows.
     """
-    spark = quotes.sparkSession
-    with cached(trading_days(quotes, "last_price")) as new_days:
-        new_days.sortWithinPartitions(*SERIES).write.mode("append").parquet(f"{state_dir}/days")
-        touched = storage.materialize(new_days.select(SERIES).distinct())
-    history = spark.read.schema(new_days.schema).parquet(f"{state_dir}/days").join(touched, SERIES, "left_semi")
+    spark, new_days, part = quotes.sparkSession, trading_days(quotes, "last_price"), uuid.uuid4().hex
+    add_part(new_days.sortWithinPartitions(*SERIES), f"{state_dir}/days", part)
+    stored_days = spark.read.schema(new_days.schema).option("recursiveFileLookup", True)
+    touched = stored_days.parquet(f"{state_dir}/days/{part}").select(SERIES).distinct()
+    history = stored_days.parquet(f"{state_dir}/days").join(touched, SERIES, "left_semi")
     days = momentum(trading_days(history, "last_price").drop("quote_id"), "last_price", SERIES, DAY_ORDER)
     updated = days.groupBy(SERIES).agg(
         F.count("*").alias("n_days"),

@@ -58,7 +58,7 @@ def lowess(x, y, at):
 
 def dickey_fuller(values):
     """Return the chosen number of lags and the test statistic."""
-    changes = np.diff(values)
+    values, changes = np.asarray(values), np.diff(values)
 
     def fit(lags, first):
         xs = [[values[row], *changes[row - lags : row]] for row in range(first, len(changes))]
@@ -80,6 +80,21 @@ def arima(values, ar, ma):
     return sse, values[-1] + ar * changes[-1] + ma * error
 
 
+def support_vector_margins(kernel, signs, limits):
+    """Return every row's margin under the exact soft-margin solution, by sequential minimal optimisation."""
+    signed, margins = np.zeros(len(signs)), np.zeros(len(signs))
+    lowest, highest = np.minimum(signs * limits, 0), np.maximum(signs * limits, 0)
+    while True:
+        pull = signs - margins
+        up, down = np.where(signed < highest, pull, -np.inf).argmax(), np.where(signed > lowest, pull, np.inf).argmin()
+        if pull[up] - pull[down] < 1e-6:
+            return margins + pull[up]
+        free_step = (pull[up] - pull[down]) / (kernel[up, up] + kernel[down, down] - 2 * kernel[up, down] + 1e-12)
+        step = min(free_step, highest[up] - signed[up], signed[down] - lowest[down])
+        signed[[up, down]] += step, -step
+        margins += step * (kernel[up] - kernel[down])
+
+
 def neighbours(points, keys, labels, query, k=5):
     """Return the winning label, its votes and the distance of the farthest neighbour."""
     distances = np.linalg.norm(points - query, axis=1).round(9)

@@ -124,6 +124,15 @@ def test_kernel_classifier_learns_a_ring_with_calibrated_probabilities(examples,
     assert np.stack(found.probabilities).max(axis=1).mean() == pytest.approx(right, abs=0.02)
 
 
+def test_kernel_margins_agree_with_the_exact_support_vector_machine(examples, rng):
+    features, labels = ring(rng, 400)
+    noisy = np.where(rng.random(400) < 0.15, 1 - labels, labels)
+    kernel = np.exp(-np.sum((features[:, None] - features) ** 2, axis=2) / (3 * features.var()))
+    exact = brute_force.support_vector_margins(kernel, 2.0 * noisy - 1, limits=np.ones(400))
+    chances = fit_kernel(examples(features, noisy), n_classes=2).probabilities(features)
+    assert np.corrcoef(np.log(chances[:, 1] / chances[:, 0]), exact)[0, 1] > 0.99
+
+
 def test_network_learns_a_small_difference_between_nearly_equal_inputs(examples, rng):
     features = rng.random((3000, 1)) + 0.02 * rng.normal(size=(3000, 4))
     labels = features[:, 3] > features[:, 2]

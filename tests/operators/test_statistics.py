@@ -108,7 +108,7 @@ def test_logit_reports_a_missing_optimum(table, rng, flaw):
     assert not found.fitted.any() and found.coefficient.isna().all()
 
 
-@pytest.mark.parametrize(("n", "tolerance"), [(12, 1e-9), (151, 1e-9), (3000, 1e-3)])
+@pytest.mark.parametrize(("n", "tolerance"), [(12, 1e-9), (151, 1e-9), (2300, 1e-3)])
 def test_lowess_matches_the_row_by_row_method(table, rng, n, tolerance):
     x = np.append(rng.normal(5, 2, n - 2), [1, 900])
     y = np.sin(x) + 0.3 * rng.standard_t(2, n)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from tabulark.plans import health, market, students, survey, wine
 from tabulark.session import build_session
-from tabulark.sources.sinks import replace_table
+from tabulark.sources.sinks import publish
 
 SUBJECTS = {"market": market, "survey": survey, "health": health, "students": students, "wine": wine}
 
@@ -23,7 +23,7 @@ _JOB_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. Store its result in ``<out-dir>/result``, or show its first rows if no folder is named."""
+    """Run one job. Publish its result as ``<out-dir>/result``, or show its first rows if no folder is named."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tabulark").setLevel(logging.INFO)
@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = {name: value for name, value in vars(options).items() if name in accepted and value is not None}
     result = options.job(build_session(), **given)
     if options.out_dir:
-        replace_table(result, f"{options.out_dir}/result")
+        publish(result, f"{options.out_dir}/result")
     else:
         result.show()
 

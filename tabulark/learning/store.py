@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulark import storage
 from tabulark.frames import local_table
 from tabulark.learning.adaboost import AdaBoost, Stump
 from tabulark.learning.base import OnlyClass
@@ -26,6 +25,7 @@ from tabulark.learning.mllib import MLlibClassifier
 from tabulark.learning.neighbours import CellTree, NearestNeighbours
 from tabulark.learning.network import Network
 from tabulark.learning.preparation import FeatureSpec, Preparation
+from tabulark.sources.sinks import publish, read_published
 
 _STORABLE = {
     kind.__name__: kind
@@ -77,14 +77,15 @@ def save_model(spark: SparkSession, model: Any, path: str) -> None:
     description = json.dumps({"model": encode(model), "arrays": arrays_part if arrays else None})
     if arrays:
         local_table(spark, arrays, "number INT, content BINARY").write.parquet(f"{path}/{arrays_part}")
-    local_table(spark, [[description]], "value STRING").write.mode("overwrite").text(f"{path}/description")
+    publish(local_table(spark, [[description]], "json STRING"), f"{path}/description")
 
 
 def load_model(spark: SparkSession, path: str) -> Any:
-    """Load what :func:`save_model` saved at ``path``."""
-    if not storage.exists(spark, f"{path}/description"):
+    """Load what :func:`save_model` last saved at ``path``."""
+    published = read_published(spark, f"{path}/description")
+    if published is None:
         raise FileNotFoundError(f"There is no saved model at {path}. Train and save one first.")
-    description = json.loads(spark.read.text(f"{path}/description").first().value)
+    description = json.loads(published.first().json)
     arrays = dict(spark.read.parquet(f"{path}/{description['arrays']}").collect()) if description["arrays"] else {}
 
     def decode(value: Any) -> Any:

@@ -83,7 +83,10 @@ class OrderedGroups:
         is_cut = key_hash(by).isin(list(points)) if points else F.lit(False)
         passed = search_sorted(cuts, F.struct(cols(keys.columns)), len(flat))
         block = F.when(is_cut, passed).otherwise(0) if by else passed
-        return cls(by, order, clean(df).withColumn(BLOCK, block), clean(df.where(is_cut)).withColumn(BLOCK, block))
+        rows = clean(df).withColumn(BLOCK, block)
+        # Shuffling before the summaries are joined keeps them out of the shuffle.
+        placed = rows.repartition(*cols([*by, BLOCK])) if points else rows
+        return cls(by, order, placed, clean(df.where(is_cut)).withColumn(BLOCK, block))
 
     def frame(self) -> DataFrame:
         """Return the table with the added columns."""
@@ -93,7 +96,7 @@ class OrderedGroups:
         """Like :meth:`frame`, with each row's ``BLOCK``. All rows of a block are in the same partition."""
         keys, carried = [*self.by, BLOCK], self._carried()
         same_block = all_of(col(name).eqNullSafe(F.col("_key")[name]) for name in keys)
-        table = self.rows.repartition(*cols(keys)).join(F.broadcast(carried), same_block, "left")
+        table = self.rows.join(F.broadcast(carried), same_block, "left")
         for number, step in enumerate(self.steps):
             table = step.finish(table, F.col(f"_carried_{number}"))
         return table.drop(*carried.columns)

@@ -12,7 +12,7 @@ from tabulark.functions.windows import holdout_dates
 from tabulark.operators.stationarity import unit_root_tests
 from tabulark.operators.summaries import profile
 from tabulark.plans.market import inputs
-from tabulark.sources.sinks import deliver, output_folder, replace_table
+from tabulark.sources.sinks import deliver, output_folder, publish
 from tabulark.sources.uploads import readable_records, uploads
 from tabulark.sources.workbooks import parse_workbooks
 
@@ -45,7 +45,7 @@ def clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Dat
     rows = inputs.sheet_series(spark, data_dir).numbered("row_no").frame()
     columns = ["row_id", "series_id", "row_no", "trade_date", *inputs.MEASURES, "went_up"]
     folder = output_folder(spark, out_dir)
-    stored = replace_table(rows.select(columns), f"{folder}/clean_sheets")
+    stored = publish(rows.select(columns), f"{folder}/clean_sheets")
     deliver({"profile": profile(stored)}, folder)
     return stored
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabulark.frames import concurrently, local_table, present, spread
 from tabulark.plans.students import decline, forests, indicators, progress, schools
 from tabulark.plans.students.panel import Tables, typed_scores
-from tabulark.sources.sinks import deliver, output_folder, replace_table
+from tabulark.sources.sinks import deliver, output_folder, publish
 from tabulark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def report_run(
 
 def store_panel(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Type the panel's scores once and store it, so that every analysis reads only the numbers it needs."""
-    return replace_table(typed_scores(spread(read_table(spark, data_dir, "students"))), f"{folder}/panel")
+    return publish(typed_scores(spread(read_table(spark, data_dir, "students"))), f"{folder}/panel")
 
 
 def run_analyses(panel: DataFrame, folder: str, names: Sequence[str] = tuple(ANALYSES)) -> dict[str, Outcome]:

@@ -1,4 +1,8 @@
-"""Writers for exports, stored tables and the side tables of a job."""
+"""Writers for results, exports and stored tables.
+
+Results are published: every run adds a folder ``run=<number>`` and leaves earlier ones alone. Only the two writers
+whose purpose is to replace something, :func:`export_csv` and :func:`replace_table`, overwrite.
+"""
 
 import logging
 import uuid
@@ -11,41 +15,61 @@ from tabulark.frames import concurrently
 
 log = logging.getLogger(__name__)
 
+_RUN = "run="
+
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Return ``out_dir``, or a new folder in the shared checkpoint folder if the caller named none."""
     return out_dir or storage.fresh_folder(spark, "output")
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Replace the export at ``path`` by comma-separated files with a header. Missing values are left empty."""
-    untrimmed = df.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    untrimmed.csv(path, mode="overwrite", header=True, escape='"')
-    log.info("Exported %s", path)
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next run of the Parquet table at ``path``, and return the stored rows."""
+    spark = df.sparkSession
+    run = f"{_RUN}{_latest_run(spark, path) + 1}"
+    add_part(df, path, run)
+    log.info("Wrote %s/%s", path, run)
+    return spark.read.schema(df.schema).parquet(f"{path}/{run}")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole Parquet table at ``path``, earlier partitions included, and return what it now holds."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    log.info("Wrote %s", path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
+def read_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read the latest run of the table at ``path``; None if there is none."""
+    number = _latest_run(spark, path)
+    return spark.read.parquet(f"{path}/{_RUN}{number}") if number else None
 
 
 def deliver(tables: Mapping[str, DataFrame], out_dir: str | None) -> dict[str, DataFrame]:
-    """Store each table under its name in the :func:`output_folder`, side by side, and return the stored tables."""
-    if not tables:
-        return {}
+    """Publish each table under its name in the :func:`output_folder`, side by side, and return the stored tables."""
     spark = next(iter(tables.values())).sparkSession
     folder = output_folder(spark, out_dir)
-    return dict(zip(tables, concurrently(spark, lambda name: replace_table(tables[name], f"{folder}/{name}"), tables)))
+    return dict(zip(tables, concurrently(spark, lambda name: publish(tables[name], f"{folder}/{name}"), tables)))
 
 
 def add_part(df: DataFrame, path: str, name: str) -> None:
     """Add the new subfolder ``name`` to a Parquet table, completely or not at all.
 
-    The rows go to a hidden folder, which readers skip, and are published by renaming it. That is atomic on HDFS
+    The rows go to a hidden folder, which readers skip, and are made visible by renaming it. That is atomic on HDFS
     and other file systems with real folders.
     """
     hidden = f"{path}/_pending-{uuid.uuid4().hex}"
     df.write.parquet(hidden)
     storage.rename(df.sparkSession, hidden, f"{path}/{name}")
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Replace the export at ``path`` by comma-separated files with a header. Missing values are left empty."""
+    untrimmed = df.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    untrimmed.csv(path, mode="overwrite", header=True, escape='"')
+    log.info("Exported %s", path)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the whole Parquet table at ``path``, earlier partitions included, and return what it now holds."""
+    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    log.info("Replaced %s", path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
+
+
+def _latest_run(spark: SparkSession, path: str) -> int:
+    runs = [name.removeprefix(_RUN) for name in storage.child_names(spark, path) if name.startswith(_RUN)]
+    return max(map(int, runs), default=0)

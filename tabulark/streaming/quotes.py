@@ -11,19 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulark import storage
 from tabulark.frames import local_table
 from tabulark.operators.smoothing import momentum
 from tabulark.plans.market.inputs import DAY_ORDER, QUOTE_SCHEMA, SERIES, trading_days
-from tabulark.sources.sinks import add_part
+from tabulark.sources.sinks import add_part, publish, read_published
 from tabulark.streaming.arrivals import Arrivals
 
 INDICATOR_SCHEMA = (
     "series_id BIGINT, n_days BIGINT, trade_date DATE, last_price DOUBLE, rsi DOUBLE, macd DOUBLE, macd_signal DOUBLE"
 )
 
-_VERSION_PREFIX = "version-"
-
 
 def track_indicators(spark: SparkSession, arrivals: Arrivals, state_dir: str) -> StreamingQuery:
     """Fold each batch of arriving quotes into ``state_dir``; see :func:`current_indicators` for the result."""
@@ -48,18 +45,9 @@ def apply_quotes(quotes: DataFrame, state_dir: str) -> None:
         *[F.max_by(name, "trade_date").alias(name) for name in ("last_price", "rsi", "macd", "macd_signal")],
     )
     untouched = current_indicators(spark, state_dir).join(touched, SERIES, "left_anti")
-    version = f"{_VERSION_PREFIX}{_latest_version(spark, state_dir) + 1}"
-    add_part(untouched.unionByName(updated), f"{state_dir}/indicators", version)
+    publish(untouched.unionByName(updated), f"{state_dir}/indicators")
 
 
 def current_indicators(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read one row per series with its number of days and its latest price and indicators."""
-    if version := _latest_version(spark, state_dir):
-        return spark.read.schema(INDICATOR_SCHEMA).parquet(f"{state_dir}/indicators/{_VERSION_PREFIX}{version}")
-    return local_table(spark, [], INDICATOR_SCHEMA)
-
-
-def _latest_version(spark: SparkSession, state_dir: str) -> int:
-    names = storage.child_names(spark, f"{state_dir}/indicators")
-    versions = [int(name.removeprefix(_VERSION_PREFIX)) for name in names if name.startswith(_VERSION_PREFIX)]
-    return max(versions, default=0)
+    return read_published(spark, f"{state_dir}/indicators") or local_table(spark, [], INDICATOR_SCHEMA)

@@ -52,7 +52,7 @@ def test_daily_series_filter_in_the_scan_and_shrink_before_their_first_shuffle(p
     assert (operators(plan, "Sort"), operators(plan, "MapInArrow")) == (1, 1)
 
 
-@pytest.mark.parametrize("job", [market.quote_ema, market.backfill, students.trend_volatility, survey.code_counts])
+@pytest.mark.parametrize("job", [market.quote_ema, market.backfill, students.centre_quartiles, survey.code_counts])
 def test_cut_groups_never_meet_in_one_partition(plan_of, tiny_blocks, job):
     plan = plan_of(job)
     assert operators(plan, "BroadcastHashJoin") == 1

@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 
 from tabulark import storage
 from tabulark.sources.numbered_log import NumberedLog
-from tabulark.sources.sinks import replace_table
+from tabulark.sources.sinks import publish, read_published, replace_table
 from tests.support import rows_of
 
 ROWS = "source BIGINT, note STRING"
@@ -49,6 +49,14 @@ def test_a_damaged_log_stops_the_job_instead_of_restarting_the_ids(log, table, t
         log.append(table([(1, "a")], ROWS), order=["source"])
 
 
+def test_publishing_again_keeps_the_earlier_run(spark, table, tmp_path):
+    assert read_published(spark, str(tmp_path)) is None
+    for note in ("old", "new"):
+        publish(table([(1, note)], ROWS), str(tmp_path))
+    assert rows_of(read_published(spark, str(tmp_path))) == [(1, "new")]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "run") == [(1, "old", 1), (1, "new", 2)]
+
+
 def test_replacing_a_table_drops_its_earlier_partitions(table, tmp_path):
     replace_table(table([(1, "old")], ROWS), str(tmp_path), partition_by=["source"])
     assert rows_of(replace_table(table([(2, "new")], ROWS), str(tmp_path), partition_by=["source"])) == [(2, "new")]

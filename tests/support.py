@@ -22,7 +22,9 @@ def frame_of(df: DataFrame, *order: str) -> pd.DataFrame:
 
 
 def stored(folder: Path, name: str) -> pd.DataFrame:
-    return pq.read_table(folder / name).to_pandas()
+    """Read the latest run of a published table."""
+    latest = max((folder / name).glob("run=*"), key=lambda run: int(run.name.removeprefix("run=")))
+    return pq.read_table(latest, partitioning=None).to_pandas()
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

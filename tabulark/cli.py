@@ -1,14 +1,15 @@
-"""Run a job from the command line: ``python -m tabulark market clean --data-dir DIR --out-dir DIR``."""
+"""The command line: ``python -m tabulark market clean --data-dir DIR --out-dir DIR``."""
 
 import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from tabulark.plans import health, market, students, survey, wine
+from tabulark.plans import health, imports, market, students, survey, wine
 from tabulark.session import build_session
 from tabulark.sources.sinks import publish
+from tabulark.sources.tables import create_table
 
 SUBJECTS = {"market": market, "survey": survey, "health": health, "students": students, "wine": wine}
 
@@ -23,10 +24,14 @@ _JOB_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. Publish its result as ``<out-dir>/result``, or show its first rows if no folder is named."""
+    """Run one job, or import raw files as an input table."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tabulark").setLevel(logging.INFO)
+    options.run(options)
+
+
+def _run_job(options: argparse.Namespace) -> None:
     accepted = inspect.signature(options.job).parameters
     given = {name: value for name, value in vars(options).items() if name in accepted and value is not None}
     result = options.job(build_session(), **given)
@@ -36,18 +41,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def _run_import(options: argparse.Namespace) -> None:
+    rows = imports.BY_TABLE[options.table](build_session(), options.files_dir, options.out_dir)
+    create_table(rows, options.data_dir, options.table)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabulark", description="Run one of the library's jobs.")
     subjects = parser.add_subparsers(required=True, metavar="SUBJECT")
     for subject, package in SUBJECTS.items():
         jobs = subjects.add_parser(subject, help=package.__doc__).add_subparsers(required=True, metavar="JOB")
         for name in package.__all__:
-            job = getattr(package, name)
-            summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
-            command = jobs.add_parser(name, help=summary, description=inspect.getdoc(job))
-            command.set_defaults(job=job)
-            command.add_argument("--data-dir", default=".", help="the folder of input tables")
-            command.add_argument("--out-dir", help="the folder for the result and all other outputs")
-            for option in _JOB_OPTIONS.keys() & inspect.signature(job).parameters.keys():
-                command.add_argument(f"--{option.replace('_', '-')}", **_JOB_OPTIONS[option])
+            description = inspect.getdoc(job := getattr(package, name)).replace("``", "'")
+            summary = description.splitlines()[0].replace("%", "%%")
+            _describe_job(jobs.add_parser(name, help=summary, description=description), job)
+
+    importing = subjects.add_parser("import", help="Build an input table from a folder of raw files.")
+    importing.set_defaults(run=_run_import)
+    importing.add_argument("table", choices=imports.BY_TABLE)
+    importing.add_argument("--files-dir", required=True, help="the folder of raw files")
+    importing.add_argument("--data-dir", required=True, help="the folder in which to create the table")
+    importing.add_argument("--out-dir", help="the folder for the list of rejected files")
     return parser
+
+
+def _describe_job(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.set_defaults(run=_run_job, job=job)
+    command.add_argument("--data-dir", default=".", help="the folder of input tables")
+    command.add_argument("--out-dir", help="the folder for all outputs; without it, the first rows are shown")
+    for option, settings in _JOB_OPTIONS.items():
+        if option in inspect.signature(job).parameters:
+            command.add_argument(f"--{option.replace('_', '-')}", **settings)

@@ -1,7 +1,7 @@
 """Gradient-boosted trees on log loss (Friedman 2001), with many models sharing each pass over the data.
 
 MLlib's booster runs one job per model, round and tree level, which comes to tens of thousands of jobs for a tuning
-grid. Two things bring that down to one job per round here, whatever the number of models:
+grid. Two things bring that down to one pass per round here, whatever the number of models:
 
 * All classes, folds and settings add their gradient histograms in the same pass.
 * Consecutive trees grow staggered. The pass that finds the last level of one tree also finds the level above it
@@ -9,6 +9,7 @@ grid. Two things bring that down to one job per round here, whatever the number
   last splits and leaf values always see the exact gradients of all rows.
 """
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tabulark.frames import concurrently
 from tabulark.learning.base import FEATURES, LABEL, MatrixClassifier, sigmoid, softmax
 from tabulark.learning.bins import Bins
 from tabulark.learning.passes import Block, RowBlocks, in_fold_order, rows_below, with_fold
@@ -25,7 +27,7 @@ from tabulark.learning.passes import Block, RowBlocks, in_fold_order, rows_below
 _UNIT = 2.0**-20
 _LEAF_PENALTY = 1 / _UNIT
 _MIN_LEAF_CURVATURE = 1 / _UNIT
-# A task that serves only some of the runs can take more rows, so fewer copies of each histogram have to be merged.
+# Groups of runs advance side by side. Each needs fewer partitions, so fewer copies of a histogram are merged.
 _RUN_GROUPS = 4
 
 
@@ -86,9 +88,10 @@ def fit_boosted_trees(
     classes = [1] if n_classes == 2 else range(n_classes)
     runs_of = [[_Run(s.depth, s.rate, fold, positive) for positive in classes] for s, fold in candidates]
     runs = list(dict.fromkeys(run for own_runs in runs_of for run in own_runs))
-    bins = Bins.fit(train, max_bins)
-    with RowBlocks(with_fold(train), partial(_binned, bins), copies=len(_share_out(runs))) as blocks:
-        ensembles = dict(zip(runs, _boost(blocks, bins, runs, max(setting.rounds for setting, _ in candidates))))
+    bins, groups = Bins.fit(train, max_bins), _share_out(runs)
+    with RowBlocks.of(with_fold(train), partial(_binned, bins), branches=len(groups)) as rows:
+        boost = partial(_boost, rows, bins, max(setting.rounds for setting, _ in candidates))
+        ensembles = ChainMap(*concurrently(train.sparkSession, boost, groups))
     return [
         BoostedTrees([ensembles[run].first(setting.rounds) for run in own_runs])
         for (setting, _), own_runs in zip(candidates, runs_of)
@@ -119,52 +122,49 @@ class _Step(NamedTuple):
     leaf_value: np.ndarray
 
 
-def _boost(blocks: RowBlocks, bins: Bins, runs: list[_Run], rounds: int) -> list[Ensemble]:
-    counts = blocks.total(lambda block: np.array([np.bincount(run.targets(block), minlength=2) for run in runs]))
-    priors = np.log((counts[:, 1] + 0.5) / (counts[:, 0] + 0.5)).tolist()
-    blocks.fan_out([partial(_start, runs, priors, group) for group in _share_out(runs)])
-    history = []
-    for _ in range(rounds + max(run.depth for run in runs) - 1):
-        histograms = blocks.total(partial(_histograms, runs, len(bins)))
-        history.append([_decide(run, bins, histograms[number]) for number, run in enumerate(runs)])
-        blocks.update(partial(_advance, bins.feature, history[-1]))
-    return [_assemble(run, bins, prior, steps, rounds) for run, prior, steps in zip(runs, priors, zip(*history))]
-
-
-def _share_out(runs: list[_Run]) -> list[list[int]]:
+def _share_out(runs: list[_Run]) -> list[list[_Run]]:
     """Deal the runs out to groups of about equal cost."""
-    by_cost = sorted(range(len(runs)), key=lambda number: runs[number].depth * (runs[number].fold or 1))
+    by_cost = sorted(runs, key=lambda run: (run.depth, run.fold or 0))
     return [by_cost[group::_RUN_GROUPS] for group in range(min(len(runs), _RUN_GROUPS))]
 
 
+def _boost(rows: RowBlocks, bins: Bins, rounds: int, runs: list[_Run]) -> dict[_Run, Ensemble]:
+    counts = rows.total(lambda block: np.array([np.bincount(run.targets(block), minlength=2) for run in runs]))
+    priors = np.log((counts[:, 1] + 0.5) / (counts[:, 0] + 0.5)).tolist()
+    borders, history = np.cumsum([run.n_nodes for run in runs])[:-1], []
+    with rows.branch(partial(_start, runs, priors)) as blocks:
+        for _ in range(rounds + max(run.depth for run in runs) - 1):
+            histograms = np.split(blocks.total(partial(_histograms, runs, len(bins))), borders)
+            history.append([_decide(run, bins, own) for run, own in zip(runs, histograms)])
+            blocks.update(partial(_advance, bins.feature, history[-1]))
+    return {run: _assemble(run, bins, prior, steps, rounds) for run, prior, steps in zip(runs, priors, zip(*history))}
+
+
 def _binned(bins: Bins, block: Block) -> Block:
     rows = in_fold_order(block)
     return {"bins": bins.locate(rows.pop(FEATURES)), **rows}
 
 
-def _start(runs: list[_Run], priors: list[float], group: list[int], block: Block) -> Block:
-    """Give each run of a group its ``state``: its rows' log odds, and their nodes in the trees that are growing."""
-    state = {}
-    for number in group:
-        n_rows = rows_below(block, runs[number].fold)
-        state[number] = np.full(n_rows, priors[number], dtype=np.float32), np.empty((0, n_rows), dtype=np.uint8)
+def _start(runs: list[_Run], priors: list[float], block: Block) -> Block:
+    """Give each run its ``state``: its rows' log odds, and their nodes in the trees that have grown past the root."""
+    sizes = [rows_below(block, run.fold) for run in runs]
+    state = [(np.full(size, prior, np.float32), np.empty((0, size), np.uint8)) for size, prior in zip(sizes, priors)]
     return {**block, "state": state}
 
 
-def _histograms(runs: list[_Run], n_bins: int, block: Block) -> dict[int, np.ndarray]:
+def _histograms(runs: list[_Run], n_bins: int, block: Block) -> np.ndarray:
     """Sum each node's residuals (real part) and curvatures (imaginary part) per bin, both in one scatter."""
-    histograms = {}
-    for number, (log_odds, nodes) in block["state"].items():
+    ends = np.cumsum([run.n_nodes * n_bins for run in runs])
+    histograms = np.zeros(ends[-1], dtype=complex)
+    for run, (log_odds, nodes), cells in zip(runs, block["state"], np.split(histograms, ends)):
         chance = sigmoid(log_odds.astype(float))
         gradients = np.empty(len(chance), dtype=complex)
-        gradients.real = np.rint((runs[number].targets(block) - chance) / _UNIT)
+        gradients.real = np.rint((run.targets(block) - chance) / _UNIT)
         gradients.imag = np.rint(chance * (1 - chance) / _UNIT)
-        cells = np.zeros(runs[number].n_nodes * n_bins, dtype=complex)
         for node_start in [np.intp(0), *(nodes.astype(np.intp) * n_bins)]:
             for row_bins in block["bins"][:, : len(chance)]:
                 np.add.at(cells, node_start + row_bins, gradients)
-        histograms[number] = cells.reshape(-1, n_bins)
-    return histograms
+    return histograms.reshape(-1, n_bins)
 
 
 def _decide(run: _Run, bins: Bins, histograms: np.ndarray) -> _Step:
@@ -185,15 +185,14 @@ def _decide(run: _Run, bins: Bins, histograms: np.ndarray) -> _Step:
 
 def _advance(bin_feature: np.ndarray, steps: list[_Step], block: Block) -> Block:
     """Move every row one level down in each growing tree, and add the finished tree to its log odds."""
-    all_bins, block_rows, state = block["bins"].ravel(), block["bins"].shape[1], {}
-    for number, (log_odds, nodes) in block["state"].items():
-        split_bin, leaf_value = steps[number]
+    all_bins, block_rows, state = block["bins"].ravel(), block["bins"].shape[1], []
+    for (split_bin, leaf_value), (log_odds, nodes) in zip(steps, block["state"]):
         parents = np.vstack([np.zeros(len(log_odds), dtype=np.intp), nodes])
         tested = (bin_feature[split_bin] * block_rows).take(parents) + np.arange(len(log_odds))
         children = 2 * parents + 1 + (all_bins.take(tested) > split_bin.take(parents))
         if 2 ** len(children) == len(leaf_value):
             log_odds, children = log_odds + leaf_value.take(children[-1] - len(split_bin)), children[:-1]
-        state[number] = log_odds, children.astype(np.min_scalar_type(len(split_bin)))
+        state.append((log_odds, children.astype(np.min_scalar_type(len(split_bin)))))
     return {**block, "state": state}
 
 

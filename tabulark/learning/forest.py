@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tabulark.frames import cached, cols
 from tabulark.learning.base import FEATURES, LABEL, MatrixClassifier
 from tabulark.learning.bins import Bins
-from tabulark.learning.passes import Block, in_fold_order, pack_blocks, rows_below, training_partitions, with_fold
+from tabulark.learning.passes import Block, in_fold_order, pack_blocks, rows_below, spread_for_training, with_fold
 from tabulark.operators.reshape import stack
 
 # Bounds the model, which is collected and sent to the tasks.
@@ -107,7 +107,7 @@ def fit_forests(
     forests = [[_Sapling([setting.seed, tree], fold, bins, rules) for tree in range(setting.trees)] for fold in folds]
     saplings = [sapling for forest in forests for sapling in forest]
     rows = with_fold(train, F.xxhash64(*cols(key)).alias("draw"))
-    with cached(pack_blocks(rows, training_partitions(rows.sparkSession, sizes.sum(), _TREE_GROUPS), binned)) as blocks:
+    with cached(pack_blocks(spread_for_training(rows, _TREE_GROUPS), binned)) as blocks:
         for level in range(setting.depth):
             frontiers = {number: own.frontier(level) for number, own in enumerate(saplings) if len(own.open_nodes)}
             if not frontiers:

@@ -1,5 +1,6 @@
 """A Spark session with settings that suit the jobs. The library works with any other session too."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,8 +15,14 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column doubles the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many short queries of similar shape, whose generated code should be compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# A small young generation keeps reusing memory that the process already has, which suits many short jobs.
+_LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -Xms2g -Xmn800m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on the cluster that ``spark-submit`` names, with ``settings`` on top of the defaults."""
@@ -27,8 +34,9 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        # A small young generation keeps reusing memory the process already has, which suits many short jobs.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn800m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _LOCAL_JAVA_OPTIONS,
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session({**local, **(settings or {})})

@@ -7,9 +7,18 @@ from tabulark import storage
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(_path(data_dir, name))
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Say whether an input table exists."""
-    return storage.exists(spark, f"{data_dir}/{name}.parquet")
+    return storage.exists(spark, _path(data_dir, name))
+
+
+def create_table(df: DataFrame, data_dir: str, name: str) -> None:
+    """Write a new input table. An existing one is never replaced."""
+    df.write.parquet(_path(data_dir, name))
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

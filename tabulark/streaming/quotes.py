@@ -21,6 +21,8 @@ INDICATOR_SCHEMA = (
     "series_id BIGINT, n_days BIGINT, trade_date DATE, last_price DOUBLE, rsi DOUBLE, macd DOUBLE, macd_signal DOUBLE"
 )
 
+_FEW_SERIES = 200
+
 
 def track_indicators(spark: SparkSession, arrivals: Arrivals, state_dir: str) -> StreamingQuery:
     """Fold each batch of arriving quotes into ``state_dir``; see :func:`current_indicators` for the result."""
@@ -37,7 +39,7 @@ def apply_quotes(quotes: DataFrame, state_dir: str) -> None:
     add_part(new_days.sortWithinPartitions(*SERIES), f"{state_dir}/days", part)
     stored_days = spark.read.schema(new_days.schema).option("recursiveFileLookup", True)
     touched = stored_days.parquet(f"{state_dir}/days/{part}").select(SERIES).distinct()
-    history = stored_days.parquet(f"{state_dir}/days").join(touched, SERIES, "left_semi")
+    history = _only_series(stored_days.parquet(f"{state_dir}/days"), touched)
     days = momentum(trading_days(history, "last_price").drop("quote_id"), "last_price", SERIES, DAY_ORDER)
     updated = days.groupBy(SERIES).agg(
         F.count("*").alias("n_days"),
@@ -51,3 +53,9 @@ def apply_quotes(quotes: DataFrame, state_dir: str) -> None:
 def current_indicators(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read one row per series with its number of days and its latest price and indicators."""
     return read_published(spark, f"{state_dir}/indicators") or local_table(spark, [], INDICATOR_SCHEMA)
+
+
+def _only_series(days: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A few series become a filter, with which the scan skips most of each sorted file. Many need a join."""
+    ids = [row.series_id for row in wanted.take(_FEW_SERIES + 1)]
+    return days.where(F.col("series_id").isin(ids)) if len(ids) <= _FEW_SERIES else days.join(wanted, SERIES, "semi")

@@ -159,7 +159,7 @@ def test_grid_search_validates_each_fold_and_keeps_the_first_best(examples, rng)
 
 
 def test_updated_blocks_are_recomputed_after_their_cache_is_lost(spark):
-    with RowBlocks(spark.range(10)) as blocks:
+    with RowBlocks.of(spark.range(10)) as blocks:
         for step in range(1, 46):
             blocks.update(lambda block: {"id": block["id"] + 1})
             assert blocks.total(lambda block: block["id"].sum()) == 45 + 10 * step

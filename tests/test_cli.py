@@ -1,7 +1,9 @@
+import pandas as pd
 import pytest
 
 from tabulark.cli import SUBJECTS, main
-from tests.support import stored
+from tabulark.plans import health, market, students
+from tests.support import rows_of, stored
 
 
 def test_a_job_runs_with_its_own_options(spark, small_dir, tmp_path):
@@ -10,6 +12,32 @@ def test_a_job_runs_with_its_own_options(spark, small_dir, tmp_path):
     assert len(stored(tmp_path, "distribution/histogram")) == 20
 
 
+@pytest.mark.parametrize(
+    ("folder", "table_name", "job"),
+    [
+        ("market", "market_sheets", market.clean),
+        ("health", "health_records", health.class_weights),
+        ("students", "students", students.turning_point),
+    ],
+)
+def test_imported_files_feed_the_jobs(spark, medium_dir, tmp_path, folder, table_name, job):
+    (tmp_path / "raw").mkdir()
+    for file in pd.read_parquet(f"{medium_dir}/landing_files.parquet").query("folder == @folder").itertuples():
+        (tmp_path / "raw" / file.file_name).write_bytes(file.file_bytes)
+    main(["import", table_name, "--files-dir", str(tmp_path / "raw"), "--data-dir", str(tmp_path)])
+    keys = [row[0] for row in job(spark, str(tmp_path)).collect()]
+    assert len(set(keys)) == len(keys) > 20
+
+
+def test_an_imported_price_export_is_one_series_in_date_order(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    lines = ["Fechamento,Data", "3,03/01/2024", "9,02/01/2024", "2,02/01/2024", "1,01/01/2024"]
+    (tmp_path / "raw" / "index.csv").write_text("\n".join(lines))
+    main(["import", "market_quotes", "--files-dir", str(tmp_path / "raw"), "--data-dir", str(tmp_path)])
+    tags = market.outcome_tags(spark, str(tmp_path))
+    assert rows_of(tags.select("outcome_close", "outcome")) == [(3.0, "correct_up")]
+
+
 @pytest.mark.parametrize("subject", SUBJECTS)
 def test_help_lists_every_job(subject, capsys):
     with pytest.raises(SystemExit):

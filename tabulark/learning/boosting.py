@@ -187,12 +187,14 @@ def _advance(bin_feature: np.ndarray, steps: list[_Step], block: Block) -> Block
     """Move every row one level down in each growing tree, and add the finished tree to its log odds."""
     all_bins, block_rows, state = block["bins"].ravel(), block["bins"].shape[1], []
     for (split_bin, leaf_value), (log_odds, nodes) in zip(steps, block["state"]):
-        parents = np.vstack([np.zeros(len(log_odds), dtype=np.intp), nodes])
-        tested = (bin_feature[split_bin] * block_rows).take(parents) + np.arange(len(log_odds))
-        children = 2 * parents + 1 + (all_bins.take(tested) > split_bin.take(parents))
+        rows, feature_start = np.arange(len(log_odds)), bin_feature[split_bin] * block_rows
+        parents = np.vstack([np.zeros(len(rows), np.min_scalar_type(2 * len(split_bin))), nodes])
+        children = 2 * parents + 1
+        for parent, child in zip(map(np.intp, parents), children):
+            child += all_bins.take(feature_start.take(parent) + rows) > split_bin.take(parent)
         if 2 ** len(children) == len(leaf_value):
             log_odds, children = log_odds + leaf_value.take(children[-1] - len(split_bin)), children[:-1]
-        state.append((log_odds, children.astype(np.min_scalar_type(len(split_bin)))))
+        state.append((log_odds, children))
     return {**block, "state": state}
 
 

@@ -19,6 +19,7 @@ _JOB_OPTIONS = {
     "model_dir": {"help": "score with the model saved here"},
     "months": {"nargs": "+", "metavar": "TABLE", "help": "the monthly tables to stack"},
     "names": {"nargs": "+", "metavar": "NAME", "help": "run only these analyses or models"},
+    "student_numbers": {"nargs": "+", "metavar": "RA", "help": "look up only these students"},
     "make_model": {"type": pkgutil.resolve_name, "metavar": "MODULE:FACTORY", "help": "the text model to use"},
 }
 

@@ -16,6 +16,11 @@ from tabulark.storage import materialize
 RANKING_DIGITS = 9
 
 
+def declined(change: Column, threshold: float) -> Column:
+    """True for a change at or below ``threshold``. A missing change counts as no decline."""
+    return F.coalesce(change <= threshold, F.lit(False))
+
+
 def value_added(df: DataFrame, before: str, after: str, by: Sequence[str]) -> DataFrame:
     """Add a row's ``change``, its group's mean ``group_change``, and the difference ``value_added``.
 

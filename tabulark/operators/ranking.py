@@ -24,7 +24,7 @@ def top_k(
     return best.select(F.posexplode("_rows")).select("col.*", (F.col("pos") + 1).alias("place"))
 
 
-def first_rows(df: DataFrame, wanted: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Fetch the first row, in ``order``, of every key that occurs in ``wanted``."""
+def first_rows(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each group's first row in ``order``."""
     first = F.min_by(F.struct(cols(df.columns)), F.struct(cols(order))).alias("_row")
-    return df.join(wanted, list(key), "left_semi").groupBy(cols(key)).agg(first).select("_row.*")
+    return df.groupBy(cols(by)).agg(first).select("_row.*")

@@ -4,6 +4,7 @@ from tabulark.plans.students.decline import box_stats, change_smoother, correlat
 from tabulark.plans.students.forests import (
     feature_importance,
     risk_explanations,
+    risk_lookup,
     risk_queue,
     scenario_scores,
     turning_point,
@@ -54,6 +55,7 @@ __all__ = [
     "report_narratives",
     "report_run",
     "risk_explanations",
+    "risk_lookup",
     "risk_queue",
     "roc_curve",
     "scenario_scores",

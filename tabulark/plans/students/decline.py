@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.frames import concurrently, local_table, spread
 from tabulark.operators import inference, quantiles
 from tabulark.operators.lowess import lowess
+from tabulark.operators.panel import declined
 from tabulark.operators.regression import logit
 from tabulark.operators.reshape import stack, stack_named, to_long, with_blank_row
 from tabulark.plans.students.indicators import adequacy_sides
@@ -79,13 +80,9 @@ def _with_changes(panel: DataFrame) -> DataFrame:
     )
 
 
-def _declined() -> Column:
-    return F.coalesce(F.col("change") <= DECLINE, F.lit(False))
-
-
 def _sides(panel: DataFrame) -> DataFrame:
     rows = to_long(_with_changes(panel), ["ips"], "period", {name: {"change": f"change_{name}"} for name in PERIODS})
-    return rows.withColumn("side", F.when(_declined(), "declined").otherwise("steady"))
+    return rows.withColumn("side", F.when(declined(F.col("change"), DECLINE), "declined").otherwise("steady"))
 
 
 def _per_period(panel: DataFrame, fit: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -95,7 +92,7 @@ def _per_period(panel: DataFrame, fit: Callable[[DataFrame], DataFrame]) -> Data
 
 
 def _logit(rows: DataFrame) -> DataFrame:
-    flags = {"declined": _declined(), "male": F.lower("sexo").contains("masc")}
+    flags = {"declined": declined(F.col("change"), DECLINE), "male": F.lower("sexo").contains("masc")}
     return logit(rows.withColumns(flags), "declined", ["ips", "idade", "male", "ieg", "ida"])
 
 

@@ -79,9 +79,9 @@ def test_top_k_breaks_ties_and_puts_missing_scores_last(table):
     assert ranked(k=1, by=["g"]) == [(1, 2), (1, 4)]
 
 
-def test_first_rows_of_wanted_keys(table):
+def test_first_row_of_each_group(table):
     rows = table([("a", 2), ("a", 1), ("b", 3)], "key STRING, id INT")
-    assert rows_of(ranking.first_rows(rows, table([["a"], ["z"]], "key STRING"), ["key"], ["id"])) == [("a", 1)]
+    assert rows_of(ranking.first_rows(rows, ["key"], ["id"]), "key") == [("a", 1), ("b", 3)]
 
 
 def test_stack_and_conform_match_columns_by_name(table):

@@ -143,6 +143,18 @@ def test_the_risk_queue_is_the_top_of_the_full_explanations(spark, medium_dir, t
     assert stored(tmp_path, "probability_histogram").n.sum() == len(test)
 
 
+def test_a_student_is_looked_up_by_their_first_usable_assessment(spark, small_dir, tmp_path):
+    rows = [
+        {"row_id": key, "ra": f"S{key % 20}", "defasagem": int(score < 3), **dict.fromkeys(INDICATORS, str(score))}
+        for key, score in enumerate([*range(10)] * 6)
+    ]
+    rows[1]["ida"] = "nan"
+    data_dir = write_tables(tmp_path, small_dir, students=rows)
+    found = frame_of(students.risk_lookup(spark, data_dir, student_numbers=["S1", "S9", "absent"]), "ra", "reason_no")
+    assert found.row_id.tolist() == [21] * 5 + [9] * 5 and found.reason_no.tolist() == [1, 2, 3, 4, 5] * 2
+    assert found.probability[0] > 0.9 > 0.1 > found.probability[5]
+
+
 def test_the_report_skips_what_it_cannot_run(spark, small_dir, tmp_path):
     rows = [{"row_id": key, "atingiu_pv": 1, "defasagem": 0, **dict.fromkeys(INDICATORS, "5")} for key in range(4)]
     data_dir = write_tables(tmp_path / "in", small_dir, students=rows)

@@ -2,6 +2,7 @@
 
 import datetime
 import io
+import lzma
 import math
 import posixpath
 import string
@@ -17,7 +18,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tabulark.sources.uploads import UnreadableFile, parse_files
 
 _DAY_ZERO = datetime.date(1899, 12, 30)
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_DAMAGED_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError)
+_DAMAGED_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
 
 Cell = str | float
 
@@ -33,7 +35,7 @@ def parse_workbooks(files: DataFrame, headers: Mapping[str, str], dates: Collect
     def parse(content: bytes) -> Iterator[tuple]:
         try:
             rows = dict(_filled_rows(content))
-        except _DAMAGE as error:
+        except _DAMAGED_ARCHIVE + _DAMAGED_CONTENT as error:
             raise UnreadableFile("damaged workbook" if content else "empty file") from error
         places = {title: place for place, title in reversed(rows.pop(1, {}).items())}
         wanted = [(places.get(title), name in dates) for name, title in headers.items()]

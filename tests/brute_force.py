@@ -1,6 +1,7 @@
 """Direct, single-machine versions of the statistical methods, written from their definitions."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 
@@ -71,6 +72,13 @@ def dickey_fuller(values):
     return lags, coefficients[1] / errors[1]
 
 
+def dickey_fuller_p_value(t):
+    """MacKinnon's (1994) approximation for a regression with a constant."""
+    if t <= -1.61:
+        return NormalDist().cdf(2.1659 + 1.4412 * t + 0.038269 * t**2) if t >= -18.83 else 0.0
+    return NormalDist().cdf(1.7339 + 0.93202 * t - 0.12745 * t**2 - 0.010368 * t**3) if t <= 2.74 else 1.0
+
+
 def arima(values, ar, ma):
     """Return the summed squared errors and the forecast. ``ar`` and ``ma`` may be grids."""
     changes, error, sse = np.diff(values), 0.0, 0.0

@@ -140,6 +140,7 @@ def test_unit_root_tests_match_direct_regressions_for_any_chunking(table, rng, t
         assert test.n == len(values)
         if test.g in testable:
             assert (test.lags, test.statistic) == pytest.approx(brute_force.dickey_fuller(values), rel=1e-7)
+            assert test.p_value == pytest.approx(brute_force.dickey_fuller_p_value(test.statistic), abs=1e-12)
             assert test.critical_1 < test.critical_5 < test.critical_10 < -2.5
         else:
             assert (test.lags, test.statistic, test.p_value, test.stationary, test.critical_5) == (None,) * 5

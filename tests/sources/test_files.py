@@ -102,6 +102,10 @@ def test_year_matrices_take_each_files_own_years(load):
     ]
 
 
+def test_a_matrix_without_years_is_rejected(load):
+    assert load(wine.product_files_load, "wine_products", [b"just\nwords\n"], ["year"]) == ([], [1])
+
+
 def test_paired_year_columns(load):
     content = "Id\tPaís\t1970\t1970\t1971\t1971\r\n1\t Coreia,  Sul\t0\t7\t*\t9\r\n".encode()
     found, _ = load(wine.trade_files_load, "wine_trade", [content], ["year", "country", "quantity", "trade_value"])

@@ -55,6 +55,11 @@ def positional(df: DataFrame) -> DataFrame:
     return df.toDF(*[f"_{index}" for index in range(len(df.columns))])
 
 
+def called_once(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep the optimiser from copying a costly Python function into the filters that it pushes toward the scan."""
+    return udf.asNondeterministic()
+
+
 def with_fields(schema: StructType, fields: str) -> StructType:
     """Extend a schema by fields given as DDL text."""
     return StructType([*schema.fields, *StructType.fromDDL(fields).fields])

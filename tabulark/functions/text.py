@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tabulark.frames import called_once
+
 
 def null_if_empty(text: Column) -> Column:
     """Turn the empty text into null."""
@@ -29,17 +31,17 @@ def join_text(texts: Sequence[Column]) -> Column:
     return F.lower(F.regexp_replace(F.concat_ws(" ", *texts), r"(?U)\s{2,}|[\s&&[^ ]]", " "))
 
 
-@F.arrow_udf(StringType())
-def _decompose(text: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(text, "NFD")
-
-
 def spelling_key(text: Column) -> Column:
     """Reduce a name to a key in which accents, case and spacing don't matter.
 
     Spark has no Unicode normalisation, so this calls Python; apply it to distinct names where possible.
     """
-    return squeeze_spaces(F.lower(F.regexp_replace(_decompose(text), r"\p{M}", "")))
+
+    @F.arrow_udf(StringType())
+    def decompose(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFD")
+
+    return squeeze_spaces(F.lower(F.regexp_replace(called_once(decompose)(text), r"\p{M}", "")))
 
 
 def recode(value: Column, mapping: Mapping) -> Column:

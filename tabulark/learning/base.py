@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.frames import called_once
 from tabulark.functions.arrays import from_matrix, index_of_largest, to_matrix
 
 FEATURES = "features"
@@ -43,7 +44,7 @@ class MatrixClassifier(Classifier):
             # A matrix product's last bits depend on a row's place in the batch; equal rows must get equal results.
             return from_matrix(self.probabilities(to_matrix(features)).round(10))
 
-        return with_prediction(df, class_probabilities(FEATURES))
+        return with_prediction(df, called_once(class_probabilities)(FEATURES))
 
 
 @dataclass(frozen=True)

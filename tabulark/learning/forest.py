@@ -31,9 +31,12 @@ from tabulark.operators.reshape import stack
 MAX_NODES = 25_000_000
 
 _BINS = 32
+# No row lies above this bin, so a node that splits after it keeps all its rows.
+_LEAF_BIN = _BINS
 _NODES_PER_GROUP = 256
 # A task that serves only some of the trees can take more rows, so fewer copies of each count are shuffled.
 _TREE_GROUPS = 4
+# A row's number of copies in a bootstrap is Poisson, looked up by this many bits of a hash of its key and the tree.
 _DRAW_BITS = 12
 
 
@@ -147,7 +150,7 @@ class _Sapling:
     def __init__(self, seed: list[int], fold: int | None, bins: Bins, rules: _Rules):
         self._rng, self._fold, self._bins, self._rules = np.random.default_rng(seed), fold, bins, rules
         self._draw_factor = self._rng.integers(2**64, dtype=np.uint64) | 1
-        self._feature, self._bin = np.zeros(1, np.int16), np.full(1, _BINS, np.uint8)
+        self._feature, self._bin = np.zeros(1, np.int16), np.full(1, _LEAF_BIN, np.uint8)
         self._low_child, self._candidates = np.zeros(1, np.int32), None
         self.counts, self.open_nodes = np.zeros((1, len(rules.class_weights))), np.zeros(1, np.int32)
 
@@ -160,15 +163,19 @@ class _Sapling:
 
     def grow(self, splits: np.ndarray) -> None:
         """Apply the result of :func:`_best_splits`. Children that hold a single class stay leaves."""
-        made = np.flatnonzero(splits[:, 0] >= 0)
+        candidate, split_bin, side_counts = splits[:, 0], splits[:, 1], splits[:, 2:].reshape(len(splits), 2, -1)
+        made = np.flatnonzero(candidate >= 0)
         parents, children = self.open_nodes[made], len(self.counts) + np.arange(2 * len(made), dtype=np.int32)
+
         self._feature = np.pad(self._feature, (0, len(children)))
-        self._bin = np.pad(self._bin, (0, len(children)), constant_values=_BINS)
+        self._bin = np.pad(self._bin, (0, len(children)), constant_values=_LEAF_BIN)
         self._low_child = np.append(self._low_child, children)
-        self._feature[parents], self._bin[parents] = self._candidates[made, splits[made, 0]], splits[made, 1]
+        self.counts = np.vstack([self.counts, side_counts[made].reshape(-1, self.counts.shape[1])])
+
+        self._feature[parents] = self._candidates[made, candidate[made]]
+        self._bin[parents] = split_bin[made]
         self._low_child[parents] = children[::2]
-        self.counts = np.vstack([self.counts, splits[made, 2:].reshape(-1, self.counts.shape[1])])
-        self.counts[self.open_nodes] = splits[:, 2:].reshape(len(splits), 2, -1).sum(axis=1)
+        self.counts[self.open_nodes] = side_counts.sum(axis=1)
         self.open_nodes = children[np.count_nonzero(self.counts[children], axis=1) > 1]
 
     def tree(self) -> Tree:
@@ -176,7 +183,7 @@ class _Sapling:
         upper = self._bins.upper.take(self._bins.first[self._feature] + self._bin, mode="clip")
         weighted = self.counts * self._rules.class_weights
         shares = (weighted / weighted.sum(axis=1, keepdims=True)).astype(np.float32)
-        threshold = np.where(self._bin < _BINS, upper, np.inf)
+        threshold = np.where(self._bin == _LEAF_BIN, np.inf, upper)
         return Tree(self._feature, threshold, self._low_child, weighted.sum(axis=1), shares)
 
 

@@ -183,6 +183,7 @@ class OrderedGroups:
             F.max(key_hash(self.by)).alias("_group"),
             *[step.summary.alias(f"_summary_{number}") for number, step in enumerate(self.steps)],
         )
+        # The hash gives this small window a key even when ``by`` is empty, so Spark has nothing to warn about.
         blocks = Window.partitionBy("_group", *cols(self.by)).orderBy(BLOCK)
         carried = [
             step.carry(F.col(f"_summary_{number}"), blocks).alias(f"_carried_{number}")

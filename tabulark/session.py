@@ -21,7 +21,7 @@ SETTINGS = {
 }
 
 # A small young generation keeps reusing memory that the process already has, which suits many short jobs.
-_LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -Xms2g -Xmn800m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+_LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -Xmn800m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:

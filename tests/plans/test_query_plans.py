@@ -52,6 +52,12 @@ def test_daily_series_filter_in_the_scan_and_shrink_before_their_first_shuffle(p
     assert (operators(plan, "Sort"), operators(plan, "MapInArrow")) == (1, 1)
 
 
+def test_only_distinct_country_spellings_reach_python(plan_of):
+    plan = plan_of(wine.trade_alignment)
+    assert operators(plan, "ArrowEvalPython") == 1
+    assert plan.index(") Exchange") < plan.index(") ArrowEvalPython")
+
+
 @pytest.mark.parametrize("job", [market.quote_ema, market.backfill, students.centre_quartiles, survey.code_counts])
 def test_cut_groups_never_meet_in_one_partition(plan_of, tiny_blocks, job):
     plan = plan_of(job)

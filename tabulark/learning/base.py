@@ -18,6 +18,9 @@ FOLD = "fold"
 PROBABILITIES = "probabilities"
 PREDICTION = "prediction"
 
+# Sums of squares of larger values can overflow a double.
+LARGEST_FEATURE = 1e100
+
 
 class NoTrainingRows(ValueError):
     """There is no labelled row to train on."""
@@ -60,6 +63,12 @@ def with_prediction(df: DataFrame, probabilities: Column) -> DataFrame:
     return df.withColumn(PROBABILITIES, probabilities).withColumn(PREDICTION, index_of_largest(F.col(PROBABILITIES)))
 
 
+def bounded(value: Column) -> Column:
+    """Make a number safe to train on: at most ``LARGEST_FEATURE`` in size, and 0 if it is missing or NaN."""
+    beyond = F.when(~F.isnan(value), F.signum(value) * LARGEST_FEATURE)
+    return F.when(F.abs(value) <= LARGEST_FEATURE, value).otherwise(F.zeroifnull(beyond))
+
+
 def with_bias(features: np.ndarray) -> np.ndarray:
     """Add a last column of ones."""
     return np.column_stack([features, np.ones(len(features))])

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tabulark.frames import col, cols, named, present
 from tabulark.functions.distributions import t_critical, t_p_value
+from tabulark.functions.numeric import is_finite
 
 
 def correlation(x: Column, y: Column, min_rows: int = 2) -> Column:
     """Aggregate to Pearson's r over the rows with both values; null under ``min_rows`` or with a constant side."""
     defined = (F.regr_count(y, x) >= min_rows) & _varies(x, beside=y) & _varies(y, beside=x)
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.when(defined, F.when(F.abs(r) > 1 - 1e-15, F.signum(r)).otherwise(r))
+    return F.when(defined & is_finite(r), F.when(F.abs(r) > 1 - 1e-15, F.signum(r)).otherwise(r))
 
 
 def correlation_p_value(r: Column, n: Column) -> Column:

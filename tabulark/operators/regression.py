@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import cached, col, cols, local_table, named, present
+from tabulark.frames import all_of, cached, col, cols, local_table, named, present
 from tabulark.functions.arrays import double_array, from_matrix, to_matrix
 from tabulark.functions.distributions import normal_cdf, t_critical, t_p_value
-from tabulark.functions.numeric import add_up
+from tabulark.functions.numeric import add_up, nonzero
 
 INTERCEPT = "intercept"
 
@@ -82,17 +82,21 @@ def logit(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
 
 
 def _moments(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Reduce each group to ``n``, its ``means``, its flattened ``covariances``, and whether all columns ``vary``."""
+    """Reduce each group to ``n``, its ``means`` and its flattened ``covariances``.
+
+    ``vary`` says that no column is constant, and that no variance is too large or too small for a double.
+    """
     values = cols(names)
     places = range(len(names))
     covariances = [F.covar_pop(values[min(i, j)], values[max(i, j)]) for i in places for j in places]
-    narrowest = F.array_min(F.array([F.max(value) - F.min(value) for value in values]))
+    variances = covariances[:: len(names) + 1]
+    vary = all_of((F.max(value) > F.min(value)) & nonzero(own).isNotNull() for value, own in zip(values, variances))
     groups = df.where(present([*by, *names])).groupBy(cols(by))
     return groups.agg(
         F.count("*").alias("n"),
         F.array([F.avg(value) for value in values]).alias("means"),
         F.array(covariances).alias("covariances"),
-        F.coalesce(narrowest > 0, F.lit(False)).alias("vary"),
+        vary.alias("vary"),
     )
 
 

@@ -1,6 +1,5 @@
 """A Spark session with settings that suit the jobs. The library works with any other session too."""
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -35,7 +34,6 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": _LOCAL_JAVA_OPTIONS,
-        "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.shuffle.partitions": str(cores),
     }

@@ -67,6 +67,7 @@ def test_least_squares_per_group_with_degenerate_neighbours(table, rng):
     groups = {
         "collinear": (a, 0.3 * a + 1, y),
         "constant": (a, b, [0.7] * 40),
+        "enormous": (a, b * 1e200, y),
         "few": (a[:3], b[:3], y[:3]),
         "good": (a, b, y),
         "perfect": (a, b, a + b),
@@ -77,7 +78,7 @@ def test_least_squares_per_group_with_degenerate_neighbours(table, rng):
     assert good.coefficients + good.std_errors == pytest.approx([*coefficients, *errors])
     assert good.r2 == pytest.approx(1 - rss / (40 * y.var()))
     assert good.aic == pytest.approx(40 * (math.log(2 * math.pi * rss / 40) + 1) + 6)
-    assert [(fit.coefficients, fit.r2) for fit in undefined] == [([None] * 3, None)] * 3
+    assert [(fit.coefficients, fit.r2) for fit in undefined] == [([None] * 3, None)] * 4
     assert (perfect.coefficients, perfect.r2, perfect.aic) == (pytest.approx([0, 1, 1], abs=1e-7), 1.0, None)
 
     terms = frame_of(regression.coefficient_table(fits.where("g = 'good'"), ["a", "b"]))
@@ -93,13 +94,14 @@ def test_logit_matches_maximum_likelihood(table, rng):
     assert found.p_value[2] == pytest.approx(math.erfc(abs(found.z[2]) / math.sqrt(2)))
 
 
-@pytest.mark.parametrize("flaw", ["empty", "one_class", "collinear", "separated", "partly_separated"])
+@pytest.mark.parametrize("flaw", ["empty", "one_class", "collinear", "enormous", "separated", "partly_separated"])
 def test_logit_reports_a_missing_optimum(table, rng, flaw):
     a, b, y = rng.normal(size=60), rng.integers(0, 2, 60), rng.integers(0, 2, 60)
     columns = {
         "empty": ([], [], []),
         "one_class": (a, b, np.ones(60)),
         "collinear": (a, 2 * a, y),
+        "enormous": (a * 1e200, b, y),
         "separated": (a, b, a > 0),
         "partly_separated": (a, b, np.maximum(b, y)),
     }[flaw]

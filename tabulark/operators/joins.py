@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tabulark.frames import col, collect_bounded, key_hash
 from tabulark.functions.numeric import add_up
@@ -36,9 +36,8 @@ def look_up(df: DataFrame, stored: DataFrame, by: Sequence[str]) -> DataFrame:
     The table is broadcast if its measured size allows that, so that ``df`` isn't shuffled at all. Otherwise only the
     rows for the hot keys of ``df`` are broadcast, and the other keys meet in a shuffle.
     """
-    keys, limit = list(by), int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    size = stored.agg(F.sum(add_up(_bytes(field) for field in stored.schema))).first()[0]
-    if (size or 0) <= limit:
+    keys = list(by)
+    if _fits_broadcast(stored):
         return df.join(F.broadcast(stored), keys, "left")
     hot_hashes = df.select(key_hash(by).alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key_hash(by).isin(hot_hashes)
@@ -46,10 +45,26 @@ def look_up(df: DataFrame, stored: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.where(~is_hot).join(stored.hint("merge"), keys, "left").unionByName(hot)
 
 
-def _bytes(field: StructField) -> Column:
+def as_build_side(stored: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join: broadcast if its measured size allows, else hashed partition by partition.
+
+    Either way the wide side is spared a sort.
+    """
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored.hint("shuffle_hash")
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    size = stored.agg(F.sum(add_up(_bytes(col(field.name), field.dataType) for field in stored.schema))).first()[0]
+    return (size or 0) <= limit
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
     """Estimate a value's size in memory."""
-    if isinstance(field.dataType, StringType | BinaryType):
-        return _BYTES_PER_VALUE + F.zeroifnull(F.octet_length(col(field.name)))
-    if isinstance(field.dataType, ArrayType):
-        return _BYTES_PER_VALUE * (1 + F.zeroifnull(F.array_size(col(field.name))))
+    if isinstance(kind, StringType | BinaryType):
+        return _BYTES_PER_VALUE + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, ArrayType):
+        return _BYTES_PER_VALUE * (1 + F.zeroifnull(F.array_size(value)))
+    if isinstance(kind, StructType):
+        return add_up(_bytes(value[field.name], field.dataType) for field in kind)
     return F.lit(_BYTES_PER_VALUE)

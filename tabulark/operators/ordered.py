@@ -70,14 +70,23 @@ class OrderedGroups:
     steps: tuple[Step, ...] = ()
 
     @classmethod
-    def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], cleaning: Cleaning | None = None) -> Self:
+    def of(
+        cls,
+        df: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        cleaning: Cleaning | None = None,
+        n_rows: int | None = None,
+        block_rows: int | None = None,
+    ) -> Self:
         """Group ``df``, which must give the same rows each time it is read, by ``by`` in ascending ``order``.
 
         ``order`` must be unique within a group, at least after ``cleaning``. That function may filter, type or
         deduplicate rows but not change their keys; passing it here spares doing that work for the sample.
+        A known ``n_rows`` spares counting them. ``block_rows`` sets the length of a block, for unusually wide rows.
         """
         keys, clean = df.select(cols([*by, *order])), cleaning or (lambda rows: rows)
-        points = _cut_points(keys, key_hash(by))
+        points = _cut_points(keys, key_hash(by), keys.count() if n_rows is None else n_rows, block_rows)
         flat = [point for group_points in points.values() for point in group_points]
         cuts = F.from_json(F.lit(f"[{','.join(flat)}]"), ArrayType(keys.schema), _EXACT_JSON)
         is_cut = key_hash(by).isin(list(points)) if points else F.lit(False)
@@ -192,10 +201,9 @@ class OrderedGroups:
         return summaries.select(F.struct(cols([*self.by, BLOCK])).alias("_key"), *carried)
 
 
-def _cut_points(keys: DataFrame, group: Column) -> dict[int, list[str]]:
+def _cut_points(keys: DataFrame, group: Column, n_rows: int, block_rows: int | None) -> dict[int, list[str]]:
     """Return the keys, as JSON and in order, at which to cut each group that is several blocks long."""
-    n_rows = keys.count()
-    block_rows = _block_rows(keys, n_rows)
+    block_rows = _block_rows(keys, n_rows, block_rows)
     if n_rows <= _BLOCKS_WORTH_CUTTING * block_rows:
         return {}
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
@@ -210,8 +218,8 @@ def _cut_points(keys: DataFrame, group: Column) -> dict[int, list[str]]:
     return points
 
 
-def _block_rows(keys: DataFrame, n_rows: int) -> int:
+def _block_rows(keys: DataFrame, n_rows: int, wanted: int | None) -> int:
     spark = keys.sparkSession
     even_share = n_rows // (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    automatic = min(max(even_share, _MIN_BLOCK_ROWS), _COMFORTABLE_BLOCK_ROWS)
+    automatic = wanted or min(max(even_share, _MIN_BLOCK_ROWS), _COMFORTABLE_BLOCK_ROWS)
     return max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(automatic))), math.ceil(n_rows / MAX_BLOCKS))

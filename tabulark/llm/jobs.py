@@ -8,10 +8,14 @@ and mark it in their result, so that their quality can be measured on texts they
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.llm import class_model, decontamination, exact_dedup, packing, simhash, token_counts
+from tabulark.llm import class_model, decontamination, exact_dedup, main_text, packing, simhash, token_counts
 from tabulark.llm.corpus import identity, lower_ascii, texts_of
 from tabulark.llm.language import LanguageModel
+from tabulark.llm.toxicity import ToxicityModel
+from tabulark.llm.warc_reader import read_archives
+from tabulark.llm.warc_writer import archived_pages, write_archives
 from tabulark.sources.tables import read_table
+from tabulark.storage import fresh_folder
 
 # What ``copy_groups`` returns, stated for DuckDB.
 COPY_GROUPS_SQL = """
@@ -45,6 +49,13 @@ def curve_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, as learnt from the labelled ones."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benchmark items that documents contain with up to one edit in ten characters."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -70,6 +81,19 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Store the pages as web archives in a new folder, read those back, and list what they hold for each page."""
+    archive_dir = archive_dir or fresh_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), archive_dir)
+    return archived_pages(read_archives(spark, archive_dir)).drop("html")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page, with a tree trained on the library's labelled examples."""
+    tree = main_text.BlockTree.fit(main_text.labelled_blocks(main_text.example_pages(spark)))
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"), tree)
+
+
 def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document which of its copies stays, ignoring the case of A to Z, with a digest of the text."""
     docs = read_table(spark, data_dir, "documents")

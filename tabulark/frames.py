@@ -1,6 +1,8 @@
 """Small DataFrame helpers that every layer shares."""
 
+import contextvars
 import operator
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,7 +10,7 @@ from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,6 +62,12 @@ def called_once(udf: Callable[..., Column]) -> Callable[..., Column]:
     return udf.asNondeterministic()
 
 
+def shipped(spark: SparkSession, value: Item) -> Callable[[], Item]:
+    """Broadcast a value of bounded size with the code of its classes, and return a function that loads it in a task."""
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(pickled.value)
+
+
 def with_fields(schema: StructType, fields: str) -> StructType:
     """Extend a schema by fields given as DDL text."""
     return StructType([*schema.fields, *StructType.fromDDL(fields).fields])
@@ -102,5 +110,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

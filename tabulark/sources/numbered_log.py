@@ -1,6 +1,8 @@
 """An append-only Parquet table whose entries get running ids."""
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +12,18 @@ from tabulark import storage
 from tabulark.frames import col, local_table
 from tabulark.operators.ordered import OrderedGroups
 from tabulark.operators.reshape import conform
-from tabulark.sources.sinks import add_part
+from tabulark.sources.sinks import add_part, part_notes
+
+# A part's name holds its largest id and the range of its source keys, so an append reads no other parts than it must.
+_PART = re.compile(r"to_(?P<last_id>-?\d+)(?:_keys_(?P<low>-?\d+)_(?P<high>-?\d+))?_[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
 class NumberedLog:
     """A log at ``path`` for one writer at a time.
 
-    ``id_column`` holds the running id. ``source_key`` identifies the row an entry was made from; no row is logged
-    twice, so a job that is run again, or a replayed stream batch, adds nothing and changes no id.
+    ``id_column`` holds the running id. The integer ``source_key`` identifies the row an entry was made from; no row is
+    logged twice, so a job that is run again, or a replayed stream batch, adds nothing and changes no id.
     """
 
     spark: SparkSession
@@ -29,31 +34,64 @@ class NumberedLog:
 
     def read(self) -> DataFrame:
         """Return all entries. Only an absent log counts as empty; a damaged one raises when it is read."""
-        if not storage.exists(self.spark, self.path):
-            return local_table(self.spark, [], self.schema)
-        strict = self.spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        return strict.schema(self.schema).parquet(self.path)
+        return self._read(self._parts(lambda _: True))
 
     def start_from(self, entries: DataFrame) -> None:
         """Copy ``entries``, with the ids they have, into the log, unless it holds entries already."""
-        if self.read().isEmpty():
-            add_part(conform(entries, self.schema), self.path, "initial")
+        if self._last_id() is None:
+            rows, key = conform(entries, self.schema), col(self.source_key)
+            last_id, low, high = rows.agg(F.max(col(self.id_column)), F.min(key), F.max(key)).first()
+            if last_id is not None:
+                self._add(rows, last_id, low, high)
 
     def unlogged(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows that have no entry yet. Only log files within the rows' key range are read."""
+        """Keep the rows that have no entry yet. Only parts that overlap the rows' key range are read."""
         key = col(self.source_key)
         low, high = rows.agg(F.min(key), F.max(key)).first()
-        logged = self.read().where(key.between(low, high)).select(key)
-        return rows if logged.isEmpty() else rows.join(logged, self.source_key, "left_anti")
+        if low is None:
+            return rows
+        parts = self._parts(lambda part: bool(part["low"]) and int(part["low"]) <= high and low <= int(part["high"]))
+        logged = self._read(parts).where(key.between(low, high)).select(key)
+        return rows.join(logged, self.source_key, "left_anti") if parts else rows
 
     def append(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Log the new ones among ``rows``, numbered in ``order`` without gaps from the largest id so far.
 
-        ``rows`` must hold each source key once. They are stored first, because numbering reads them several times.
+        ``rows`` must hold each source key once. They are stored meanwhile, because numbering reads them several times.
         """
-        new = self.unlogged(storage.stage(rows))
-        if new.isEmpty():
-            return
-        first_id = (self.read().agg(F.max(col(self.id_column))).first()[0] or 0) + 1
-        numbered = OrderedGroups.of(new, [], order).numbered(self.id_column, start=first_id).frame()
-        add_part(conform(numbered, self.schema), self.path, f"from-{first_id}")
+        with storage.scratch_space():
+            new, key = self.unlogged(storage.stage(rows)), col(self.source_key)
+            n_new, low, high = new.agg(F.count("*"), F.min(key), F.max(key)).first()
+            if n_new:
+                last_id = self._last_id() or 0
+                numbered = OrderedGroups.of(new, [], order, n_rows=n_new).numbered(self.id_column, start=last_id + 1)
+                self._add(conform(numbered.frame(), self.schema), last_id + n_new, low, high)
+
+    def _add(self, entries: DataFrame, last_id: int, low: int | None, high: int | None) -> None:
+        keys = "" if low is None else f"_keys_{low}_{high}"
+        add_part(entries, self.path, f"to_{last_id}{keys}_{uuid.uuid4().hex}")
+
+    def _last_id(self) -> int | None:
+        """Take the largest id from the name of the newest part, and from any files that others put in the log."""
+        named = sorted(filter(None, map(_PART.fullmatch, self._names())), key=lambda part: -int(part["last_id"]))
+        newest = next((int(part["last_id"]) for part in named if self._is_complete(part[0])), None)
+        foreign = self._parts(lambda _: False)
+        highest = self._read(foreign).agg(F.max(col(self.id_column))).first()[0] if foreign else None
+        return max((value for value in (newest, highest) if value is not None), default=None)
+
+    def _parts(self, wanted: Callable[[re.Match], bool]) -> list[str]:
+        """List the complete parts that are ``wanted``, and all whose names tell nothing."""
+        parts = {name: _PART.fullmatch(name) for name in self._names()}
+        return [name for name, part in parts.items() if not part or (wanted(part) and self._is_complete(name))]
+
+    def _names(self) -> list[str]:
+        return [name for name in storage.child_names(self.spark, self.path) if not name.startswith(("_", "."))]
+
+    def _is_complete(self, name: str) -> bool:
+        return part_notes(self.spark, f"{self.path}/{name}") is not None
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], self.schema)
+        strict = self.spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return strict.schema(self.schema).parquet(*[f"{self.path}/{name}" for name in parts])

@@ -4,6 +4,7 @@ Results are published: every run adds a folder ``run=<number>`` and leaves earli
 whose purpose is to replace something, :func:`export_csv` and :func:`replace_table`, overwrite.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,7 @@ from tabulark.frames import concurrently
 log = logging.getLogger(__name__)
 
 _RUN = "run="
+_MARKER = "_COMMITTED"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -26,7 +28,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as the next run of the Parquet table at ``path``, and return the stored rows."""
     spark = df.sparkSession
-    run = f"{_RUN}{_latest_run(spark, path) + 1}"
+    run = next_run(spark, path)
     add_part(df, path, run)
     log.info("Wrote %s/%s", path, run)
     return spark.read.schema(df.schema).parquet(f"{path}/{run}")
@@ -34,8 +36,19 @@ def publish(df: DataFrame, path: str) -> DataFrame:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame | None:
     """Read the latest run of the table at ``path``; None if there is none."""
-    number = _latest_run(spark, path)
-    return spark.read.parquet(f"{path}/{_RUN}{number}") if number else None
+    run = latest_run(spark, path)
+    return spark.read.parquet(f"{path}/{run}") if run else None
+
+
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """Name the newest complete run of the table at ``path``; None if there is none."""
+    runs = [f"{_RUN}{number}" for number in sorted(_run_numbers(spark, path), reverse=True)]
+    return next((run for run in runs if part_notes(spark, f"{path}/{run}") is not None), None)
+
+
+def next_run(spark: SparkSession, path: str) -> str:
+    """Name the run that follows all runs of the table at ``path``, complete or not."""
+    return f"{_RUN}{max(_run_numbers(spark, path), default=0) + 1}"
 
 
 def deliver(tables: Mapping[str, DataFrame], out_dir: str | None) -> dict[str, DataFrame]:
@@ -45,15 +58,27 @@ def deliver(tables: Mapping[str, DataFrame], out_dir: str | None) -> dict[str, D
     return dict(zip(tables, concurrently(spark, lambda name: publish(tables[name], f"{folder}/{name}"), tables)))
 
 
-def add_part(df: DataFrame, path: str, name: str) -> None:
+def add_part(
+    df: DataFrame, path: str, name: str, notes: Mapping | None = None, partition_by: Sequence[str] = ()
+) -> None:
     """Add the new subfolder ``name`` to a Parquet table, completely or not at all.
 
-    The rows go to a hidden folder, which readers skip, and are made visible by renaming it. That is atomic on HDFS
-    and other file systems with real folders.
+    The rows go to a hidden folder, which readers skip, and are made visible by renaming it. Object stores rename file
+    by file, so the folder also gets a commit marker with its number of files, which :func:`part_notes` checks.
     """
-    hidden = f"{path}/_pending-{uuid.uuid4().hex}"
-    df.write.parquet(hidden)
-    storage.rename(df.sparkSession, hidden, f"{path}/{name}")
+    spark, hidden = df.sparkSession, f"{path}/_pending-{uuid.uuid4().hex}"
+    df.write.parquet(hidden, partitionBy=list(partition_by))
+    marker = {"other_files": storage.count_files(spark, hidden), "notes": notes or {}}
+    storage.write_text(spark, f"{hidden}/{_MARKER}", json.dumps(marker))
+    storage.rename(spark, hidden, f"{path}/{name}")
+
+
+def part_notes(spark: SparkSession, folder: str) -> dict | None:
+    """Return the notes that a part was added with, or None unless all its files have arrived."""
+    if not storage.exists(spark, f"{folder}/{_MARKER}"):
+        return None
+    marker = json.loads(storage.read_text(spark, f"{folder}/{_MARKER}"))
+    return marker["notes"] if storage.count_files(spark, folder) > marker["other_files"] else None
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -70,6 +95,5 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
 
 
-def _latest_run(spark: SparkSession, path: str) -> int:
-    runs = [name.removeprefix(_RUN) for name in storage.child_names(spark, path) if name.startswith(_RUN)]
-    return max(map(int, runs), default=0)
+def _run_numbers(spark: SparkSession, path: str) -> list[int]:
+    return [int(name.removeprefix(_RUN)) for name in storage.child_names(spark, path) if name.startswith(_RUN)]

@@ -4,6 +4,9 @@ import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_staged: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("staged")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +53,26 @@ def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet in the shared folder, so that later steps read only the columns they need."""
     path = fresh_folder(df.sparkSession, "stage")
     df.write.parquet(path)
+    _staged.get([]).append((df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove the copies that :func:`stage` made inside a ``with`` block at its end, and nothing else.
+
+    Whatever is to outlive the block has to be written elsewhere or collected by then.
+    """
+    token = _staged.set(copies := [])
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for spark, path in copies:
+            system, location = _locate(spark, path)
+            system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Say whether ``path`` exists. A storage error is raised, never taken for absence."""
     system, location = _locate(spark, path)
@@ -66,6 +87,26 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """Count the files in and below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that doesn't exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     system, old = _locate(spark, source)

@@ -42,3 +42,14 @@ def tiny_blocks(spark):
     yield
     spark.conf.unset(BROADCAST_BYTES_SETTING)
     spark.conf.unset(BLOCK_ROWS_SETTING)
+
+
+@pytest.fixture
+def limit(spark, request):
+    """Set one of the library's limits for the length of a test."""
+
+    def apply(which, bound):
+        spark.conf.set(which.setting, str(bound))
+        request.addfinalizer(lambda: spark.conf.unset(which.setting))
+
+    return apply

@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tabulark import storage
+from tabulark.frames import concurrently
 from tabulark.sources.numbered_log import NumberedLog
 from tabulark.sources.sinks import publish, read_published, replace_table
 from tests.support import rows_of
@@ -49,6 +50,37 @@ def test_a_damaged_log_stops_the_job_instead_of_restarting_the_ids(log, table, t
         log.append(table([(1, "a")], ROWS), order=["source"])
 
 
+def test_an_append_of_later_keys_reads_no_earlier_part_and_leaves_no_copies(spark, log, table, tmp_path):
+    log.append(table([(1, "a"), (2, "b")], ROWS), order=["source"])
+    earlier = {file: file.read_bytes() for file in (tmp_path / "log").rglob("*.parquet")}
+    shared = storage.child_names(spark, storage.shared_folder(spark))
+    for file in earlier:
+        file.write_bytes(b"made-up damage, on which any read would fail")
+    log.append(table([(3, "c")], ROWS), order=["source"])
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert rows_of(log.read().select("id", "source"), "id") == [(1, 1), (2, 2), (3, 3)]
+    assert set(storage.child_names(spark, storage.shared_folder(spark))) <= set(shared)
+
+
+def test_a_half_moved_part_is_ignored(spark, log, table, tmp_path):
+    publish(table([(1, "whole")], ROWS), f"{tmp_path}/table")
+    publish(table([(1, "half")], ROWS), f"{tmp_path}/table")
+    log.append(table([(1, "half")], ROWS), order=["source"])
+    for part in ("table/run=2", "log"):
+        next((tmp_path / part).rglob("*.parquet")).unlink()
+    assert rows_of(read_published(spark, f"{tmp_path}/table")) == [(1, "whole")]
+    log.append(table([(1, "again")], ROWS), order=["source"])
+    assert rows_of(log.read()) == [(1, 1, "again")]
+
+
+def test_scratch_space_removes_only_the_copies_made_inside_it(spark):
+    outside = storage.stage(spark.range(1))
+    with storage.scratch_space():
+        [inside] = concurrently(spark, storage.stage, [spark.range(1)])
+    assert [storage.exists(spark, df.inputFiles()[0]) for df in (outside, inside)] == [True, False]
+
+
 def test_publishing_again_keeps_the_earlier_run(spark, table, tmp_path):
     assert read_published(spark, str(tmp_path)) is None
     for note in ("old", "new"):

@@ -3,6 +3,8 @@
 Spark's own casts are too forgiving for raw exports: they read ``8d`` as 8, ``nan`` as NaN and ``2024`` as a date.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,11 +36,18 @@ def parse_whole(text: Column, dtype: str = "bigint", comma: bool = False) -> Col
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).try_cast(dtype))
 
 
-def parse_date(text: Column) -> Column:
-    """Read ``yyyy-MM-dd``, with or without a time, or ``dd/MM/yyyy``. A day that doesn't exist gives null."""
+def parse_date(text: Column, day_first_marks: str = "") -> Column:
+    """Read ``yyyy-MM-dd``, with or without a time, or ``dd/MM/yyyy``. A day that doesn't exist gives null.
+
+    Each of ``day_first_marks`` adds a form such as ``3.1.2024``, whose day and month have one or two digits.
+    """
     text = F.trim(text)
     reordered = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
     iso = F.when(text.rlike(_YEAR_FIRST), F.substring(text, 1, 10)).when(text.rlike(_DAY_FIRST), reordered)
+    if day_first_marks:
+        mark = f"[{re.escape(day_first_marks)}]"
+        loose = rf"\A([0-9]{{1,2}}){mark}([0-9]{{1,2}}){mark}(?!0000)([0-9]{{4}})\z"
+        iso = iso.when(text.rlike(loose), F.regexp_replace(text, loose, "$3-$2-$1"))
     return iso.try_cast("date")
 
 

@@ -19,10 +19,11 @@ from tabulark.operators.quantiles import medians
 from tabulark.operators.scaling import class_table, min_max_scale
 from tabulark.operators.splits import random_split
 from tabulark.plans.health.questionnaire import ANSWERS, CATEGORIES, CODED_VALUES, FEATURE_SPEC, LEVELS, NUMBERS, TARGET
-from tabulark.sources.delimited import TextFormat, parse_delimited
+from tabulark.sources.delimited import parse_delimited, text_files
+from tabulark.sources.records import TextFormat
 from tabulark.sources.sinks import export_csv, output_folder
 from tabulark.sources.tables import read_table
-from tabulark.sources.uploads import readable_records, uploads
+from tabulark.sources.uploads import readable_records
 from tabulark.storage import materialize, stage
 
 TEST_SHARE = Fraction(1, 5)
@@ -62,8 +63,8 @@ def export_load(
 
     Files that are unreadable or lack the label are listed in the table ``rejected_files``.
     """
-    files = uploads(spark, data_dir, "health", files_dir)
-    parsed = parse_delimited(files, _VALUES, TextFormat(",;"), rename=str.lower, required=[TARGET])
+    files = text_files(spark, data_dir, "health", files_dir)
+    parsed = parse_delimited(files, _VALUES, TextFormat(",;"), rename=F.lower, required=[TARGET])
     records = readable_records(parsed.withColumns({name: unquote(F.col(name)) for name in _VALUES}), out_dir)
     return records.withColumns({name: parse_decimal(F.col(name), comma=True) for name in NUMBERS})
 

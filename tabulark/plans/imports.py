@@ -1,26 +1,19 @@
 """Building the jobs' input tables from folders of raw files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabulark.functions.parsing import parse_date, parse_decimal, parse_whole
 from tabulark.operators.ordered import OrderedGroups
-from tabulark.plans import health, students
+from tabulark.plans import health, market, students
+from tabulark.plans.health.forms import FORM_SCHEMA
 from tabulark.plans.market.inputs import SHEET_HEADERS
-from tabulark.sources.delimited import TextFormat, parse_delimited
+from tabulark.sources.delimited import read_delimited
 from tabulark.sources.uploads import folder_files, readable_records
 from tabulark.sources.workbooks import parse_workbooks
 
-# The headers of a comma-separated price export, with the column that each one fills.
-_QUOTE_COLUMNS = {"Data": "trade_date", "Fechamento": "close_price", "Último": "last_price", "Variacao 1/0": "went_up"}
-
 
 def market_quotes(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read comma-separated price exports, each of which is one series."""
-    files, columns = folder_files(spark, files_dir), list(_QUOTE_COLUMNS.values())
-    parsed = parse_delimited(files, columns, TextFormat(), rename=_QUOTE_COLUMNS.get, required=["trade_date"])
-    readers = zip(columns, [parse_date, parse_decimal, parse_decimal, lambda text: parse_whole(text, "int")])
-    quotes = readable_records(parsed, out_dir).withColumns({name: read(F.col(name)) for name, read in readers})
+    quotes = market.price_file_load(spark, files_dir, out_dir, files_dir)
     return _in_load_order(quotes, "quote_id").withColumnRenamed("file_id", "series_id")
 
 
@@ -35,6 +28,11 @@ def health_records(spark: SparkSession, files_dir: str, out_dir: str | None = No
     return _in_load_order(health.export_load(spark, files_dir, out_dir, files_dir), "record_id")
 
 
+def health_forms(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read comma-separated dumps of the submitted forms, which all have the table's own columns."""
+    return read_delimited(spark, files_dir, schema=FORM_SCHEMA, multi_line=True)
+
+
 def student_panel(spark: SparkSession, files_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read Latin-1, semicolon-separated student files."""
     return _in_load_order(students.file_load(spark, files_dir, out_dir, files_dir), "row_id")
@@ -44,6 +42,7 @@ BY_TABLE = {
     "market_quotes": market_quotes,
     "market_sheets": market_sheets,
     "health_records": health_records,
+    "health_forms": health_forms,
     "students": student_panel,
 }
 

@@ -4,14 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.numeric import finite, is_finite, nonzero, row_count
+from tabulark.functions.parsing import parse_date, parse_decimal
 from tabulark.operators.ordered import OrderedGroups
 from tabulark.operators.series import moves
 from tabulark.operators.smoothing import exponential_averages
 from tabulark.plans.market.inputs import QUOTE_ORDER, SERIES, read_quotes
+from tabulark.sources.delimited import parse_delimited
+from tabulark.sources.records import Folder, TextFormat
+from tabulark.sources.tables import read_table
+from tabulark.sources.uploads import readable_records
 
 _KEYS = ["quote_id", "series_id", "trade_date"]
 _PRICES = ["close_price", "last_price"]
 _SPANS = {"ema_12": 12, "ema_26": 26}
+# The headers of a daily price export: day, closing price, last trade and direction label.
+_EXPORT_HEADERS = ["Data", "Fechamento", "Último", "Variacao 1/0"]
+
+
+def price_file_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Load comma-separated daily price exports, uploaded or in ``files_dir``, each of which is one series.
+
+    Dates may be ISO or day-first with slashes, dots or dashes. Unreadable values are null. A damaged record keeps its
+    ``record_no`` but gives no row; its file is listed in the table ``rejected_files``, as unreadable files are.
+    """
+    files = Folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "price_files")
+    parsed = parse_delimited(files, _EXPORT_HEADERS, TextFormat(strict=True), required=_EXPORT_HEADERS[:1])
+    day, *numbers = map(F.col, _EXPORT_HEADERS)
+    close, last, label = map(parse_decimal, numbers)
+    typed = {
+        "trade_date": parse_date(day, day_first_marks="/.-"),
+        "close_price": close,
+        "last_price": last,
+        "went_up": F.when(label.isin(0, 1), label).cast("int"),
+    }
+    return readable_records(parsed.withColumns(typed).drop(*_EXPORT_HEADERS), out_dir)
 
 
 def quote_ema(spark: SparkSession, data_dir: str) -> DataFrame:

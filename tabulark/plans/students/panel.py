@@ -16,10 +16,11 @@ from tabulark.functions.numeric import finite, row_count, row_deviation, row_mea
 from tabulark.functions.parsing import parse_decimal, parse_whole
 from tabulark.operators import splits
 from tabulark.operators.reshape import to_long, to_wide
-from tabulark.sources.delimited import TextFormat, parse_delimited
+from tabulark.sources.delimited import parse_delimited, text_files
+from tabulark.sources.records import TextFormat
 from tabulark.sources.sinks import deliver
 from tabulark.sources.tables import read_table
-from tabulark.sources.uploads import readable_records, uploads
+from tabulark.sources.uploads import readable_records
 
 YEARLY_SCORES = {year: f"inde_{year}" for year in (2022, 2023, 2024)}
 SCORES = [*YEARLY_SCORES.values(), "iaa", "ida", "ieg", "ips", "ipp", "ipv", "ian"]
@@ -87,10 +88,10 @@ def file_load(
     Empty files are listed in the table ``rejected_files``.
     """
 
-    def column_name(header: str) -> str:
-        return "atingiu_pv" if header == "N_Atingiu PV" else header.lower().replace(" ", "_")
+    def column_name(header: Column) -> Column:
+        return F.when(header == "N_Atingiu PV", "atingiu_pv").otherwise(F.translate(F.lower(header), " ", "_"))
 
-    files = uploads(spark, data_dir, "students", files_dir)
+    files = text_files(spark, data_dir, "students", files_dir)
     parsed = parse_delimited(files, _FILE_COLUMNS, TextFormat(";", "iso-8859-1"), rename=column_name)
     records = readable_records(parsed, out_dir)
     whole = {name: parse_whole(F.col(name), "int", comma=True) for name in _WHOLE_NUMBERS}

@@ -10,10 +10,11 @@ from tabulark.functions.parsing import canonical_code, code_order, parse_decimal
 from tabulark.operators import summaries
 from tabulark.operators.cleaning import null_non_finite
 from tabulark.operators.reshape import matching_columns, stack
-from tabulark.sources.delimited import TextFormat, parse_delimited
+from tabulark.sources.delimited import parse_delimited, text_files
+from tabulark.sources.records import Folder, TextFormat
 from tabulark.sources.sinks import deliver, export_csv, output_folder, replace_table
 from tabulark.sources.tables import read_table
-from tabulark.sources.uploads import readable_records, uploads
+from tabulark.sources.uploads import readable_records
 
 MONTHLY_TABLES = ("survey_sep", "survey_oct", "survey_nov")
 
@@ -74,10 +75,10 @@ def file_load(
 
     Unreadable files are listed in the table ``rejected_files``.
     """
-    return readable_records(parse_interviews(uploads(spark, data_dir, "survey", files_dir)), out_dir)
+    return readable_records(parse_interviews(text_files(spark, data_dir, "survey", files_dir)), out_dir)
 
 
-def parse_interviews(files: DataFrame) -> DataFrame:
+def parse_interviews(files: DataFrame | Folder) -> DataFrame:
     """Turn uploads, in batch or on a stream, into typed interviews with normalised codes, or a ``problem``."""
     typed = {
         **{name: parse_whole(F.col(name), dtype) for name, dtype in _WHOLE_NUMBERS.items()},

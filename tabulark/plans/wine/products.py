@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tabulark.functions.text import null_if_empty, squeeze_spaces
 from tabulark.operators.ordered import OrderedGroups
 from tabulark.operators.reshape import to_long
-from tabulark.sources.delimited import TextFormat, parse_year_matrices, unfold_years
+from tabulark.sources.delimited import parse_year_matrices, text_files, unfold_years
+from tabulark.sources.records import TextFormat
 from tabulark.sources.tables import read_table
-from tabulark.sources.uploads import readable_records, uploads
+from tabulark.sources.uploads import readable_records
 
 YEARS = range(1970, 2024)
 
@@ -23,7 +24,7 @@ def product_files_load(
 
     Unreadable files are listed in the table ``rejected_files``.
     """
-    files, labels = uploads(spark, data_dir, "wine_products", files_dir), ["control_code", "product_name"]
+    files, labels = text_files(spark, data_dir, "wine_products", files_dir), ["control_code", "product_name"]
     lines = readable_records(parse_year_matrices(files, ["line", *labels], ["amount"], TextFormat(";")), out_dir)
     tidy = lines.withColumn("product_name", null_if_empty(squeeze_spaces(F.col("product_name"))))
     return unfold_years(tidy, labels, ["amount"])

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.text import null_if_empty, spelling_key, squeeze_spaces
 from tabulark.operators.reshape import to_long
-from tabulark.sources.delimited import TextFormat, parse_year_matrices, unfold_years
+from tabulark.sources.delimited import parse_year_matrices, text_files, unfold_years
+from tabulark.sources.records import TextFormat
 from tabulark.sources.tables import read_table
-from tabulark.sources.uploads import readable_records, uploads
+from tabulark.sources.uploads import readable_records
 
 YEARS = range(1970, 2025)
 
@@ -21,7 +22,7 @@ def trade_files_load(
 
     Unreadable files are listed in the table ``rejected_files``.
     """
-    files, measures = uploads(spark, data_dir, "wine_trade", files_dir), ["quantity", "trade_value"]
+    files, measures = text_files(spark, data_dir, "wine_trade", files_dir), ["quantity", "trade_value"]
     lines = readable_records(parse_year_matrices(files, ["line", "country"], measures, TextFormat("\t")), out_dir)
     tidy = lines.withColumn("country", null_if_empty(squeeze_spaces(F.col("country"))))
     return unfold_years(tidy, ["country"], measures)

@@ -21,6 +21,7 @@ TABLES = {
     "wine_products": ["row_id", "district_id", "sheet_kind", "line_no"],
     "wine_trade": ["row_id", "district_id", "sheet_kind", "line_no"],
     "landing_files": ["file_id", "folder", "file_name", "file_bytes"],
+    "price_files": ["file_id", "folder", "file_name", "file_bytes"],
 }
 WITH_COPIES = {"market_quotes", "health_forms", "survey_oct"}
 

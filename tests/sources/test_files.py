@@ -2,12 +2,15 @@
 
 import datetime
 import io
+import re
 import zipfile
 
 import pytest
 
 from tabulark.plans import health, market, students, survey, wine
-from tabulark.sources.delimited import TextFormat, read_delimited
+from tabulark.sources import records
+from tabulark.sources.delimited import parse_delimited, read_delimited, text_files
+from tabulark.sources.records import TextFormat
 from tabulark.sources.sinks import export_csv
 from tests.support import rows_of, stored, write_tables
 
@@ -23,8 +26,8 @@ def load(spark, small_dir, tmp_path):
         ]
         elsewhere = {**files[0], "file_id": 99, "folder": "other"}
         data_dir = write_tables(tmp_path / "in", small_dir, landing_files=[*files, elsewhere])
-        records = job(spark, data_dir, str(tmp_path / "out"))
-        found = rows_of(records.select(*records.columns[:2], *columns), *records.columns[:2], columns[0])
+        loaded = job(spark, data_dir, str(tmp_path / "out"))
+        found = rows_of(loaded.select(*loaded.columns[:2], *columns), *loaded.columns[:2], columns[0])
         return found, sorted(stored(tmp_path / "out", "rejected_files").file_id)
 
     return run
@@ -112,6 +115,27 @@ def test_paired_year_columns(load):
     assert found == [(1, 1, 1970, "Coreia, Sul", 0, 7), (1, 1, 1971, "Coreia, Sul", None, 9)]
 
 
+def test_a_file_cut_inside_a_character_keeps_its_complete_lines_and_is_reported(load):
+    content = "Id\tPaís\t1970\t1970\n1\tPeru\t1\t2\n2\tJapã".encode()[:-1]
+    assert load(wine.trade_files_load, "wine_trade", [content], ["country"]) == ([(1, 1, "Peru")], [1])
+
+
+@pytest.mark.parametrize("from_folder", [False, True])
+def test_delimited_text_is_read_alike_and_without_python(spark, small_dir, tmp_path, monkeypatch, capsys, from_folder):
+    content = '\n \nb;a\r\n"x;\r\n""é""";1\r\n \r\n;\r\nshort\n1;2;long\n\n"q";"r"\r\n'.encode()
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.csv").write_bytes(content)
+    upload = {"file_id": 1, "folder": "any", "file_name": "a.csv", "file_bytes": content}
+    data_dir = write_tables(tmp_path, small_dir, landing_files=[upload])
+    files = text_files(spark, data_dir, "any", f"{tmp_path}/raw" if from_folder else None)
+    expected = [(1, "1", 'x;\r\n"é"'), (2, None, None), (3, None, "short"), (4, "2", "1"), (5, "r", "q")]
+    monkeypatch.setattr(records, "stage", lambda df, stage=records.stage: df.explain() or stage(df))
+    parsed = parse_delimited(files, ["a", "b"], TextFormat(",;"))
+    assert rows_of(parsed.select("record_no", "a", "b"), "record_no") == expected
+    parsed.explain()
+    assert not re.search("Python|InArrow|InPandas", capsys.readouterr().out)
+
+
 def test_a_folder_of_real_files_with_differing_layouts(spark, tmp_path):
     (tmp_path / "a.csv").write_text("record_id,answer_1\n1,01\n")
     (tmp_path / "b.csv").write_text("answer_6,answer_1,record_id\n0.50,x,2\n")

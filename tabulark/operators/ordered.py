@@ -47,11 +47,14 @@ class Step(NamedTuple):
     ``summary`` aggregates a block, and may use ``FROM_END``, a row's place from the end of it. ``carry`` turns
     these summaries, over the window of a group's blocks, into what one block has to know about the others.
     ``finish`` adds the result columns, given that carried value, which is null in groups that weren't cut.
+    Where no window expresses how blocks build on each other, ``fold`` first accumulates the summaries from left to
+    right, given the table of them, their column and that window.
     """
 
     summary: Column
     carry: Callable[[Column, WindowSpec], Column]
     finish: Callable[[DataFrame, Column], DataFrame]
+    fold: Callable[[DataFrame, str, WindowSpec], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -194,6 +197,8 @@ class OrderedGroups:
         )
         # The hash gives this small window a key even when ``by`` is empty, so Spark has nothing to warn about.
         blocks = Window.partitionBy("_group", *cols(self.by)).orderBy(BLOCK)
+        for number, step in enumerate(self.steps):
+            summaries = step.fold(summaries, f"_summary_{number}", blocks) if step.fold else summaries
         carried = [
             step.carry(F.col(f"_summary_{number}"), blocks).alias(f"_carried_{number}")
             for number, step in enumerate(self.steps)

@@ -1,8 +1,11 @@
 """Keeping every series' latest RSI and MACD current as quotes arrive.
 
-A late quote or a correction changes all averages after it, so the state has to be each series' daily prices. They
-are kept in a table rather than in Spark's state store: a batch can then shrink to one row per day before any
-shuffle, whereas a stateful operator would send all quotes of a busy series through one task.
+A series' state is its latest day, which further quotes may still correct, and its running averages before that day.
+Quotes that arrive in order advance the state without any look at the history. A quote for an earlier day changes all
+averages after it, so daily prices are kept too, and only such a series is replayed from them.
+
+Both are tables rather than Spark's state store: a batch can then shrink to one row per day before any shuffle, whereas
+a stateful operator would send all quotes of a busy series through one task.
 """
 
 import uuid
@@ -11,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulark.frames import local_table
-from tabulark.operators.smoothing import momentum
-from tabulark.plans.market.inputs import DAY_ORDER, QUOTE_SCHEMA, SERIES, trading_days
-from tabulark.sources.sinks import add_part, publish, read_published
+from tabulark.operators.joins import as_build_side
+from tabulark.operators.reshape import stack
+from tabulark.operators.smoothing import MOMENTUM_STATE, momentum
+from tabulark.plans.market.inputs import DAY_ORDER, QUOTE_SCHEMA, SERIES, by_day, trading_days
+from tabulark.sources.keyed_table import KeyedTable
+from tabulark.sources.sinks import add_part
+from tabulark.storage import scratch_space, stage
 from tabulark.streaming.arrivals import Arrivals
 
-INDICATOR_SCHEMA = (
-    "series_id BIGINT, n_days BIGINT, trade_date DATE, last_price DOUBLE, rsi DOUBLE, macd DOUBLE, macd_signal DOUBLE"
+_STATE_SCHEMA = (
+    "series_id BIGINT, n_days BIGINT, trade_date DATE, last_price DOUBLE, rsi DOUBLE, macd DOUBLE, macd_signal DOUBLE, "
+    f"quote_id BIGINT, before {MOMENTUM_STATE}"
 )
-
 _FEW_SERIES = 200
 
 
@@ -31,31 +37,48 @@ def track_indicators(spark: SparkSession, arrivals: Arrivals, state_dir: str) ->
 
 
 def apply_quotes(quotes: DataFrame, state_dir: str) -> None:
-    """Store a batch's daily prices, and publish a new version of the indicators for the series it touches.
+    """Store a batch's daily prices, and update the state of the series it touches.
 
     The highest quote id of a day wins, so applying a batch twice, or batches in another order, gives the same rows.
     """
-    spark, new_days, part = quotes.sparkSession, trading_days(quotes, "last_price"), uuid.uuid4().hex
-    add_part(new_days.sortWithinPartitions(*SERIES), f"{state_dir}/days", part)
-    stored_days = spark.read.schema(new_days.schema).option("recursiveFileLookup", True)
-    touched = stored_days.parquet(f"{state_dir}/days/{part}").select(SERIES).distinct()
-    history = _only_series(stored_days.parquet(f"{state_dir}/days"), touched)
-    days = momentum(trading_days(history, "last_price").drop("quote_id"), "last_price", SERIES, DAY_ORDER)
-    updated = days.groupBy(SERIES).agg(
-        F.count("*").alias("n_days"),
-        F.max("trade_date").alias("trade_date"),
-        *[F.max_by(name, "trade_date").alias(name) for name in ("last_price", "rsi", "macd", "macd_signal")],
-    )
-    untouched = current_indicators(spark, state_dir).join(touched, SERIES, "left_anti")
-    publish(untouched.unionByName(updated), f"{state_dir}/indicators")
+    spark, arrived, part = quotes.sparkSession, trading_days(quotes, "last_price"), uuid.uuid4().hex
+    add_part(arrived.sortWithinPartitions(*SERIES), f"{state_dir}/days", part)
+    stored_days, table = spark.read.schema(arrived.schema).option("recursiveFileLookup", True), _state(spark, state_dir)
+    days = stored_days.parquet(f"{state_dir}/days/{part}")
+    touched = days.groupBy(SERIES).agg(F.min("trade_date").alias("first_date"))
+
+    def updated(known: DataFrame | None) -> DataFrame:
+        if known is None:
+            return _advanced(days.withColumn("before", F.lit(None).cast(MOMENTUM_STATE)))
+        met, is_late = stage(known.join(touched, SERIES)), F.col("first_date") < F.col("trade_date")
+        late, in_order = met.where(is_late).select(SERIES), met.where(~is_late)
+        sources = [days, in_order.select(days.columns)]
+        if late_ids := [row.series_id for row in late.take(_FEW_SERIES + 1)]:
+            # A few series become a filter, with which the scan skips most of each sorted file. Many need a join.
+            history, are_few = stored_days.parquet(f"{state_dir}/days"), len(late_ids) <= _FEW_SERIES
+            is_wanted = F.col("series_id").isin(late_ids)
+            sources.append(history.where(is_wanted) if are_few else history.join(as_build_side(late), SERIES, "semi"))
+        return _advanced(trading_days(stack(sources), "last_price").join(in_order[[*SERIES, "before"]], SERIES, "left"))
+
+    with scratch_space():
+        table.update(days, updated)
 
 
 def current_indicators(spark: SparkSession, state_dir: str) -> DataFrame:
     """Read one row per series with its number of days and its latest price and indicators."""
-    return read_published(spark, f"{state_dir}/indicators") or local_table(spark, [], INDICATOR_SCHEMA)
+    return _state(spark, state_dir).read().drop("quote_id", "before")
+
+
+def _state(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/series", _STATE_SCHEMA, "series_id")
 
 
-def _only_series(days: DataFrame, wanted: DataFrame) -> DataFrame:
-    """A few series become a filter, with which the scan skips most of each sorted file. Many need a join."""
-    ids = [row.series_id for row in wanted.take(_FEW_SERIES + 1)]
-    return days.where(F.col("series_id").isin(ids)) if len(ids) <= _FEW_SERIES else days.join(wanted, SERIES, "semi")
+def _advanced(days: DataFrame) -> DataFrame:
+    """Run each series through its days, from its state ``before`` them, and return its new state."""
+    run = momentum(days.withColumn("after", F.col("before")), "last_price", SERIES, DAY_ORDER, state="after")
+    latest = {
+        "n_days": F.col("after.n_rows"),
+        "before": F.coalesce(F.lag("after").over(by_day()), "before"),
+        "is_latest": F.lead("trade_date").over(by_day()).isNull(),
+    }
+    return run.withColumns(latest).where("is_latest")

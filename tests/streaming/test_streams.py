@@ -17,7 +17,7 @@ from tabulark.plans.health.forms import prediction_log, save_default_model, scor
 from tabulark.streaming.arrivals import Arrivals
 from tabulark.streaming.forms import score_arriving_forms
 from tabulark.streaming.interviews import load_arriving_interviews, loaded_interviews
-from tabulark.streaming.quotes import current_indicators, track_indicators
+from tabulark.streaming.quotes import apply_quotes, current_indicators, track_indicators
 from tests.support import frame_of, rows_of, write_tables
 
 ANSWERS = {
@@ -95,11 +95,34 @@ def test_each_upload_is_loaded_once_across_restarts(spark, arrivals, arrive, tmp
     assert rows_of(rejected) == [(4, "month.csv: empty file")]
 
 
-def test_late_quotes_and_corrections_give_the_batch_indicators(spark, small_dir, arrivals, arrive, tmp_path):
-    def quote(quote_id, series, day, price):
-        date = datetime.date(2024, 1, 1) + datetime.timedelta(day)
-        return {"quote_id": quote_id, "series_id": series, "trade_date": date, "last_price": price}
+def quote(quote_id, series, day, price):
+    date = datetime.date(2024, 1, 1) + datetime.timedelta(day)
+    return {"quote_id": quote_id, "series_id": series, "trade_date": date, "last_price": price}
+
+
+def test_quotes_in_order_need_no_history_and_rewrite_only_their_buckets(spark, small_dir, table, tmp_path):
+    def days(series, first, end):
+        return [quote(next(ids), series, day, 50.0 + (day * series + first) % 7) for day in range(first, end)]
+
+    ids = count()
+    # Each batch of series 1 starts by correcting the latest day.
+    batches = [days(1, 0, 1) + days(2, 0, 40), days(1, 0, 20), days(1, 19, 30), days(1, 29, 30), days(1, 29, 45)]
+    for batch in batches:
+        rows = [tuple(row.values()) for row in batch]
+        apply_quotes(table(rows, "quote_id LONG, series_id LONG, trade_date DATE, last_price DOUBLE"), str(tmp_path))
+        for file in (tmp_path / "days").rglob("*.parquet"):
+            file.write_bytes(b"made-up damage, on which any read would fail")
+    assert [len(list(run.glob("bucket=*"))) for run in sorted((tmp_path / "series").glob("run=*"))] == [2, 1, 1, 1, 1]
 
+    found = frame_of(current_indicators(spark, str(tmp_path)), "series_id")
+    everything = write_tables(tmp_path / "all", small_dir, market_quotes=sum(batches, []))
+    latest = frame_of(market.rsi_macd(spark, everything), "series_id", "trade_date").groupby("series_id").tail(1)
+    assert found.n_days.tolist() == [45, 40]
+    numbers = ["last_price", "rsi", "macd", "macd_signal"]
+    np.testing.assert_allclose(found[numbers], latest[numbers], atol=1e-11)
+
+
+def test_late_quotes_and_corrections_give_the_batch_indicators(spark, small_dir, arrivals, arrive, tmp_path):
     on_time = [quote(100 + day, 1, day, 50.0 + day % 7) for day in range(1, 40)] + [quote(500, 2, 0, 9.0)]
     afterwards = [quote(900, 1, 0, 70.0), quote(901, 1, 30, 20.0), quote(3, 1, 35, 1.0), quote(902, 1, 39, 0.0)]
     for quotes in (on_time, [quote(600, 3, 0, float("nan"))], afterwards + on_time[:5]):

@@ -14,6 +14,11 @@ def double_array(values: Iterable[float]) -> Column:
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
+def double_arrays(rows: Iterable[np.ndarray]) -> Column:
+    """Like :func:`double_array`, for an array of arrays."""
+    return F.from_json(F.lit(json.dumps([row.tolist() for row in rows])), "array<array<double>>")
+
+
 def search_sorted(ascending: Column, value: Column, max_size: int) -> Column:
     """Count the elements at or below ``value`` by binary search in an array of up to ``max_size`` elements."""
     steps = [2**power for power in reversed(range(max(max_size, 1).bit_length()))]

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabulark.frames import positional, present, with_fields
+from tabulark.frames import col, positional, present, with_fields
 
 MIN_HISTORY = 10
 
@@ -53,6 +54,18 @@ def arima_fits(
     return positional(rows).groupBy([f"_{names.index(key)}" for key in by]).applyInArrow(fit, schema)
 
 
+def forecast_path(fits: DataFrame, value: str, horizon: int) -> DataFrame:
+    """Repeat each row of :func:`arima_fits` for every ``step`` from 1 to ``horizon``, with that step's ``forecast``.
+
+    Future errors are expected to be 0, so each change after the first is ``ar`` times the one before.
+    """
+    if horizon < 1:
+        raise ValueError("The horizon must be at least 1.")
+    ar, steps = F.col("ar"), fits.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    first_change = F.col("forecast") - col(value)
+    return steps.withColumn("forecast", col(value) + first_change * (1 - F.pow(ar, "step")) / (1 - ar))
+
+
 def _fit_every_prefix(values: np.ndarray) -> np.ndarray:
     """Return the rows ar, ma, sse and forecast, with one column for each prefix."""
     changes = np.diff(values)

@@ -1,79 +1,112 @@
 """Robust locally weighted regression (Cleveland 1979) for tables of any size.
 
-Every row takes part, but the local lines are fitted to weighted sums per cell of ``x``. There are at most
-``CELLS`` cells, which share out the distinct values of ``x``. If there are no more values than that, as with scores
-on a fixed scale, each has a cell of its own.
+Every row takes part, but the local lines are fitted to weighted sums per cell of ``x``. The cells share out the
+distinct values of ``x``. If there are no more values than cells, as with scores on a fixed scale, each has a cell of
+its own. Otherwise the rows of a cell share one distance weight, which moves the curve by far less than its noise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import cached, col, local_table, present
-from tabulark.functions.arrays import double_array, search_sorted
+from tabulark.frames import cached, col, cols, present
+from tabulark.functions.arrays import double_array, double_arrays, search_sorted
+from tabulark.operators.fit_groups import GROUP, FitGroups
 
-CELLS = 2048
-
-_QUANTILE_ACCURACY = 20_000
 _RESIDUAL_CUTOFF = 6
 _NEGLIGIBLE = 1e-12
 _SCHEMA = "at DOUBLE, n BIGINT, smoothed DOUBLE"
 
 
 def lowess(
-    df: DataFrame, x: str, y: str, at: Sequence[float], span: Fraction = Fraction(2, 3), refits: int = 3
+    df: DataFrame,
+    x: str,
+    y: str,
+    at: Sequence[float],
+    by: Sequence[str] = (),
+    span: Fraction = Fraction(2, 3),
+    refits: int = 3,
+    cells: int = 2048,
+    rank_error: float = 5e-5,
 ) -> DataFrame:
-    """Give the ``smoothed`` curve of ``y`` on ``x`` at those points of ``at`` that lie within the range of ``x``.
+    """Give each group's ``smoothed`` curve of ``y`` on ``x`` at those points of ``at`` that lie within its ``x``.
 
     Each local line weighs the nearest ``span`` of the rows by the tricube of their distance. Each of the ``refits``
-    also weighs down rows far from the previous curve. The curve is null where the weights leave no line.
+    also weighs down rows far from the previous curve, relative to the median residual, whose rank may be off by
+    ``rank_error`` of the rows. All groups share each pass. The curve is null where the weights leave no line.
     """
-    points = df.select(col(x).cast("double").alias("x"), col(y).cast("double").alias("y")).where(present(["x", "y"]))
-    cuts = F.percentile_approx("x", double_array((np.arange(CELLS) + 0.5) / CELLS), _QUANTILE_ACCURACY)
-    distinct = points.groupBy("x").count()
-    n, low, high, edges = distinct.agg(F.sum("count"), F.min("x"), F.max("x"), F.array_distinct(cuts)).first()
-    wanted = [float(point) for point in at if n and low <= point <= high]
-    if not wanted:
-        return local_table(df.sparkSession, [], _SCHEMA)
-
-    starts = np.array([low, *edges])
-    cell = search_sorted(double_array(edges), F.col("x"), len(edges))
-    offset = F.col("x") - double_array(starts)[F.col("cell")]
-    with cached(points.withColumn("cell", cell).select("cell", offset.alias("offset"), "y")) as rows:
-        sums = _cell_sums(rows, F.lit(1.0), len(starts))
-        sizes = sums[0]
-        centres = starts + sums[1] / np.maximum(sizes, 1)
-        anchors = np.concatenate([starts, wanted])
-        kernel = _tricube_weights(anchors, centres, sizes, int(n * span))
-        levels, slopes = _local_lines(anchors, starts, kernel, sums)
-        for _ in range(refits):
-            robustness = _robustness(rows, n, levels, slopes)
-            levels, slopes = _local_lines(anchors, starts, kernel, _cell_sums(rows, robustness, len(starts)))
-    curve = [None if np.isnan(level) else float(level) for level in levels[len(starts) :]]
-    return local_table(df.sparkSession, [(point, n, level) for point, level in zip(wanted, curve)], _SCHEMA)
-
-
-def _cell_sums(rows: DataFrame, weight: Column, n_cells: int) -> np.ndarray:
-    """Return the weighted sums of 1, u, u², y and u·y per cell, where u is a row's offset from its cell's start."""
+    typed = df.select(*cols(by), col(x).cast("double").alias("_x"), col(y).cast("double").alias("_y"))
+    points, accuracy = typed.where(present(typed.columns)), round(1 / rank_error)
+    cuts = F.percentile_approx("_x", double_array((np.arange(cells) + 0.5) / cells), accuracy)
+    starts = F.array_distinct(F.array_prepend(cuts, F.min("_x"))).alias("starts")
+    distinct = points.groupBy(*cols(by), "_x").agg(F.count("*").alias("_rows"))
+    extents = distinct.groupBy(cols(by)).agg(F.sum("_rows").alias("n"), F.max("_x").alias("high"), starts)
+    groups = FitGroups.of(extents.where(F.col("n") > 0), by)
+    curves = [_Curve(summary["n"], summary["starts"], summary["high"], at, span) for summary in groups.summaries]
+    if curves:
+        own_starts = double_arrays(curve.starts for curve in curves)[F.col(GROUP)]
+        placed = groups.numbered(points).select(GROUP, "_x", F.col("_y").alias("y"))
+        celled = placed.withColumn("cell", search_sorted(own_starts, F.col("_x"), cells + 1) - 1)
+        with cached(celled.withColumn("offset", F.col("_x") - own_starts[F.col("cell")]).drop("_x")) as rows:
+            for refit in range(refits + 1):
+                weight = _robustness(rows, curves, accuracy) if refit else F.lit(1.0)
+                for curve, sums in zip(curves, _cell_sums(rows, weight, len(curves), cells + 1)):
+                    curve.fit(sums)
+    return groups.table((curve.points() for curve in curves), _SCHEMA)
+
+
+class _Curve:
+    """One group's local lines, at the start of each cell and then at each wanted point."""
+
+    def __init__(self, n: int, starts: list[float], high: float, at: Sequence[float], span: Fraction):
+        self.n, self.starts, self._neighbours = n, np.array(starts), int(n * span)
+        self._anchors = np.array([*starts, *(point for point in at if starts[0] <= point <= high)], float)
+        self._kernel = self.levels = self.slopes = None
+
+    def fit(self, sums: np.ndarray) -> None:
+        """Fit the lines to the cells' sums, of which the first must be unweighted."""
+        sums = sums[:, : len(self.starts)]
+        if self._kernel is None:
+            centres = self.starts + sums[1] / np.maximum(sums[0], 1)
+            self._kernel = _tricube_weights(self._anchors, centres, sums[0], self._neighbours)
+        self.levels, self.slopes = _local_lines(self._anchors, self.starts, self._kernel(), sums)
+
+    def points(self) -> list[tuple]:
+        wanted = zip(self._anchors[len(self.starts) :].tolist(), self.levels[len(self.starts) :].tolist())
+        return [(point, self.n, None if np.isnan(level) else level) for point, level in wanted]
+
+
+def _cell_sums(rows: DataFrame, weight: Column, n_groups: int, n_cells: int) -> np.ndarray:
+    """Return the weighted sums of 1, u, u², y and u·y per group and cell, where u is the offset within the cell."""
     u, y = F.col("offset"), F.col("y")
     weighted = [F.sum(F.col("weight") * term) for term in (F.lit(1.0), u, u * u, y, u * y)]
-    found = np.array(rows.withColumn("weight", weight).groupBy("cell").agg(*weighted).collect())
-    sums = np.zeros((5, n_cells))
-    sums[:, found[:, 0].astype(int)] = found[:, 1:].T
+    found = np.array(rows.withColumn("weight", weight).groupBy(GROUP, "cell").agg(*weighted).collect())
+    sums = np.zeros((n_groups, 5, n_cells))
+    sums[found[:, 0].astype(int), :, found[:, 1].astype(int)] = found[:, 2:]
     return sums
 
 
-def _tricube_weights(anchors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, neighbours: int) -> np.ndarray:
-    """Weigh each cell for each anchor, out to the distance of the anchor's ``neighbours``-th nearest row."""
+def _tricube_weights(
+    anchors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, neighbours: int
+) -> Callable[[], np.ndarray]:
+    """Weigh each cell for each anchor, out to the distance of the anchor's ``neighbours``-th nearest row.
+
+    The matrix is built on demand, so that only one group's is held at a time.
+    """
     distances = np.abs(centres - anchors[:, None])
     nearest_first = np.argsort(distances, axis=1, kind="stable")
     reached = np.argmax(np.cumsum(sizes[nearest_first], axis=1) >= neighbours, axis=1, keepdims=True)
     radius = np.take_along_axis(distances, np.take_along_axis(nearest_first, reached, axis=1), axis=1)
-    relative = np.divide(distances, radius, out=np.ones_like(distances), where=distances < radius * (1 - _NEGLIGIBLE))
-    return (1 - relative**3) ** 3
+
+    def weights() -> np.ndarray:
+        gaps = np.abs(centres - anchors[:, None])
+        relative = np.divide(gaps, radius, out=np.ones_like(gaps), where=gaps < radius * (1 - _NEGLIGIBLE))
+        return (1 - relative**3) ** 3
+
+    return weights
 
 
 def _local_lines(
@@ -90,11 +123,14 @@ def _local_lines(
     return (s2 * t0 - s1 * t1) / determinant, (s0 * t1 - s1 * t0) / determinant
 
 
-def _robustness(rows: DataFrame, n: int, levels: np.ndarray, slopes: np.ndarray) -> Column:
-    """The bisquare weight of each row's residual, scaled by the median absolute residual."""
-    curve = double_array(levels)[F.col("cell")] + double_array(slopes)[F.col("cell")] * F.col("offset")
-    residual = F.nanvl(F.abs(F.col("y") - curve), F.lit(0.0))
-    middle = [((n - 1) // 2 + 0.5) / n, (n // 2 + 0.5) / n]
-    median = np.mean(rows.agg(F.percentile_approx(residual, middle, _QUANTILE_ACCURACY)).first()[0])
-    relative = F.least(residual / max(_RESIDUAL_CUTOFF * float(median), _NEGLIGIBLE), F.lit(1.0))
+def _robustness(rows: DataFrame, curves: list[_Curve], accuracy: int) -> Column:
+    """The bisquare weight of each row's residual, scaled by the median absolute residual of its group."""
+    group, cell = F.col(GROUP), F.col("cell")
+    levels, slopes = double_arrays(curve.levels for curve in curves), double_arrays(curve.slopes for curve in curves)
+    fitted = levels[group][cell] + slopes[group][cell] * F.col("offset")
+    residual = F.nanvl(F.abs(F.col("y") - fitted), F.lit(0.0))
+    middle = F.percentile_approx(residual, [0.5 - _NEGLIGIBLE, 0.5 + _NEGLIGIBLE], accuracy)
+    medians = [np.mean(pair) for _, pair in sorted(rows.groupBy(group).agg(middle).collect())]
+    cutoffs = double_array(max(_RESIDUAL_CUTOFF * median, _NEGLIGIBLE) for median in medians)
+    relative = F.least(residual / cutoffs[group], F.lit(1.0))
     return (1 - relative * relative) ** 2

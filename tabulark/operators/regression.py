@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import all_of, cached, col, cols, local_table, named, present
+from tabulark.frames import all_of, cached, col, cols, named, present
 from tabulark.functions.arrays import double_array, from_matrix, to_matrix
 from tabulark.functions.distributions import normal_cdf, t_critical, t_p_value
 from tabulark.functions.numeric import add_up, nonzero
+from tabulark.operators.fit_groups import GROUP, FitGroups
 
 INTERCEPT = "intercept"
 
@@ -44,7 +45,8 @@ def least_squares(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] =
         "aic": deviance + 2 * terms,
         "bic": deviance + F.log(n) * terms,
     }
-    fits = _moments(df, [*xs, y], by).withColumn("_fit", solve(n, "means", "covariances", F.col("vary") & (n > terms)))
+    moments = _moments(df.where(present([*by, *xs, y])), [*xs, y], by)
+    fits = moments.withColumn("_fit", solve(n, "means", "covariances", F.col("vary") & (n > terms)))
     return fits.select(*cols(by), "n", "_fit.coefficients", "_fit.std_errors", *named(quality))
 
 
@@ -61,28 +63,33 @@ def coefficient_table(fits: DataFrame, xs: Sequence[str], confidence: float = 0.
     return fits.select("*", F.inline(terms)).drop("coefficients", "std_errors").withColumns(tests)
 
 
-def logit(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
-    """Fit an unpenalised logistic regression of the 0/1 column ``y``; one row per ``term``, with its z test.
+def logit(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Fit an unpenalised logistic regression of the 0/1 column ``y``; one row per group and ``term``, with its z test.
 
-    Each Newton step is one aggregation over the cached rows. Without a unique finite optimum (no rows, one class,
-    collinear ``xs`` or separated classes) ``fitted`` is false and the estimates are null; nothing is raised.
+    Each Newton step is one aggregation over the cached rows, shared by all groups. Without a unique finite optimum (no
+    complete rows, one class, collinear ``xs`` or separated classes) ``fitted`` is false and the estimates are null.
     """
     names = [*xs, y]
-    with cached(df.where(present(names)).select([col(name).cast("double").alias(name) for name in names])) as rows:
-        summary = _moments(rows, names, by=[]).first()
-        optimum = _fit_logit(rows, y, xs, summary.means, summary.covariances) if summary.vary else None
-    if optimum is None:
-        estimates = [[None] * 4] * (len(xs) + 1)
-    else:
-        coefficients, errors = optimum
-        z = coefficients / errors
-        estimates = np.column_stack([coefficients, errors, z, 2 * normal_cdf(-np.abs(z))]).tolist()
-    table = [[term, summary.n, optimum is not None, *found] for term, found in zip([INTERCEPT, *xs], estimates)]
-    return local_table(df.sparkSession, table, _LOGIT_SCHEMA)
+    # Incomplete rows stay as blanks, so that a group which has no others is still reported.
+    values = [F.when(present(names), col(name).cast("double")).alias(name) for name in names]
+    typed = df.where(present(by)).select(*cols(by), *values)
+    groups = FitGroups.of(_moments(typed, names, by), by)
+    with cached(groups.numbered(typed.where(present([y]))).drop(*by)) as rows:
+        optima = _fit_logits(rows, y, xs, groups.summaries)
+
+    def terms(n: int, optimum: tuple[np.ndarray, np.ndarray] | None) -> list[list]:
+        estimates = [[None] * 4] * len(names)
+        if optimum:
+            z = optimum[0] / optimum[1]
+            estimates = np.column_stack([*optimum, z, 2 * normal_cdf(-np.abs(z))]).tolist()
+        return [[term, n, optimum is not None, *found] for term, found in zip([INTERCEPT, *xs], estimates)]
+
+    results = [terms(summary["n"], optima.get(group)) for group, summary in enumerate(groups.summaries)]
+    return groups.table(results, _LOGIT_SCHEMA)
 
 
 def _moments(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Reduce each group to ``n``, its ``means`` and its flattened ``covariances``.
+    """Reduce each group, whose rows are complete or blank, to ``n``, its ``means`` and its flattened ``covariances``.
 
     ``vary`` says that no column is constant, and that no variance is too large or too small for a double.
     """
@@ -91,9 +98,8 @@ def _moments(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFram
     covariances = [F.covar_pop(values[min(i, j)], values[max(i, j)]) for i in places for j in places]
     variances = covariances[:: len(names) + 1]
     vary = all_of((F.max(value) > F.min(value)) & nonzero(own).isNotNull() for value, own in zip(values, variances))
-    groups = df.where(present([*by, *names])).groupBy(cols(by))
-    return groups.agg(
-        F.count("*").alias("n"),
+    return df.groupBy(cols(by)).agg(
+        F.count(values[0]).alias("n"),
         F.array([F.avg(value) for value in values]).alias("means"),
         F.array(covariances).alias("covariances"),
         vary.alias("vary"),
@@ -133,39 +139,53 @@ def _solve_least_squares(n: np.ndarray, means: np.ndarray, flat: np.ndarray, usa
     )
 
 
-def _fit_logit(
-    rows: DataFrame, y: str, xs: Sequence[str], means: Sequence[float], covariances: Sequence[float]
-) -> tuple[np.ndarray, np.ndarray] | None:
-    """Return coefficients and standard errors. Under separation the steps never shrink, which gives None."""
-    size = len(xs) + 1
-    centres, scales = np.array(means[:-1]), np.sqrt(np.diag(np.reshape(covariances, (size, size))))[:-1]
-    design = [F.lit(1.0), *[(col(x) - float(centre)) / float(scale) for x, centre, scale in zip(xs, centres, scales)]]
-    to_original_units = np.diag([1, *(1 / scales)])
-    to_original_units[0, 1:] = -centres / scales
-
-    estimate = np.zeros(size)
-    estimate[0] = math.log(means[-1] / (1 - means[-1]))
+def _fit_logits(
+    rows: DataFrame, y: str, xs: Sequence[str], summaries: list[dict]
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Return coefficients and standard errors by group. Under separation the steps never shrink, which gives none."""
+    size, optima = len(xs) + 1, {}
+    unsettled = {group for group, summary in enumerate(summaries) if summary["vary"]}
+    (centres, estimates), scales = np.zeros((2, len(summaries), size)), np.ones((len(summaries), size))
+    for group in unsettled:
+        *means, share = summaries[group]["means"]
+        centres[group, 1:], scales[group, 1:] = means, np.sqrt(summaries[group]["covariances"][:: size + 1][:-1])
+        estimates[group, 0] = math.log(share / (1 - share))
+    raw = zip([F.lit(1.0), *cols(xs)], _of_own_group(centres), _of_own_group(scales))
+    inputs = {f"_x{index}": (value - centre) / scale for index, (value, centre, scale) in enumerate(raw)}
+    design = rows.select(GROUP, col(y).alias("_y"), *named(inputs))
     for _ in range(_MAX_NEWTON_STEPS):
-        score, information = _score_and_information(rows, col(y), design, estimate)
-        eigenvalues = np.linalg.eigvalsh(information)
-        if not eigenvalues[0] > _COLLINEAR_BELOW * eigenvalues[-1]:
-            return None
-        step = np.linalg.solve(information, score)
-        estimate += step
-        if np.abs(step).max() < _SETTLED_STEP:
-            covariance = to_original_units @ np.linalg.inv(information) @ to_original_units.T
-            return to_original_units @ estimate, np.sqrt(np.diag(covariance))
-    return None
-
-
-def _score_and_information(
-    rows: DataFrame, outcome: Column, design: Sequence[Column], estimate: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    coefficients = double_array(estimate)
-    log_odds = add_up(value * coefficients[index] for index, value in enumerate(design))
-    inputs = {f"_x{index}": value for index, value in enumerate(design)}
-    fitted = rows.select(*named(inputs), outcome.alias("_y"), (1 / (1 + F.exp(-log_odds))).alias("_p"))
+        if not unsettled:
+            break
+        sums = _scores_and_information(design, list(inputs), estimates)
+        for group in sorted(unsettled):
+            score, information = sums[group]
+            eigenvalues = np.linalg.eigvalsh(information)
+            if not eigenvalues[0] > _COLLINEAR_BELOW * eigenvalues[-1]:
+                unsettled.remove(group)
+                continue
+            step = np.linalg.solve(information, score)
+            estimates[group] += step
+            if np.abs(step).max() < _SETTLED_STEP:
+                unsettled.remove(group)
+                to_original_units = np.diag(1 / scales[group])
+                to_original_units[0] -= centres[group] / scales[group]
+                covariance = to_original_units @ np.linalg.inv(information) @ to_original_units.T
+                optima[group] = to_original_units @ estimates[group], np.sqrt(np.diag(covariance))
+    return optima
+
+
+def _of_own_group(by_group: np.ndarray) -> list[Column]:
+    """Give each row the values of its group's row in a matrix."""
+    constants, width = double_array(by_group.ravel()), by_group.shape[1]
+    return [constants[F.col(GROUP) * width + index] for index in range(width)]
+
+
+def _scores_and_information(
+    design: DataFrame, inputs: list[str], estimates: np.ndarray
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    log_odds = add_up(F.col(name) * coefficient for name, coefficient in zip(inputs, _of_own_group(estimates)))
+    fitted = design.withColumn("_p", 1 / (1 + F.exp(-log_odds)))
     score = ", ".join(f"sum((_y - _p) * {x})" for x in inputs)
     information = ", ".join(f"sum(_p * (1 - _p) * {min(x, z)} * {max(x, z)})" for x in inputs for z in inputs)
-    sums = fitted.selectExpr(f"array({score})", f"array({information})").first()
-    return np.array(sums[0]), np.reshape(sums[1], (len(design), len(design)))
+    sums = fitted.groupBy(GROUP).agg(F.expr(f"array({score})"), F.expr(f"array({information})")).collect()
+    return {group: (np.array(first), np.reshape(second, (len(inputs), -1))) for group, first, second in sums}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulark.functions import windows
 from tabulark.operators import metrics
-from tabulark.operators.arima import MIN_HISTORY, arima_fits
+from tabulark.operators.arima import MIN_HISTORY, arima_fits, forecast_path
 from tabulark.plans.evaluation import evaluation_tables
 from tabulark.plans.market.inputs import DAY_ORDER, SERIES, TRAIN_FRACTION, by_day, daily_closes
 from tabulark.sources.sinks import deliver
@@ -33,6 +33,13 @@ def arima_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def arima_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: int = 10) -> DataFrame:
+    """Forecast each of the next ``horizon`` closes of every series that ``arima_forecast`` can fit."""
+    fitted = arima_forecast(spark, data_dir, out_dir).where(F.col("forecast").isNotNull())
+    paths = forecast_path(fitted, "last_close", horizon)
+    return paths.select("series_id", "step", "last_date", "last_close", "forecast")
+
+
 def arima_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backtest ARIMA direction calls on the last 30% of every series, refitting at each day.
 

@@ -1,16 +1,14 @@
 """What goes with a decline of the overall score from one year to the next."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.frames import concurrently, local_table, spread
+from tabulark.frames import local_table, spread
 from tabulark.operators import inference, quantiles
 from tabulark.operators.lowess import lowess
 from tabulark.operators.panel import declined
 from tabulark.operators.regression import logit
-from tabulark.operators.reshape import stack, stack_named, to_long, with_blank_row
+from tabulark.operators.reshape import stack, to_long, with_blank_row
 from tabulark.plans.students.indicators import adequacy_sides
 from tabulark.plans.students.panel import SCORES, YEARLY_SCORES, Tables, analyse, read_panel
 
@@ -32,12 +30,12 @@ def decline_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def decline_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how psychosocial score, age, sex, engagement and results bear on the odds of a decline."""
-    return _per_period(read_panel(spark, data_dir), _logit)
+    return _logit(read_panel(spark, data_dir))
 
 
 def change_smoother(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a robust locally weighted curve of the yearly change against the psychosocial score."""
-    return _per_period(read_panel(spark, data_dir), _curve)
+    return _curve(read_panel(spark, data_dir))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +63,8 @@ def decline_tables(panel: DataFrame) -> Tables:
     found = periods.join(tests, "period", "left").join(r, "period", "left")
     return {
         "tests": found.fillna(0, ["n_declined", "n_steady"]),
-        "logit": _per_period(panel, _logit),
-        "curve": _per_period(panel, _curve),
+        "logit": _logit(panel),
+        "curve": _curve(panel),
         "box_stats": quantiles.box_stats(sides, "ips", by=["period", "side"]),
     }
 
@@ -80,21 +78,22 @@ def _with_changes(panel: DataFrame) -> DataFrame:
     )
 
 
-def _sides(panel: DataFrame) -> DataFrame:
-    rows = to_long(_with_changes(panel), ["ips"], "period", {name: {"change": f"change_{name}"} for name in PERIODS})
-    return rows.withColumn("side", F.when(declined(F.col("change"), DECLINE), "declined").otherwise("steady"))
+def _by_period(panel: DataFrame, columns: list[str]) -> DataFrame:
+    """Give one row per assessment and ``period``, with that period's ``change``."""
+    return to_long(_with_changes(panel), columns, "period", {name: {"change": f"change_{name}"} for name in PERIODS})
 
 
-def _per_period(panel: DataFrame, fit: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``fit`` to the panel with each period's ``change``, side by side."""
-    inputs = [_with_changes(panel).withColumn("change", F.col(f"change_{period}")) for period in PERIODS]
-    return stack_named(dict(zip(PERIODS, concurrently(panel.sparkSession, fit, inputs))), "period")
+def _sides(panel: DataFrame) -> DataFrame:
+    side = F.when(declined(F.col("change"), DECLINE), "declined").otherwise("steady")
+    return _by_period(panel, ["ips"]).withColumn("side", side)
 
 
-def _logit(rows: DataFrame) -> DataFrame:
-    flags = {"declined": declined(F.col("change"), DECLINE), "male": F.lower("sexo").contains("masc")}
-    return logit(rows.withColumns(flags), "declined", ["ips", "idade", "male", "ieg", "ida"])
+def _logit(panel: DataFrame) -> DataFrame:
+    terms = ["ips", "idade", "male", "ieg", "ida"]
+    rows = _by_period(with_blank_row(panel).withColumn("male", F.lower("sexo").contains("masc")), terms)
+    return logit(rows.withColumn("declined", declined(F.col("change"), DECLINE)), "declined", terms, by=["period"])
 
 
-def _curve(rows: DataFrame) -> DataFrame:
-    return lowess(rows, "ips", "change", _CURVE_POINTS).withColumnRenamed("at", "at_ips")
+def _curve(panel: DataFrame) -> DataFrame:
+    curves = lowess(_by_period(panel, ["ips"]), "ips", "change", _CURVE_POINTS, by=["period"])
+    return curves.withColumnRenamed("at", "at_ips")

@@ -40,7 +40,9 @@ def logit(xs, y, penalty=0.0):
     return estimate, np.sqrt(np.diag(covariance))
 
 
-def lowess(x, y, at):
+def lowess(x, y, at, every=1):
+    """Residuals come from the curve at ``every`` so many distinct values, joined by straight lines."""
+
     def curve(points, robustness):
         levels = []
         for point in points:
@@ -49,10 +51,10 @@ def lowess(x, y, at):
             levels.append(np.polyfit(x - point, y, 1, w=np.sqrt(weights))[1])
         return np.array(levels)
 
-    distinct, places = np.unique(x, return_inverse=True)
+    distinct = np.union1d(np.unique(x)[::every], x.max())
     robustness = np.ones(len(x))
     for _ in range(3):
-        residuals = np.abs(y - curve(distinct, robustness)[places])
+        residuals = np.abs(y - np.interp(x, distinct, curve(distinct, robustness)))
         robustness = np.clip(1 - (residuals / (6 * np.median(residuals))) ** 2, 0, 1) ** 2
     return curve(at, robustness)
 
@@ -109,3 +111,28 @@ def neighbours(points, keys, labels, query, k=5):
     nearest = np.lexsort((keys, distances))[:k]
     names, votes = np.unique(labels[nearest], return_counts=True)
     return names[votes.argmax()], votes.max(), distances[nearest[-1]]
+
+
+def boosted_log_odds(features, labels, rounds, depth, rate):
+    """Return the training rows' log odds after boosting trees that are grown recursively, trying every split."""
+
+    def worth(rows):
+        return residuals[rows].sum() ** 2 / (curvatures[rows].sum() + 1)
+
+    def add_tree(rows, levels):
+        masks = [column <= cut for column in features[rows].T for cut in np.unique(column)] if levels else []
+        splits = [(rows[mask], rows[~mask]) for mask in masks]
+        allowed = [sides for sides in splits if min(curvatures[side].sum() for side in sides) >= 1]
+        best = max(allowed, key=lambda sides: round(sum(map(worth, sides)), 9), default=None)
+        if best and sum(map(worth, best)) > worth(rows):
+            for side in best:
+                add_tree(side, levels - 1)
+        else:
+            log_odds[rows] += rate * residuals[rows].sum() / (curvatures[rows].sum() + 1)
+
+    log_odds = np.full(len(labels), math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+    for _ in range(rounds):
+        chance = 1 / (1 + np.exp(-log_odds))
+        residuals, curvatures = labels - chance, chance * (1 - chance)
+        add_tree(np.arange(len(labels)), depth)
+    return log_odds

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tabulark.operators import inference, regression
-from tabulark.operators.arima import arima_fits
+from tabulark.operators.arima import arima_fits, forecast_path
 from tabulark.operators.lowess import lowess
 from tabulark.operators.stationarity import unit_root_tests
 from tests import brute_force
@@ -119,6 +119,26 @@ def test_lowess_matches_the_row_by_row_method(table, rng, n, tolerance):
     np.testing.assert_allclose(found.smoothed, brute_force.lowess(x, y, [3, 5, 7]), atol=tolerance)
 
 
+def test_lowess_stays_close_on_50_000_distinct_values_beside_other_groups(table, rng):
+    xs = {"large": rng.normal(5, 2, 50_000), "small": rng.uniform(2, 6, 40)}
+    groups = {name: (x, np.sin(x) + 0.3 * rng.standard_t(2, len(x))) for name, x in xs.items()}
+    found = frame_of(lowess(table(grouped(groups) + [(None, 5.0, 1.0)], POINTS), "x", "y", [3, 5, 7], ["g"]), "g", "at")
+    assert found.n.tolist() == [50_000] * 3 + [40] * 2
+    np.testing.assert_allclose(found.smoothed[:3], brute_force.lowess(*groups["large"], [3, 5, 7], 500), atol=0.002)
+    np.testing.assert_allclose(found.smoothed[3:], brute_force.lowess(*groups["small"], [3, 5]), atol=1e-9)
+
+
+def test_logit_fits_groups_side_by_side(table, rng):
+    draws = {"a": rng.normal(0, 1, (3, 200)), "b": rng.normal(90, 5, (3, 200))}
+    groups = {name: (a, b, a > noise) for name, (a, b, noise) in draws.items()}
+    flawed = [*grouped({"separated": ([1, 2, 3, 4], [0, 1, 1, 0], [0, 0, 1, 1])}), ("void", None, 1.0, 1.0)]
+    found = frame_of(regression.logit(table(grouped(groups) + flawed, PLANE), "y", ["a", "b"], ["g"]))
+    assert found.groupby("g")[["n", "fitted"]].max().values.tolist() == [[200, True]] * 2 + [[4, False], [0, False]]
+    for name, (a, b, y) in groups.items():
+        own = found[found.g == name].set_index("term").loc[["intercept", "a", "b"]]
+        np.testing.assert_allclose([own.coefficient, own.std_error], brute_force.logit(np.column_stack([a, b]), y))
+
+
 def test_lowess_is_null_without_a_line(table):
     rows = table([("g", 2.0, float(y)) for y in range(9)], POINTS)
     assert rows_of(lowess(rows, "x", "y", [1, 2])) == [(2.0, 9, None)]
@@ -161,6 +181,11 @@ def test_arima_finds_the_least_squares_fit_of_every_prefix(table, rng):
     assert found.in_sample[300] == pytest.approx(brute_force.arima(values[:300], found.ar[599], found.ma[599])[1])
 
 
+def test_later_arima_steps_follow_the_recursion(table):
+    fits = table([(10.0, 12.0, -0.5)], "value DOUBLE, forecast DOUBLE, ar DOUBLE")
+    assert rows_of(forecast_path(fits, "value", 3).select("step", "forecast")) == [(1, 12), (2, 11), (3, 11.5)]
+
+
 def test_a_failing_arima_series_leaves_the_others_alone(table, rng):
     groups = {"constant": [5.0] * 20, "good": rng.normal(size=20), "huge": 1e200 * rng.normal(size=20), "one": [1.0]}
     found = frame_of(arima_fits(table(as_series(groups), SERIES), "value", ["g"], ["day"]))

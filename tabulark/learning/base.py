@@ -19,7 +19,7 @@ PROBABILITIES = "probabilities"
 PREDICTION = "prediction"
 
 # Sums of squares of larger values can overflow a double.
-LARGEST_FEATURE = 1e100
+_LARGEST_SQUARED = 1e140
 
 
 class NoTrainingRows(ValueError):
@@ -63,10 +63,16 @@ def with_prediction(df: DataFrame, probabilities: Column) -> DataFrame:
     return df.withColumn(PROBABILITIES, probabilities).withColumn(PREDICTION, index_of_largest(F.col(PROBABILITIES)))
 
 
-def bounded(value: Column) -> Column:
-    """Make a number safe to train on: at most ``LARGEST_FEATURE`` in size, and 0 if it is missing or NaN."""
-    beyond = F.when(~F.isnan(value), F.signum(value) * LARGEST_FEATURE)
-    return F.when(F.abs(value) <= LARGEST_FEATURE, value).otherwise(F.zeroifnull(beyond))
+def with_fold(train: DataFrame, *more: Column) -> DataFrame:
+    """Select features, label, ``fold``, which is 0 for a table without folds, and any ``more`` columns."""
+    return train.select(FEATURES, LABEL, F.col(FOLD) if FOLD in train.columns else F.lit(0).alias(FOLD), *more)
+
+
+def safe_to_square(train: DataFrame) -> DataFrame:
+    """Make a fit that squares its features stop with a clear error, rather than overflow, on enormous values."""
+    is_moderate = F.greatest(F.array_max(FEATURES), -F.array_min(FEATURES)) <= _LARGEST_SQUARED
+    overflow = F.raise_error(f"A feature beyond {_LARGEST_SQUARED:g} would overflow this model; mend or rescale it.")
+    return train.withColumn(FEATURES, F.when(is_moderate, F.col(FEATURES)).otherwise(overflow))
 
 
 def with_bias(features: np.ndarray) -> np.ndarray:

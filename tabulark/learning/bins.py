@@ -1,35 +1,25 @@
 """Feature bins, which reduce the search for a split to one histogram of fixed size."""
 
 from itertools import accumulate, pairwise
-from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from tabulark.learning.passes import feature_sample
-
-_SAMPLE_ROWS = 20_000
 
 
 class Bins:
     """The bins of all features, numbered in one sequence.
 
-    Bin ``i`` belongs to ``feature[i]`` and ends at ``upper[i]``, inclusive; ``first`` is each feature's first bin.
-    Splitting after a feature's last bin, which ends at infinity, sends all rows to the same side.
+    A feature with at most ``max_bins`` values has a bin for each, however rare; others have bins of about equal size.
+    Bin ``i`` belongs to ``feature[i]`` and ends at ``upper[i]``, inclusive. Splitting after a feature's last bin,
+    which ends at infinity, sends all rows to the same side.
     """
 
-    def __init__(self, cuts: list[np.ndarray]):
+    def __init__(self, features: np.ndarray, max_bins: int):
+        cuts = [_cut_points(values, max_bins) for values in features.T]
         sizes = [len(points) + 1 for points in cuts]
         self.upper = np.concatenate([np.append(points, np.inf) for points in cuts])
         self.feature = np.repeat(np.arange(len(cuts)), sizes)
-        self.first = np.cumsum(sizes) - sizes
         self._slices = [slice(*ends) for ends in pairwise(accumulate(sizes, initial=0))]
 
-    @classmethod
-    def fit(cls, df: DataFrame, max_bins: int) -> Self:
-        """Cut each feature into bins of about equal size, halfway between neighbouring values."""
-        return cls([_cut_points(values, max_bins) for values in feature_sample(df, _SAMPLE_ROWS).T])
-
     def __len__(self) -> int:
         return len(self.upper)
 
@@ -46,10 +36,16 @@ class Bins:
         return low, low[:, -1:] - low
 
 
+def halfway(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Return thresholds that part each ``low`` from its ``high``, even if they are neighbouring or huge doubles."""
+    middle = low / 2 + high / 2
+    return np.where((low <= middle) & (middle < high), middle, low)
+
+
 def _cut_points(values: np.ndarray, max_bins: int) -> np.ndarray:
     distinct, counts = np.unique(values, return_counts=True)
-    halfway = distinct[:-1] / 2 + distinct[1:] / 2
+    gaps = halfway(distinct[:-1], distinct[1:])
     if len(distinct) <= max_bins:
-        return halfway
+        return gaps
     places = np.searchsorted(np.cumsum(counts), np.arange(1, max_bins) * len(values) / max_bins)
-    return halfway[np.unique(np.minimum(places, len(halfway) - 1))]
+    return gaps[np.unique(np.minimum(places, len(gaps) - 1))]

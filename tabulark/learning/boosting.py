@@ -1,15 +1,9 @@
-"""Gradient-boosted trees on log loss (Friedman 2001), with many models sharing each pass over the data.
+"""Gradient-boosted trees on log loss (Friedman 2001), with second-order gains and leaf values.
 
-MLlib's booster runs one job per model, round and tree level, which comes to tens of thousands of jobs for a tuning
-grid. Two things bring that down to one pass per round here, whatever the number of models:
-
-* All classes, folds and settings add their gradient histograms in the same pass.
-* Consecutive trees grow staggered. The pass that finds the last level of one tree also finds the level above it
-  for the next tree, and so on up to the root of a new one. Upper splits are thus chosen a few rounds early, but
-  last splits and leaf values always see the exact gradients of all rows.
+Boosting is sequential, but classes, folds and settings are independent, so Spark runs each as a task. MLlib's booster
+runs a job for every model, round and tree level instead, which comes to tens of thousands of jobs for a tuning grid.
 """
 
-from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,17 +12,14 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tabulark.frames import concurrently
-from tabulark.learning.base import FEATURES, LABEL, MatrixClassifier, sigmoid, softmax
+from tabulark.learning.base import MatrixClassifier, sigmoid, softmax
 from tabulark.learning.bins import Bins
-from tabulark.learning.passes import Block, RowBlocks, in_fold_order, rows_below, with_fold
+from tabulark.learning.sample import Examples, fit_in_tasks
 
-# Gradients are whole multiples of this unit. Their sums are then exact, so partitioning cannot change a model.
-_UNIT = 2.0**-20
+# Gradients are whole multiples of this unit. Their sums are then exact, so the order of rows cannot change a model.
+_UNIT = 2.0**-24
 _LEAF_PENALTY = 1 / _UNIT
 _MIN_LEAF_CURVATURE = 1 / _UNIT
-# Groups of runs advance side by side. Each needs fewer partitions, so fewer copies of a histogram are merged.
-_RUN_GROUPS = 4
 
 
 @dataclass(frozen=True)
@@ -48,6 +39,7 @@ class Ensemble:
     feature: np.ndarray
     threshold: np.ndarray
     leaf_value: np.ndarray
+    leaf_rows: np.ndarray
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """Return the log odds of every row."""
@@ -62,7 +54,8 @@ class Ensemble:
 
     def first(self, rounds: int) -> "Ensemble":
         """Return the model as it was after ``rounds`` trees."""
-        return Ensemble(self.prior, self.feature[:rounds], self.threshold[:rounds], self.leaf_value[:rounds])
+        trees = self.feature, self.threshold, self.leaf_value, self.leaf_rows
+        return Ensemble(self.prior, *(values[:rounds] for values in trees))
 
 
 @dataclass(frozen=True)
@@ -79,19 +72,17 @@ class BoostedTrees(MatrixClassifier):
 
 
 def fit_boosted_trees(
-    train: DataFrame, candidates: Sequence[tuple[Boosting, int | None]], n_classes: int = 2, max_bins: int = 32
+    train: DataFrame, candidates: Sequence[tuple[Boosting, int | None]], n_classes: int = 2, max_bins: int = 64
 ) -> list[BoostedTrees]:
     """Fit one model per candidate: a setting, and the ``fold`` below which rows train it, or None for all rows.
 
-    Candidates that differ only in their number of rounds are cut from the same run.
+    ``train`` is a ``fit_sample``. Candidates that differ only in their number of rounds are cut from the same run.
     """
     classes = [1] if n_classes == 2 else range(n_classes)
     runs_of = [[_Run(s.depth, s.rate, fold, positive) for positive in classes] for s, fold in candidates]
-    runs = list(dict.fromkeys(run for own_runs in runs_of for run in own_runs))
-    bins, groups = Bins.fit(train, max_bins), _share_out(runs)
-    with RowBlocks.of(with_fold(train), partial(_binned, bins), branches=len(groups)) as rows:
-        boost = partial(_boost, rows, bins, max(setting.rounds for setting, _ in candidates))
-        ensembles = ChainMap(*concurrently(train.sparkSession, boost, groups))
+    runs = sorted({run for own_runs in runs_of for run in own_runs}, key=lambda run: -run.depth * (run.fold or 1))
+    boost = partial(_boost, rounds=max(setting.rounds for setting, _ in candidates), max_bins=max_bins)
+    ensembles = {run: Ensemble(*fields) for run, fields in zip(runs, fit_in_tasks(train, [], boost, runs))}
     return [
         BoostedTrees([ensembles[run].first(setting.rounds) for run in own_runs])
         for (setting, _), own_runs in zip(candidates, runs_of)
@@ -106,102 +97,61 @@ class _Run(NamedTuple):
     fold: int | None
     positive: int
 
-    @property
-    def n_nodes(self) -> int:
-        return 2**self.depth - 1
-
-    def targets(self, block: Block) -> np.ndarray:
-        """Say for each of the run's rows, which lead the block, whether it is positive."""
-        return block[LABEL][: rows_below(block, self.fold)] == self.positive
-
-
-class _Step(NamedTuple):
-    """What one pass decides for a run: the bin after which each node splits, and the finished tree's leaves."""
-
-    split_bin: np.ndarray
-    leaf_value: np.ndarray
-
-
-def _share_out(runs: list[_Run]) -> list[list[_Run]]:
-    """Deal the runs out to groups of about equal cost."""
-    by_cost = sorted(runs, key=lambda run: (run.depth, run.fold or 0))
-    return [by_cost[group::_RUN_GROUPS] for group in range(min(len(runs), _RUN_GROUPS))]
-
-
-def _boost(rows: RowBlocks, bins: Bins, rounds: int, runs: list[_Run]) -> dict[_Run, Ensemble]:
-    counts = rows.total(lambda block: np.array([np.bincount(run.targets(block), minlength=2) for run in runs]))
-    priors = np.log((counts[:, 1] + 0.5) / (counts[:, 0] + 0.5)).tolist()
-    borders, history = np.cumsum([run.n_nodes for run in runs])[:-1], []
-    with rows.branch(partial(_start, runs, priors)) as blocks:
-        for _ in range(rounds + max(run.depth for run in runs) - 1):
-            histograms = np.split(blocks.total(partial(_histograms, runs, len(bins))), borders)
-            history.append([_decide(run, bins, own) for run, own in zip(runs, histograms)])
-            blocks.update(partial(_advance, bins.feature, history[-1]))
-    return {run: _assemble(run, bins, prior, steps, rounds) for run, prior, steps in zip(runs, priors, zip(*history))}
-
-
-def _binned(bins: Bins, block: Block) -> Block:
-    rows = in_fold_order(block)
-    return {"bins": bins.locate(rows.pop(FEATURES)), **rows}
-
-
-def _start(runs: list[_Run], priors: list[float], block: Block) -> Block:
-    """Give each run its ``state``: its rows' log odds, and their nodes in the trees that have grown past the root."""
-    sizes = [rows_below(block, run.fold) for run in runs]
-    state = [(np.full(size, prior, np.float32), np.empty((0, size), np.uint8)) for size, prior in zip(sizes, priors)]
-    return {**block, "state": state}
-
-
-def _histograms(runs: list[_Run], n_bins: int, block: Block) -> np.ndarray:
-    """Sum each node's residuals (real part) and curvatures (imaginary part) per bin, both in one scatter."""
-    ends = np.cumsum([run.n_nodes * n_bins for run in runs])
-    histograms = np.zeros(ends[-1], dtype=complex)
-    for run, (log_odds, nodes), cells in zip(runs, block["state"], np.split(histograms, ends)):
-        chance = sigmoid(log_odds.astype(float))
-        gradients = np.empty(len(chance), dtype=complex)
-        gradients.real = np.rint((run.targets(block) - chance) / _UNIT)
-        gradients.imag = np.rint(chance * (1 - chance) / _UNIT)
-        for node_start in [np.intp(0), *(nodes.astype(np.intp) * n_bins)]:
-            for row_bins in block["bins"][:, : len(chance)]:
-                np.add.at(cells, node_start + row_bins, gradients)
-    return histograms.reshape(-1, n_bins)
-
 
-def _decide(run: _Run, bins: Bins, histograms: np.ndarray) -> _Step:
-    """Choose each node's split by its second-order gain, and give the last level's leaves their Newton step."""
+def _boost(examples: Examples, run: _Run, rounds: int, max_bins: int) -> tuple:
+    """Return the fields of a run's :class:`Ensemble`. Even its bins come from the run's own rows alone."""
+    features, labels, _ = examples.below(run.fold)
+    bins, targets = Bins(features, max_bins), labels == run.positive
+    prior = float(np.log((targets.sum() + 0.5) / ((~targets).sum() + 0.5)))
+    row_bins, log_odds, trees = bins.locate(features), np.full(len(targets), prior), []
+    # Residuals are the real part and curvatures the imaginary part, so one scatter sums both.
+    gradients = np.empty(len(targets), complex)
+    for _ in range(rounds):
+        chance = sigmoid(log_odds)
+        gradients.real, gradients.imag = np.rint((targets - chance) / _UNIT), np.rint(chance * (1 - chance) / _UNIT)
+        splits, leaves, sums = _grow(bins, row_bins, gradients, run.depth)
+        values = run.rate * sums.real / (sums.imag + _LEAF_PENALTY)
+        log_odds += values.take(leaves)
+        trees.append((bins.feature[splits], bins.upper[splits], values, np.bincount(leaves, minlength=len(values))))
+    return prior, *map(np.array, zip(*trees))
+
+
+def _grow(bins: Bins, row_bins: np.ndarray, gradients: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """Return the bin after which each node splits, each row's leaf, and the leaves' summed gradients."""
+    everyone, splits = np.arange(len(gradients)), []
+    nodes = np.zeros_like(everyone)
+
+    def histograms_of(rows: np.ndarray, n_parents: int) -> np.ndarray:
+        cells, starts = np.zeros(n_parents * len(bins), complex), (nodes.take(rows) >> 1) * len(bins)
+        own_gradients = gradients.take(rows)
+        for column in row_bins:
+            np.add.at(cells, starts + column.take(rows), own_gradients)
+        return cells.reshape(n_parents, -1)
+
+    histograms = histograms_of(everyone, 1)
+    while True:
+        split_bins, sums = _best_splits(bins, histograms)
+        splits.append(split_bins)
+        feature_starts = bins.feature[split_bins] * len(everyone)
+        nodes = 2 * nodes + (row_bins.take(feature_starts.take(nodes) + everyone) > split_bins.take(nodes))
+        if len(splits) == depth:
+            return np.concatenate(splits), nodes, sums.ravel()
+        # Only the lighter of two siblings is counted; the other is what is left of their parent.
+        is_lighter = np.arange(2) == sums.imag.argmin(axis=1)[:, None]
+        lighter = histograms_of(np.flatnonzero(is_lighter.take(nodes)), len(histograms))
+        siblings = np.empty((*is_lighter.shape, len(bins)), complex)
+        siblings[is_lighter], siblings[~is_lighter] = lighter, histograms - lighter
+        histograms = siblings.reshape(-1, len(bins))
+
+
+def _best_splits(bins: Bins, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each node's best bin and the sums on its two sides. Without a gain, all rows stay on the low side."""
 
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / (sums.imag + _LEAF_PENALTY)
 
     low, high = bins.split_sums(histograms)
-    allowed = np.minimum(low.imag, high.imag) >= _MIN_LEAF_CURVATURE
-    after_split = (worth(low) + worth(high)) * allowed
-    nodes, best = np.arange(run.n_nodes), np.argmax(after_split, axis=1)
-    split_bin = np.where(after_split[nodes, best] > worth(low[:, -1]), best, len(bins) - 1)
-    leaves = np.column_stack([low[nodes, split_bin], high[nodes, split_bin]])[run.n_nodes // 2 :].ravel()
-    leaf_value = run.rate * leaves.real / (leaves.imag + _LEAF_PENALTY)
-    return _Step(split_bin.astype(np.min_scalar_type(len(bins))), leaf_value.astype(np.float32))
-
-
-def _advance(bin_feature: np.ndarray, steps: list[_Step], block: Block) -> Block:
-    """Move every row one level down in each growing tree, and add the finished tree to its log odds."""
-    all_bins, block_rows, state = block["bins"].ravel(), block["bins"].shape[1], []
-    for (split_bin, leaf_value), (log_odds, nodes) in zip(steps, block["state"]):
-        rows, feature_start = np.arange(len(log_odds)), bin_feature[split_bin] * block_rows
-        parents = np.vstack([np.zeros(len(rows), np.min_scalar_type(2 * len(split_bin))), nodes])
-        children = 2 * parents + 1
-        for parent, child in zip(map(np.intp, parents), children):
-            child += all_bins.take(feature_start.take(parent) + rows) > split_bin.take(parent)
-        if 2 ** len(children) == len(leaf_value):
-            log_odds, children = log_odds + leaf_value.take(children[-1] - len(split_bin)), children[:-1]
-        state.append((log_odds, children))
-    return {**block, "state": state}
-
-
-def _assemble(run: _Run, bins: Bins, prior: float, steps: Sequence[_Step], rounds: int) -> Ensemble:
-    """Put the trees together: tree ``t`` got its level ``l`` in pass ``t + l``."""
-    levels = np.repeat(np.arange(run.depth), 2 ** np.arange(run.depth))
-    by_pass = np.array([step.split_bin for step in steps])
-    split_bin = by_pass[np.arange(rounds)[:, None] + levels, np.arange(run.n_nodes)]
-    leaf_value = np.array([step.leaf_value for step in steps[run.depth - 1 :][:rounds]], dtype=float)
-    return Ensemble(prior, bins.feature[split_bin], bins.upper[split_bin], leaf_value)
+    after_split = (worth(low) + worth(high)) * (np.minimum(low.imag, high.imag) >= _MIN_LEAF_CURVATURE)
+    nodes, best = np.arange(len(histograms)), np.argmax(after_split, axis=1)
+    split_bins = np.where(after_split[nodes, best] > worth(low[:, -1]), best, len(bins) - 1)
+    return split_bins, np.column_stack([low[nodes, split_bins], high[nodes, split_bins]])

@@ -1,43 +1,22 @@
-"""Random forests (Breiman 2001), grown level by level with one Spark job per level.
+"""Random forests (Breiman 2001) with exact thresholds.
 
-Each partition counts its bootstrap rows per tree, node, candidate feature, class and bin. Spark groups these counts
-by tree and range of nodes, and each group chooses its nodes' splits. Only counts that aren't zero are shuffled.
-That is the difference from MLlib's forest, in which every partition reports full statistics for every node, although
-most nodes of a deep tree hold a handful of rows. All counts are whole numbers and the bootstrap is drawn from each
-row's key, so partitioning cannot change a model.
+Trees are independent, so Spark deals them out to tasks. MLlib's forest shuffles full statistics for every node
+instead, although most nodes of a deep tree hold a handful of rows, and it takes ten times as long for such trees.
 """
 
 import math
-import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from typing import NamedTuple
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tabulark.frames import cached, cols
-from tabulark.learning.base import FEATURES, LABEL, MatrixClassifier
-from tabulark.learning.bins import Bins
-from tabulark.learning.passes import Block, in_fold_order, pack_blocks, rows_below, spread_for_training, with_fold
-from tabulark.operators.reshape import stack
-
-# Bounds the model, which is collected and sent to the tasks.
-MAX_NODES = 25_000_000
-
-_BINS = 32
-# No row lies above this bin, so a node that splits after it keeps all its rows.
-_LEAF_BIN = _BINS
-_NODES_PER_GROUP = 256
-# A task that serves only some of the trees can take more rows, so fewer copies of each count are shuffled.
-_TREE_GROUPS = 4
-# A row's number of copies in a bootstrap is Poisson, looked up by this many bits of a hash of its key and the tree.
-_DRAW_BITS = 12
+from tabulark.learning.base import FEATURES, MatrixClassifier
+from tabulark.learning.bins import halfway
+from tabulark.learning.sample import Examples, fit_in_tasks
+from tabulark.limits import FOREST_NODES
 
 
 @dataclass(frozen=True)
@@ -78,16 +57,20 @@ class RandomForest(MatrixClassifier):
     trees: list[Tree]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        starts, total = np.arange(len(features)) * self.n_features, np.float64(0)
+        values, starts, total = features.ravel(), np.arange(len(features)) * self.n_features, np.float64(0)
         for tree in self.trees:
-            total = total + tree.class_shares.take(_descend(tree, self.depth, features.ravel(), starts), axis=0)
+            node = np.zeros(len(starts), dtype=np.intp)
+            for _ in range(self.depth):
+                goes_high = values.take(starts + tree.feature.take(node)) > tree.threshold.take(node)
+                node = np.add(tree.low_child.take(node), goes_high, dtype=np.intp)
+            total = total + tree.class_shares.take(node, axis=0)
         return total / len(self.trees)
 
 
 def fit_forest(train: DataFrame, key: Sequence[str], setting: Bagging, n_classes: int = 2) -> RandomForest:
     """Grow Gini trees on bootstrap samples, trying the square root of the number of features at each split.
 
-    The ``key`` columns identify a row.
+    ``train`` is a ``fit_sample``, and the ``key`` columns identify its rows.
     """
     return fit_forests(train, key, setting, [None], n_classes)[0]
 
@@ -95,191 +78,92 @@ def fit_forest(train: DataFrame, key: Sequence[str], setting: Bagging, n_classes
 def fit_forests(
     train: DataFrame, key: Sequence[str], setting: Bagging, folds: Sequence[int | None], n_classes: int = 2
 ) -> list[RandomForest]:
-    """Grow one forest for each of ``folds`` on the rows below it, or on all rows for None, in shared jobs."""
-    if len(folds) * setting.trees * 2 ** (setting.depth + 1) > MAX_NODES:
-        raise ValueError(f"So many trees of depth {setting.depth} could have more than {MAX_NODES:,} nodes.")
-    bins = Bins.fit(train, _BINS)
-    sizes = np.array(train.agg(*[F.count_if(F.col(LABEL) == label) for label in range(n_classes)]).first())
-    weights = 1 / np.maximum(sizes, 1) if setting.balanced else np.ones(n_classes)
-    rules = _Rules(math.ceil(math.sqrt(len(bins.first))), weights, setting.min_leaf_rows)
-
-    def binned(block: Block) -> Block:
-        own_bins = bins.locate(block[FEATURES]).T - bins.first
-        return in_fold_order({**block, FEATURES: np.ascontiguousarray(own_bins, dtype=np.uint8)})
-
-    forests = [[_Sapling([setting.seed, tree], fold, bins, rules) for tree in range(setting.trees)] for fold in folds]
-    saplings = [sapling for forest in forests for sapling in forest]
-    rows = with_fold(train, F.xxhash64(*cols(key)).alias("draw"))
-    with cached(pack_blocks(spread_for_training(rows, _TREE_GROUPS), binned)) as blocks:
-        for level in range(setting.depth):
-            frontiers = {number: own.frontier(level) for number, own in enumerate(saplings) if len(own.open_nodes)}
-            if not frontiers:
-                break
-            for number, splits in _choose_splits(blocks, frontiers, rules).items():
-                saplings[number].grow(splits)
-    grown = [[sapling.tree() for sapling in forest if sapling.counts.any()] for forest in forests]
-    return [RandomForest(len(bins.first), setting.depth, trees) for trees in grown]
-
-
-class _Rules(NamedTuple):
-    n_candidates: int
-    class_weights: np.ndarray
-    min_leaf_rows: int
-
-    @property
-    def cells_per_node(self) -> int:
-        return self.n_candidates * len(self.class_weights) * _BINS
-
-
-class _Frontier(NamedTuple):
-    """A tree so far, with bin numbers as thresholds, and the features that each of its open nodes may split on."""
-
-    level: int
-    fold: int | None
-    draw_factor: np.uint64
-    feature: np.ndarray
-    threshold: np.ndarray
-    low_child: np.ndarray
-    open_nodes: np.ndarray
-    candidates: np.ndarray
-
-
-class _Sapling:
-    """A growing tree."""
-
-    def __init__(self, seed: list[int], fold: int | None, bins: Bins, rules: _Rules):
-        self._rng, self._fold, self._bins, self._rules = np.random.default_rng(seed), fold, bins, rules
-        self._draw_factor = self._rng.integers(2**64, dtype=np.uint64) | 1
-        self._feature, self._bin = np.zeros(1, np.int16), np.full(1, _LEAF_BIN, np.uint8)
-        self._low_child, self._candidates = np.zeros(1, np.int32), None
-        self.counts, self.open_nodes = np.zeros((1, len(rules.class_weights))), np.zeros(1, np.int32)
-
-    def frontier(self, level: int) -> _Frontier:
-        """Draw the candidate features for the next level."""
-        shuffled = self._rng.random((len(self.open_nodes), len(self._bins.first))).argsort(axis=1)
-        self._candidates = shuffled[:, : self._rules.n_candidates].astype(np.int16)
-        so_far = self._feature, self._bin, self._low_child
-        return _Frontier(level, self._fold, self._draw_factor, *so_far, self.open_nodes, self._candidates)
-
-    def grow(self, splits: np.ndarray) -> None:
-        """Apply the result of :func:`_best_splits`. Children that hold a single class stay leaves."""
-        candidate, split_bin, side_counts = splits[:, 0], splits[:, 1], splits[:, 2:].reshape(len(splits), 2, -1)
-        made = np.flatnonzero(candidate >= 0)
-        parents, children = self.open_nodes[made], len(self.counts) + np.arange(2 * len(made), dtype=np.int32)
-
-        self._feature = np.pad(self._feature, (0, len(children)))
-        self._bin = np.pad(self._bin, (0, len(children)), constant_values=_LEAF_BIN)
-        self._low_child = np.append(self._low_child, children)
-        self.counts = np.vstack([self.counts, side_counts[made].reshape(-1, self.counts.shape[1])])
-
-        self._feature[parents] = self._candidates[made, candidate[made]]
-        self._bin[parents] = split_bin[made]
-        self._low_child[parents] = children[::2]
-        self.counts[self.open_nodes] = side_counts.sum(axis=1)
-        self.open_nodes = children[np.count_nonzero(self.counts[children], axis=1) > 1]
-
-    def tree(self) -> Tree:
-        """Return the finished tree, with thresholds in the features' own units."""
-        upper = self._bins.upper.take(self._bins.first[self._feature] + self._bin, mode="clip")
-        weighted = self.counts * self._rules.class_weights
-        shares = (weighted / weighted.sum(axis=1, keepdims=True)).astype(np.float32)
-        threshold = np.where(self._bin == _LEAF_BIN, np.inf, upper)
-        return Tree(self._feature, threshold, self._low_child, weighted.sum(axis=1), shares)
-
-
-def _descend(tree: Tree | _Frontier, levels: int, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Return the node of each row, whose features lie in ``values`` from its index in ``starts``."""
-    node = np.zeros(len(starts), dtype=np.intp)
-    for _ in range(levels):
-        goes_high = values.take(starts + tree.feature.take(node)) > tree.threshold.take(node)
-        node = np.add(tree.low_child.take(node), goes_high, dtype=np.intp)
-    return node
-
-
-def _choose_splits(blocks: DataFrame, frontiers: dict[int, _Frontier], rules: _Rules) -> dict[int, np.ndarray]:
-    """Run one level's job, and return the splits of each tree's open nodes."""
-    context, n_open = blocks.sparkSession.sparkContext, {tree: len(own.open_nodes) for tree, own in frontiers.items()}
-
-    def choose(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, first_node = (value.as_py() for value in key)
-        counts = np.zeros(min(n_open[tree] - first_node, _NODES_PER_GROUP) * rules.cells_per_node)
-        for batch in parts:
-            for part in batch["counts"]:
-                cells, own_counts = np.frombuffer(part.as_buffer(), np.uint32).reshape(2, -1)
-                counts[cells] += own_counts
-        splits = _best_splits(counts, rules).tobytes()
-        yield pa.record_batch([[tree], [first_node], [splits]], ["tree", "first_node", "splits"])
-
-    trees = [(tree, tuple(own)) for tree, own in frontiers.items()]
-    groups = [context.broadcast(trees[start::_TREE_GROUPS]) for start in range(min(len(trees), _TREE_GROUPS))]
-    keys = "tree BIGINT, first_node BIGINT"
-    counted = stack(blocks.mapInArrow(partial(_count, group, rules), f"{keys}, counts BINARY") for group in groups)
-    by_nodes = counted.repartition(context.defaultParallelism, "tree", "first_node").groupBy("tree", "first_node")
-    chosen = sorted(by_nodes.applyInArrow(choose, f"{keys}, splits BINARY").collect())
-    for group in groups:
-        group.destroy()
-    return {
-        tree: np.frombuffer(b"".join(row.splits for row in rows), np.int64).reshape(n_open[tree], -1)
-        for tree, rows in groupby(chosen, key=lambda row: row.tree)
-    }
-
-
-def _count(frontiers: Broadcast, rules: _Rules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield a partition's cells and their counts, for each tree and range of open nodes."""
-    blocks = [pickle.loads(block.as_py()) for batch in batches for block in batch["block"]]
-    if not blocks:
-        return
-    copies = np.random.default_rng(0).poisson(1, 2**_DRAW_BITS)
-    for tree, fields in frontiers.value:
-        frontier = _Frontier(*fields)
-        hits = np.concatenate([_cells(frontier, rules, copies, block) for block in blocks])
-        if len(hits) < len(frontier.open_nodes) * rules.cells_per_node:
-            cells, counts = np.unique(hits, return_counts=True)
-        else:
-            cells = np.flatnonzero(dense := np.bincount(hits))
-            counts = dense[cells]
-        first_nodes = np.arange(0, len(frontier.open_nodes), _NODES_PER_GROUP)
-        pairs = np.array([cells % (_NODES_PER_GROUP * rules.cells_per_node), counts], dtype=np.uint32)
-        parts = np.split(pairs, np.searchsorted(cells, first_nodes[1:] * rules.cells_per_node), axis=1)
-        packed = [part.tobytes() for part in parts]
-        yield pa.record_batch([np.full(len(parts), tree), first_nodes, packed], ["tree", "first_node", "counts"])
-
-
-def _cells(frontier: _Frontier, rules: _Rules, copies: np.ndarray, block: Block) -> np.ndarray:
-    """Return one cell number (open node, candidate, bin, class) for each bootstrap row and candidate feature."""
-    values, n_features, n_classes = block[FEATURES].ravel(), block[FEATURES].shape[1], len(rules.class_weights)
-    hashes = block["draw"][: rows_below(block, frontier.fold)].view(np.uint64)
-    draws = (hashes * frontier.draw_factor) >> (64 - _DRAW_BITS)
-    rows = np.repeat(np.arange(len(draws)), copies.take(draws.view(np.int64)))
-    places = np.full(len(frontier.feature), -1)
-    places[frontier.open_nodes] = np.arange(len(frontier.open_nodes))
-    place = places.take(_descend(frontier, frontier.level, values, rows * n_features))
-    in_open_node = np.flatnonzero(place >= 0)
-    rows, place = rows.take(in_open_node), place.take(in_open_node)
-    cells = values.take(rows * n_features + frontier.candidates.T.take(place, axis=1)).astype(np.int32)
-    cells += np.arange(0, rules.n_candidates * _BINS, _BINS, dtype=np.int32)[:, None]
-    cells *= n_classes
-    cells += (place * rules.cells_per_node + block[LABEL].take(rows)).astype(np.int32)
-    return cells.ravel()
-
-
-def _best_splits(counts: np.ndarray, rules: _Rules) -> np.ndarray:
-    """Give each node its best candidate (-1 if none is allowed), that one's bin, and both sides' class counts."""
-    weights, n_nodes = rules.class_weights, len(counts) // rules.cells_per_node
-    by_bin = counts.reshape(-1, len(weights))
-    # Only occupied bins can end a split. Every candidate's first bin is kept too, so that each node has a choice.
-    is_kept = by_bin @ weights > 0
-    is_kept[::_BINS] = True
-    kept = np.flatnonzero(is_kept)
-    through = np.cumsum(np.pad(by_bin.take(kept, axis=0).T, [(0, 0), (1, 0)]), axis=1)
-    at_borders = through.take(np.append(np.flatnonzero(kept % _BINS == 0), len(kept)), axis=1)
-    low = through[:, 1:] - at_borders.take(kept // _BINS, axis=1)
-    high = at_borders.take(kept // _BINS + 1, axis=1) - through[:, 1:]
-
-    allowed = np.minimum(low.sum(axis=0), high.sum(axis=0)) >= rules.min_leaf_rows
-    purity = np.zeros(len(by_bin))
-    purity[kept] = sum(weights**2 @ (side * side) / np.where(allowed, weights @ side, np.inf) for side in (low, high))
-    best = purity.reshape(n_nodes, -1).argmax(axis=1)
-    chosen = np.searchsorted(kept, np.arange(n_nodes) * rules.n_candidates * _BINS + best)
-    candidate = np.where(allowed[chosen], best // _BINS, -1)
-    return np.column_stack([candidate, best % _BINS, low[:, chosen].T, high[:, chosen].T]).astype(np.int64)
+    """Grow one forest for each of ``folds`` on the rows below it, or on all rows for None, in one job."""
+    spark = train.sparkSession
+    shares = np.array_split(range(setting.trees), min(setting.trees, spark.sparkContext.defaultParallelism))
+    max_nodes = FOREST_NODES.of(spark) // (len(folds) * setting.trees)
+    grow = partial(_grow_trees, setting=setting, n_classes=n_classes, max_nodes=max_nodes)
+    trees = [Tree(*fields) for some in fit_in_tasks(train, key, grow, list(product(folds, shares))) for fields in some]
+    n_features = len(train.first()[FEATURES])
+    starts = range(0, len(trees), setting.trees)
+    return [RandomForest(n_features, setting.depth, trees[start : start + setting.trees]) for start in starts]
+
+
+def _grow_trees(
+    examples: Examples, share: tuple[int | None, np.ndarray], setting: Bagging, n_classes: int, max_nodes: int
+) -> list[list[np.ndarray]]:
+    fold, numbers = share
+    grower = _Grower(examples.below(fold), setting, n_classes)
+    trees = [grower.grow(np.random.default_rng([setting.seed, number])) for number in numbers]
+    if sum(len(feature) for feature, *_ in trees) > max_nodes * len(trees):
+        raise ValueError(f"There are too many {FOREST_NODES.what}; raise {FOREST_NODES.setting} to allow more.")
+    return trees
+
+
+class _Grower:
+    """Grows trees level by level on one set of rows, whose values it knows by their ranks."""
+
+    def __init__(self, examples: Examples, setting: Bagging, n_classes: int):
+        self._features, self._labels, self._setting = examples.features, examples.labels.astype(np.intp), setting
+        self._ranks = np.column_stack([np.unique(values, return_inverse=True)[1] for values in self._features.T])
+        sizes = np.bincount(self._labels, minlength=n_classes)
+        self._weights = 1 / np.maximum(sizes, 1) if setting.balanced else np.ones(n_classes)
+
+    def grow(self, rng: np.random.Generator) -> list[np.ndarray]:
+        """Return the fields of a :class:`Tree`. A node whose candidate features allow no split tries the next ones."""
+        n_rows, n_features = self._features.shape
+        copies, n_candidates = np.bincount(rng.integers(n_rows, size=n_rows)), math.ceil(math.sqrt(n_features))
+        rows, levels, first, width = np.flatnonzero(copies), [], 0, 1
+        nodes = np.zeros_like(rows)
+        while width:
+            weighted = self._class_counts(nodes, width, rows, copies).T * self._weights
+            feature, threshold = np.zeros(width, np.int32), np.full(width, np.inf)
+            is_open = (np.count_nonzero(weighted, axis=1) > 1) & (len(levels) < self._setting.depth)
+            shuffled = rng.random((width, n_features)).argsort(axis=1)
+            for start in range(0, n_features, n_candidates):
+                if len(waiting := np.flatnonzero(is_open.take(nodes))):
+                    candidates = shuffled[:, start : start + n_candidates]
+                    split, *found = self._best_splits(nodes[waiting], rows[waiting], copies, candidates)
+                    is_open[split], (feature[split], threshold[split]) = False, found
+            splits, weight = np.isfinite(threshold), weighted.sum(axis=1)
+            low_place = 2 * np.cumsum(splits) - 2
+            low_child = (first + np.where(splits, width + low_place, np.arange(width))).astype(np.int32)
+            levels.append((feature, threshold, low_child, weight, (weighted / weight[:, None]).astype(np.float32)))
+            rows, nodes = rows[splits[nodes]], nodes[splits[nodes]]
+            nodes = low_place[nodes] + (self._features[rows, feature[nodes]] > threshold[nodes])
+            first, width = first + width, 2 * np.count_nonzero(splits)
+        return [np.concatenate(parts) for parts in zip(*levels)]
+
+    def _class_counts(self, groups: np.ndarray, n_groups: int, rows: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        cells = self._labels.take(rows) * n_groups + groups
+        return np.bincount(cells, copies.take(rows), len(self._weights) * n_groups).reshape(-1, n_groups)
+
+    def _best_splits(
+        self, nodes: np.ndarray, rows: np.ndarray, copies: np.ndarray, candidates: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the nodes that can be split on one of their ``candidates``, with the best feature and threshold."""
+        (n_rows, n_features), n_candidates = self._features.shape, candidates.shape[1]
+        # A trial is a node with one of its candidates. One sort orders the rows of every trial by their values.
+        ranks = self._ranks.take(rows * n_features + candidates.T.take(nodes, axis=1))
+        keys = ((nodes * n_candidates + np.arange(n_candidates)[:, None]) * n_rows + ranks).ravel()
+        order = np.argsort(keys)
+        keys, rows = keys.take(order), np.tile(rows, n_candidates).take(order)
+        is_new = np.diff(keys, prepend=-1) > 0
+        trials, holders = keys[is_new] // n_rows, rows[is_new]
+        through = np.cumsum(self._class_counts(np.cumsum(is_new), len(trials) + 1, rows, copies), axis=1)
+        borders = np.append(0, np.cumsum(np.bincount(trials)))
+        gaps = np.flatnonzero(np.diff(trials) == 0)
+        at_gap = through.take(gaps + 1, axis=1)
+        low = at_gap - through.take(borders[trials[gaps]], axis=1)
+        high = through.take(borders[trials[gaps] + 1], axis=1) - at_gap
+        allowed = np.minimum(low.sum(axis=0), high.sum(axis=0)) >= self._setting.min_leaf_rows
+        sides = [side * self._weights[:, None] for side in (low, high)]
+        purity = sum((side * side).sum(axis=0) / side.sum(axis=0) for side in sides) * allowed
+
+        owners, highest = trials[gaps] // n_candidates, np.zeros(len(candidates))
+        np.maximum.at(highest, owners, purity)
+        is_best = allowed & (purity == highest[owners])
+        split, first_best = np.unique(owners[is_best], return_index=True)
+        best = gaps[is_best][first_best]
+        feature = candidates.take(trials[best])
+        return split, feature, halfway(*self._features[[holders[best], holders[best + 1]], feature])

@@ -8,15 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import col, collect_bounded, cols, named, present
+from tabulark.frames import col, cols, named, present
 from tabulark.functions.numeric import share
+from tabulark.limits import MATRIX_CLASSES
 from tabulark.operators.joins import attach
 from tabulark.operators.ordered import OrderedGroups
 from tabulark.operators.reshape import stack
 from tabulark.storage import materialize
 
-MAX_MATRIX_CLASSES = 10_000
-
 
 def outcome_counts(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """Count, as ``n``, each pair of ``actual`` and ``predicted`` that occurs. Rows that lack either are left out."""
@@ -50,7 +49,7 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str] = (), classes: Sequenc
     """Complete the outcome counts with a 0 for every other pair of ``classes``, by default all that occur."""
     if classes is None:
         labels = counts.select(F.explode(F.array("actual", "predicted"))).distinct()
-        classes = [row[0] for row in collect_bounded(labels, MAX_MATRIX_CLASSES, "classes for a confusion matrix")]
+        classes = [row[0] for row in MATRIX_CLASSES.collect(labels)]
     every_class = F.explode(F.lit(list(classes)).cast(f"array<{dict(counts.dtypes)['actual']}>"))
     groups = counts.select(*cols(by), F.lit(0).alias("n")).distinct()
     zeros = groups.withColumn("actual", every_class).withColumn("predicted", every_class)
@@ -86,24 +85,18 @@ def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
 
     ``label`` is 0 or 1. ``point_no`` 0 is the origin and has no ``threshold``. A rate is null without its class.
     """
-    steps = _score_steps(df, label, score, by)
-    points = _swept(steps, by).numbered("point_no", start=1).frame()
-    totals = steps.groupBy(cols(by)).agg(F.sum("_up").alias("n_positive"), F.sum("_down").alias("n_negative"))
-    origins = totals.withColumns(dict.fromkeys(["point_no", "tp", "fp"], F.lit(0)))
-    rates = {"tpr": F.try_divide("tp", "n_positive"), "fpr": F.try_divide("fp", "n_negative")}
-    return stack([points, origins]).select(*cols(by), "point_no", "threshold", "tp", "fp", *named(rates))
+    return _curve(_score_steps(df, label, score, by), by)
 
 
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Give both class sizes and the exact area ``auc`` under the ROC curve; ties count half, one class gives null."""
-    up, down = F.col("_up"), F.col("_down")
-    pairs_won = F.sum(down * (F.col("tp") - up / 2))
-    points = _swept(_score_steps(df, label, score, by), by).frame()
-    return points.groupBy(cols(by)).agg(
-        F.zeroifnull(F.sum(up)).alias("n_positive"),
-        F.zeroifnull(F.sum(down)).alias("n_negative"),
-        F.try_divide(pairs_won, F.sum(up).cast("double") * F.sum(down)).alias("auc"),
-    )
+    return _area(_score_steps(df, label, score, by), by)
+
+
+def roc_curve_and_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Give :func:`roc_curve` and :func:`roc_auc` from one pass over the rows."""
+    steps = _score_steps(df, label, score, by)
+    return _curve(steps, by), _area(steps, by)
 
 
 def direction_outcome(actual: Column, predicted: Column) -> Column:
@@ -136,3 +129,21 @@ def _swept(steps: DataFrame, by: Sequence[str]) -> OrderedGroups:
     up, down = F.col("_up"), F.col("_down")
     curves = OrderedGroups.of(steps, by, ["_descent"])
     return curves.summed(running={"tp": up, "fp": down}, total={"n_positive": up, "n_negative": down})
+
+
+def _curve(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    points = _swept(steps, by).numbered("point_no", start=1).frame()
+    totals = steps.groupBy(cols(by)).agg(F.sum("_up").alias("n_positive"), F.sum("_down").alias("n_negative"))
+    origins = totals.withColumns(dict.fromkeys(["point_no", "tp", "fp"], F.lit(0)))
+    rates = {"tpr": F.try_divide("tp", "n_positive"), "fpr": F.try_divide("fp", "n_negative")}
+    return stack([points, origins]).select(*cols(by), "point_no", "threshold", "tp", "fp", *named(rates))
+
+
+def _area(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    up, down = F.col("_up"), F.col("_down")
+    pairs_won, points = F.sum(down * (F.col("tp") - up / 2)), _swept(steps, by).frame()
+    return points.groupBy(cols(by)).agg(
+        F.zeroifnull(F.sum(up)).alias("n_positive"),
+        F.zeroifnull(F.sum(down)).alias("n_negative"),
+        F.try_divide(pairs_won, F.sum(up).cast("double") * F.sum(down)).alias("auc"),
+    )

@@ -14,18 +14,20 @@ from tabulark.plans.market.direction import (
     booster_search,
     forest_time_cv,
     lag_boosting,
+    lag_explanations,
     logistic_direction,
     overfit_check,
     sequence_search,
 )
-from tabulark.plans.market.forecasts import arima_backtest, arima_forecast, arima_outcomes
-from tabulark.plans.market.quotes import backfill, quote_ema, quote_moves
+from tabulark.plans.market.forecasts import arima_backtest, arima_forecast, arima_outcomes, arima_paths
+from tabulark.plans.market.quotes import backfill, price_file_load, quote_ema, quote_moves
 from tabulark.plans.market.sheets import clean, display_format, lag_features, stationarity, workbook_load
 
 __all__ = [
     "arima_backtest",
     "arima_forecast",
     "arima_outcomes",
+    "arima_paths",
     "backfill",
     "baseline_metrics",
     "booster_search",
@@ -34,10 +36,12 @@ __all__ = [
     "forest_time_cv",
     "holdout_splits",
     "lag_boosting",
+    "lag_explanations",
     "lag_features",
     "logistic_direction",
     "outcome_tags",
     "overfit_check",
+    "price_file_load",
     "quote_ema",
     "quote_moves",
     "rolling_features",

@@ -1,19 +1,24 @@
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabulark.learning import mllib
 from tabulark.learning.adaboost import fit_adaboost
 from tabulark.learning.base import MatrixClassifier, sigmoid
 from tabulark.learning.boosting import Boosting, Ensemble, fit_boosted_trees
-from tabulark.learning.forest import Bagging, fit_forest
+from tabulark.learning.forest import Bagging, fit_forest, fit_forests
 from tabulark.learning.kernel import fit_kernel
+from tabulark.learning.mllib import fit_logistic, fit_naive_bayes, fit_tree
 from tabulark.learning.neighbours import fit_neighbours
 from tabulark.learning.network import Training, fit_networks
-from tabulark.learning.passes import RowBlocks
+from tabulark.learning.passes import passes_over
+from tabulark.learning.sample import fit_sample
 from tabulark.learning.selection import grid_search
+from tabulark.limits import FIT_ROWS, FOREST_NODES
 from tests import brute_force
 from tests.support import frame_of
 
@@ -33,12 +38,86 @@ def test_every_boosted_leaf_is_the_newton_step_on_all_its_rows(examples, rng):
     [trees] = model.ensembles
     for tree in (0, 7, 19):
         chance = sigmoid(trees.first(tree).log_odds(features))
-        leaf = Ensemble(0.0, trees.feature[[tree]], trees.threshold[[tree]], np.arange(16)[None]).log_odds(features)
+        splits = trees.feature[[tree]], trees.threshold[[tree]]
+        leaf = Ensemble(0.0, *splits, np.arange(16)[None], trees.leaf_rows[[tree]]).log_odds(features)
         residuals, curvatures = (np.bincount(leaf.astype(int), x, 16) for x in (labels - chance, chance * (1 - chance)))
         np.testing.assert_allclose(trees.leaf_value[tree], 0.3 * residuals / (curvatures + 1), atol=1e-4)
     assert accuracy(model, *ring(rng, 2000)) > 0.95
 
 
+def test_boosting_matches_the_plain_method_tree_by_tree(examples, rng):
+    features, labels = ring(rng, 1500)
+    features, labels = (3 * features).round(), np.where(rng.random(1500) < 0.1, 1 - labels, labels)
+    [model] = fit_boosted_trees(examples(features, labels), [(Boosting(12, 4, 0.3), None)])
+    expected = brute_force.boosted_log_odds(features, labels, rounds=12, depth=4, rate=0.3)
+    np.testing.assert_allclose(model.ensembles[0].log_odds(features), expected, atol=1e-5)
+
+
+def test_a_category_of_twenty_rows_among_400_000_can_be_split(spark):
+    is_rare = F.col("id") % 20_000 == 7
+    features = F.array(F.xxhash64("id") / 2.0**63, is_rare.cast("double"))
+    rows = spark.range(400_000).select("id", features.alias("features"), is_rare.cast("int").alias("label"))
+    probes = np.array([[0.0, 0.0], [0.0, 1.0]])
+    assert fit_forest(rows, ["id"], Bagging(2, 1)).probabilities(probes)[:, 1].tolist() == [0, 1]
+    assert fit_tree(rows, depth=1).model.stages[0].featureImportances[1] == 1
+    is_common = (F.col("features")[0] > 0) & (F.col("id") % 2 == 0)
+    mixed = rows.withColumn("label", (is_rare | is_common).cast("int"))
+    [boosted] = fit_boosted_trees(mixed, [(Boosting(1, 3, 1.0), None)])
+    assert 0.5 in boosted.ensembles[0].threshold
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda rows: fit_forests(rows, ["id"], Bagging(5, 6), [1, 2]),
+        lambda rows: fit_boosted_trees(rows, [(Boosting(5, 3, 0.3), fold) for fold in (1, 2)]),
+        lambda rows: fit_networks(rows, [(Training(10, 5), fold) for fold in (1, 2)]),
+    ],
+    ids=["forest", "booster", "network"],
+)
+def test_later_folds_leave_an_earlier_folds_model_unchanged(examples, rng, fit):
+    features, labels = ring(rng, 3000)
+    is_later = np.arange(3000) % 3 > 0
+    changed = examples(features + 5 * is_later[:, None], np.where(is_later, 1 - labels, labels))
+    both = examples(features, labels), changed
+    before, after = ([model.probabilities(features) for model in fit(rows)] for rows in both)
+    np.testing.assert_allclose(before[0], after[0], atol=1e-6)
+    assert not np.allclose(before[1], after[1], atol=1e-3)
+
+
+def test_the_tree_is_the_same_on_four_and_seven_partitions(examples, rng, monkeypatch):
+    features, labels = ring(rng, 15_000)
+    rows = examples(features, np.where(rng.random(15_000) < 0.2, 1 - labels, labels))
+    weighted, found = rows.withColumn("row_weight", 0.7 + F.col("label") / 3), []
+    for partitions in (4, 7):
+        monkeypatch.setattr(mllib, "spread_for_training", lambda df, n=partitions: df.repartition(n))
+        found.append(fit_tree(weighted, depth=10).model.stages[0].toDebugString.partition("\n")[2])
+    assert found[0] == found[1]
+
+
+def test_the_fit_sample_is_bounded_repeatable_and_has_every_class(spark, limit):
+    rows = spark.range(20_000).withColumn("label", F.when(F.col("id") == 5, 2).otherwise(F.col("id") % 2))
+    assert fit_sample(rows, ["id"]) is rows
+    limit(FIT_ROWS, 1_000)
+    first, second = (frame_of(fit_sample(rows.repartition(n), ["id"]), "id") for n in (2, 5))
+    assert first.equals(second) and first.label.value_counts().tolist() == pytest.approx([500, 500, 1], rel=0.15)
+    with pytest.raises(ValueError, match=FIT_ROWS.setting):
+        fit_forest(rows.withColumn("features", F.array(F.lit(1.0))), ["id"], Bagging(1, 1), n_classes=3)
+
+
+def test_only_real_nodes_count_toward_the_forest_limit(examples, rng, limit):
+    limit(FOREST_NODES, 2_000)
+    assert len(fit_forest(examples(*ring(rng, 10)), ["id"], Bagging(trees=100, depth=30)).trees) == 100
+    with pytest.raises(Exception, match=FOREST_NODES.setting):
+        fit_forest(examples(*ring(rng, 1000)), ["id"], Bagging(trees=100, depth=30))
+
+
+@pytest.mark.parametrize("fit", [fit_logistic, fit_naive_bayes, fit_kernel, partial(fit_neighbours, key="id")])
+def test_a_fit_that_would_overflow_says_so(examples, fit):
+    with pytest.raises(Exception, match="would overflow"):
+        fit(examples(np.array([[1e200], [1.0], [2.0]]), [0, 1, 0]), n_classes=2)
+
+
 def test_a_boosted_model_depends_only_on_its_own_setting_and_rows(examples, rng):
     features, labels = ring(rng, 6000)
     spoilt = np.where(np.arange(6000) % 3 == 2, 1 - labels, labels)
@@ -62,11 +141,11 @@ def test_a_deep_forest_learns_and_is_the_same_under_any_row_order(examples, rng)
 def test_forest_nodes_add_up_and_respect_leaf_size_and_balance(examples, rng):
     features = rng.normal(size=(2000, 4))
     forest = fit_forest(examples(features, features[:, 0] > 1.3), ["id"], Bagging(8, 5, min_leaf_rows=20))
-    assert len({tree.weight[0] for tree in forest.trees}) > 1
+    assert len({tree.class_shares[0, 1] for tree in forest.trees}) > 1
     for tree in forest.trees:
         low = tree.low_child[splits := np.isfinite(tree.threshold)]
         np.testing.assert_array_equal(tree.weight[splits], tree.weight[low] + tree.weight[low + 1])
-        assert tree.weight.min() >= 20 and tree.weight[0] == pytest.approx(2000, rel=0.1)
+        assert tree.weight.min() >= 20 and tree.weight[0] == 2000
     balanced = fit_forest(examples(features, features[:, 0] > 1.3), ["id"], Bagging(8, 1, balanced=True))
     assert np.mean([tree.class_shares[0, 1] for tree in balanced.trees]) == pytest.approx(0.5, abs=0.03)
 
@@ -110,7 +189,7 @@ def test_neighbours_are_exact_with_ties_copies_and_outliers(examples, rng, n_tra
     points[::3] = points[0]
     labels = rng.integers(0, 3, n_train)
     queries = np.vstack([(rng.normal(size=(150, 4)) * [10, 3, 1, 1]).round(), [points[0]] * 50, [[1e4, 0, 0, -50]]])
-    model = fit_neighbours(examples(points, labels), "id", n_classes=3, tile_rows=16)
+    model = fit_neighbours(examples(points, labels), "id", n_classes=3, cell_rows=16)
     found = frame_of(model.score(examples(queries, np.zeros(len(queries)))), "id")
     expected = [brute_force.neighbours(points, np.arange(n_train), labels, query) for query in queries]
     np.testing.assert_allclose(found[["prediction", "votes", "distance"]], expected)
@@ -152,17 +231,15 @@ def test_grid_search_validates_each_fold_and_keeps_the_first_best(examples, rng)
 
     features = rng.integers(0, 10, (100, 1)).astype(float)
     rows = examples(features, features[:, 0] > 4)
-    search = grid_search(rows, [7, 4.2, 4.8], 2, lambda _, candidates: [Threshold(*own) for own in candidates])
+    search = grid_search(rows, ["id"], [7, 4.2, 4.8], 2, lambda _, candidates: [Threshold(*own) for own in candidates])
     right = (features[:, 0] > 7) == (features[:, 0] > 4)
     assert search.accuracies == pytest.approx([(right[1::3].mean() + right[2::3].mean()) / 2, 1, 1])
     assert (search.n_validated, search.best, search.model) == (66, 1, Threshold(4.2, None))
 
 
-def test_updated_blocks_are_recomputed_after_their_cache_is_lost(spark):
-    with RowBlocks.of(spark.range(10)) as blocks:
-        for step in range(1, 46):
-            blocks.update(lambda block: {"id": block["id"] + 1})
-            assert blocks.total(lambda block: block["id"].sum()) == 45 + 10 * step
-            if step in (9, 44):
-                for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-                    cached.unpersist(True)
+def test_blocks_are_recomputed_after_their_cache_is_lost(spark):
+    with passes_over(spark.range(10), lambda block: {"id": block["id"] + 1}) as total:
+        for _ in range(2):
+            assert total(lambda block: block["id"].sum()) == 55
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)

@@ -95,6 +95,31 @@ def test_lag_boosting_beats_chance_and_ignores_later_rows(spark, medium_dir, tmp
     assert frame_of(again, "row_id").probability.tolist() == found.probability[~is_late].tolist()
 
 
+def test_lag_explanations_add_up_to_each_call(spark, medium_dir):
+    found = frame_of(market.lag_explanations(spark, medium_dir), "row_id", "reason_no")
+    test_rows = stated(medium_dir, "lag_features", "row_id").query("split == 'test'").set_index("row_id")
+    values = found.pivot(index="row_id", columns="feature", values="feature_value")
+    assert values.shape == (len(test_rows), 55) and np.allclose(values, test_rows[values.columns])
+    calls = found.groupby("row_id").agg({"contribution": "sum", "base_value": "max", "probability": "max"})
+    log_odds = np.log(calls.probability / (1 - calls.probability))
+    np.testing.assert_allclose(calls.base_value + calls.contribution, log_odds, atol=1e-8)
+    assert found.contribution.abs().groupby(found.row_id).is_monotonic_decreasing.all()
+    assert found.contribution.abs().groupby(found.feature).mean().idxmax() == "var_percent_t1"
+    strongest = found[found.feature == "var_percent_t1"]
+    assert strongest.contribution.corr(strongest.feature_value) > 0
+
+
+def test_forecast_paths_start_at_the_one_step_forecast(spark, small_dir):
+    paths = frame_of(market.arima_paths(spark, small_dir, horizon=4), "series_id", "step")
+    first = frame_of(market.arima_forecast(spark, small_dir), "series_id").forecast.dropna()
+    assert paths.step.tolist() == [1, 2, 3, 4] * len(first)
+    np.testing.assert_allclose(paths.forecast[::4], first)
+
+
+def test_the_forest_beats_chance_over_its_folds(spark, medium_dir):
+    assert market.forest_time_cv(spark, medium_dir).first().mean_accuracy > 0.53
+
+
 def test_same_day_measures_give_the_label_away(spark, small_dir, tmp_path):
     found = frame_of(market.overfit_check(spark, small_dir, str(tmp_path)), "split")
     assert found.n.sum() == len(stated(small_dir, "clean", "row_id"))
@@ -113,14 +138,18 @@ def test_forest_folds_expand(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "grid", "least_accuracy"),
+    ("job", "grid", "least_accuracy", "unused_days"),
     [
-        (market.booster_search, [Boosting(1, 1, 0.0001), Boosting(15, 3, 0.2)], 0.6),
-        (market.sequence_search, [Training(1, 1), Training(30, 20)], 0.54),
+        (market.booster_search, [Boosting(1, 1, 0.0001), Boosting(15, 3, 0.2)], 0.6, 33 + 30),
+        (market.sequence_search, [Training(1, 1), Training(30, 20)], 0.54, 33 + 30 + 10),
     ],
 )
-def test_searches_refit_and_report_only_the_best(spark, medium_dir, tmp_path, job, grid, least_accuracy):
+def test_searches_refit_and_report_only_the_best(spark, medium_dir, tmp_path, job, grid, least_accuracy, unused_days):
     found = frame_of(job(spark, medium_dir, str(tmp_path), grid), "cv_accuracy")
+    usable = "trade_date IS NOT NULL AND isfinite(last_price) AND last_price != 0 AND went_up IN (0, 1)"
+    quotes = duckdb_over(medium_dir).sql(f"FROM market_quotes WHERE {usable}").df()
+    n_days = quotes.groupby("series_id").trade_date.nunique()
+    assert set(found.n_validated) == {3 * ((n_days - unused_days).clip(lower=0) // 4).sum()}
     assert found.is_best.tolist() == [False, True]
     assert np.isnan(found.test_accuracy[0]) and found.test_accuracy[1] > least_accuracy
     assert stored(tmp_path, "roc_area").auc.gt(0.6).tolist() == [True, True]

@@ -10,6 +10,7 @@ from tabulark.plans import health, imports, market, students, survey, wine
 from tabulark.session import build_session
 from tabulark.sources.sinks import publish
 from tabulark.sources.tables import create_table
+from tabulark.storage import scratch_space
 
 SUBJECTS = {"market": market, "survey": survey, "health": health, "students": students, "wine": wine}
 
@@ -21,7 +22,13 @@ _JOB_OPTIONS = {
     "names": {"nargs": "+", "metavar": "NAME", "help": "run only these analyses or models"},
     "student_numbers": {"nargs": "+", "metavar": "RA", "help": "look up only these students"},
     "make_model": {"type": pkgutil.resolve_name, "metavar": "MODULE:FACTORY", "help": "the text model to use"},
+    "depth": {"type": int, "help": "the depth of the forest's trees"},
+    "landmarks": {"type": int, "help": "the number of landmarks that approximate the kernel"},
+    "horizon": {"type": int, "help": "the number of days to forecast"},
+    "profiles": {"metavar": "PARQUET", "help": "score this table of profiles"},
+    "scenarios": {"metavar": "PARQUET", "help": "score this table of scenarios"},
 }
+_TABLE_OPTIONS = {"profiles", "scenarios"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,13 +36,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tabulark").setLevel(logging.INFO)
-    options.run(options)
+    with scratch_space():
+        options.run(options)
 
 
 def _run_job(options: argparse.Namespace) -> None:
     accepted = inspect.signature(options.job).parameters
     given = {name: value for name, value in vars(options).items() if name in accepted and value is not None}
-    result = options.job(build_session(), **given)
+    spark = build_session()
+    tables = {name: spark.read.parquet(given[name]) for name in given.keys() & _TABLE_OPTIONS}
+    result = options.job(spark, **given | tables)
     if options.out_dir:
         publish(result, f"{options.out_dir}/result")
     else:

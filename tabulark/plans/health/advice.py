@@ -1,13 +1,11 @@
 """Briefs and written advice for logged patients."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.formatting import format_fields, format_fixed
 from tabulark.functions.text import recode
-from tabulark.operators.generation import TemplateWriter, TextModel, generate_text
+from tabulark.operators.generation import MakeModel, generate_text
 from tabulark.plans.health.forms import weight_goal
 from tabulark.plans.health.questionnaire import ANSWERS, NUMBERS
 from tabulark.sources.numbered_log import NumberedLog
@@ -47,6 +45,22 @@ _ANSWER_WORDING = {
     "calc": "alcohol",
     "mtrans": "usual transport",
 }
+# The steps of the rule-based advice, each under the condition on the answers that calls for it.
+_STEPS = {
+    "logged_level = 'Insufficient_Weight'": "The weight is low: look for a cause before changing the diet.",
+    "favc = 'yes' AND advice != 'maintain'": "Rich food is frequent: keep it to one meal a week.",
+    "fcvc < 2.5": "Vegetables are often missing: fill half the plate with them at two meals a day.",
+    "ncp < 2.5": "Meals are few: settle on three at regular times.",
+    "caec IN ('Frequently', 'Always')": "Snacks are frequent: plan one a day, of fruit or nuts.",
+    "ch2o < 1.5": "Little water is drunk: add a glass to every meal.",
+    "faf < 1.5": "Exercise is rare: build up to a brisk half-hour walk on five days a week.",
+    "tue >= 1.5": "Screen time is long: get up and move every hour.",
+    "calc IN ('Frequently', 'Always')": "Alcohol is frequent: keep most days of the week free of it.",
+    "smoke = 'yes'": "The patient smokes: offer help with stopping.",
+    "mtrans IN ('Automobile', 'Motorbike')": "Most trips are driven: walk or cycle the short ones.",
+    "family_history = 'yes'": "Obesity runs in the family: check blood pressure and blood sugar yearly.",
+    "true": "Review weight and habits with the clinician in three months.",
+}
 
 
 def advice_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +74,13 @@ def advice_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advice_text(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    make_model: Callable[[], TextModel] = TemplateWriter,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, make_model: MakeModel = None
 ) -> DataFrame:
     """Have a text model write advice for each logged prediction, append it to the ``advice_log``, and return that.
 
     Names are never sent to the model. Entries that already have advice are skipped. Requests that keep failing are
-    listed in ``failed_requests`` and stay out of the log, so that the next run tries them again.
+    listed in ``failed_requests`` and stay out of the log, so that the next run tries them again. Without a model, the
+    advice is the goal and a step for each answer that calls for one.
     """
     folder = output_folder(spark, out_dir)
     log = NumberedLog(spark, f"{folder}/advice_log", ADVICE_SCHEMA, id_column="advice_id", source_key="log_id")
@@ -79,7 +91,10 @@ def advice_text(
         **{_ANSWER_WORDING.get(name, name): shown for name, shown in _shown_answers().items()},
     }
     with_goal = entries.withColumn("advice", weight_goal(F.col("logged_level")))
-    written = generate_text(with_goal, F.lit(_INSTRUCTION), format_fields(facts, "not given", "\n"), make_model)
+    steps = [F.when(F.expr(condition), step) for condition, step in _STEPS.items()]
+    template = F.concat_ws("\n- ", F.format_string("Goal: %s.", facts["goal"]), *steps)
+    listed = format_fields(facts, "not given", "\n")
+    written = generate_text(with_goal, F.lit(_INSTRUCTION), listed, template, make_model)
     deliver({"failed_requests": written.where(F.col("error").isNotNull()).select("log_id", "error")}, folder)
     advice = written.where(F.col("error").isNull()).withColumnRenamed("text", "advice_text")
     log.append(advice.select("log_id", "advice", "advice_text", "text_model"), order=["log_id"])

@@ -6,7 +6,6 @@ from tabulark.plans.students.forests import (
     risk_explanations,
     risk_lookup,
     risk_queue,
-    scenario_scores,
     turning_point,
 )
 from tabulark.plans.students.indicators import (
@@ -32,6 +31,7 @@ from tabulark.plans.students.progress import (
 )
 from tabulark.plans.students.report import report_run
 from tabulark.plans.students.schools import keyword_counts, school_segments
+from tabulark.plans.students.what_if import profile_simulation, scenario_scores, target_scenarios
 
 __all__ = [
     "box_stats",
@@ -49,6 +49,7 @@ __all__ = [
     "indicator_agreement",
     "keyword_counts",
     "phase_means",
+    "profile_simulation",
     "programme_effect",
     "quartiles_approx",
     "random_split",
@@ -65,6 +66,7 @@ __all__ = [
     "scores_long",
     "scores_wide",
     "self_assessment",
+    "target_scenarios",
     "trend_lines",
     "trend_volatility",
     "turning_point",

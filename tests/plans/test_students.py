@@ -9,8 +9,9 @@ from tabulark.plans.statements import statement
 from tabulark.plans.students.forests import INDICATORS
 from tabulark.plans.students.indicators import EXPLAINING
 from tabulark.plans.students.report import ANALYSES
+from tabulark.sources.sinks import read_published
 from tests import brute_force
-from tests.support import duckdb_over, frame_of, stored, write_tables
+from tests.support import assert_same_rows, duckdb_over, frame_of, stored, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,8 @@ def test_decline_analysis(spark, dirty_dir, panel, tmp_path):
         curve = stored(tmp_path, "curve").query("period == @row.period")
         expected = brute_force.lowess(paired.ips.to_numpy(), paired.change.to_numpy(), curve.at_ips)
         np.testing.assert_allclose(curve.smoothed, expected, atol=1e-8)
+    for name, job in {"logit": students.decline_logit, "curve": students.change_smoother}.items():
+        assert_same_rows(job(spark, dirty_dir).toArrow(), read_published(spark, f"{tmp_path}/{name}").toArrow())
 
 
 def test_self_assessment(spark, dirty_dir, panel, tmp_path):
@@ -117,6 +120,7 @@ def test_turning_point_forest(spark, medium_dir, tmp_path):
     ranking = stored(tmp_path, "importance").sort_values("place")
     assert set(ranking.feature[:2]) == {"ida", "ieg"} and ranking.importance.sum() == pytest.approx(1)
     assert set(ranking.n_train) == {len(found) - len(test)}
+    assert frame_of(students.feature_importance(spark, medium_dir), "place").values.tolist() == ranking.values.tolist()
 
 
 def test_scenarios_vary_one_indicator_at_a_time(spark, small_dir):
@@ -127,6 +131,49 @@ def test_scenarios_vary_one_indicator_at_a_time(spark, small_dir):
     assert means["ida", 10] > means["ida", 0] and means["ieg", 10] > means["ieg", 0]
 
 
+def test_scenarios_set_several_indicators_at_once_for_every_centre(spark, small_dir, table):
+    rows = [("low", 2.0, "2,0"), ("same", None, None), ("high", 9.5, "9,5")]
+    targets = table(rows, "scenario STRING, ida DOUBLE, ieg STRING")
+    found = frame_of(students.target_scenarios(spark, small_dir, scenarios=targets))
+    chances = found.pivot(index="centre_id", columns="scenario", values="probability")
+    assert (chances.low + 0.3 < chances.high).all()
+    assert chances.same.tolist() == found.groupby("centre_id").base_probability.max().tolist()
+
+
+def test_uploaded_profiles_are_ranked_well_by_fully_grown_trees(spark, medium_dir):
+    keys = ["file_id", "record_no"]
+    found = frame_of(students.profile_simulation(spark, medium_dir), *keys)
+    uploaded = frame_of(students.file_load(spark, medium_dir), *keys)
+    assert list(found.columns) == [*keys, *INDICATORS, "n_defaulted", "probability", "train_accuracy"]
+    assert found[keys].equals(uploaded[keys]) and found.train_accuracy.min() >= 0.97
+    assert found.n_defaulted.tolist() == uploaded[INDICATORS].isna().sum(axis=1).tolist()
+    is_scored = found.probability.notna()
+    assert area(uploaded.atingiu_pv[is_scored], found.probability[is_scored]) >= 0.8
+
+
+def test_any_table_of_profiles_is_filled_checked_and_given_plans(spark, dirty_dir, panel, table, tmp_path):
+    rows = [("weak", "1,5", 9.0), ("blank", None, None), ("wild", "11", 5.0)]
+    profiles = table(rows, "name STRING, ida STRING, ieg DOUBLE")
+    found = frame_of(students.profile_simulation(spark, dirty_dir, str(tmp_path), profiles)).set_index("name")
+    used = panel[panel.atingiu_pv.isin([0, 1])].dropna(subset=INDICATORS)
+    assert found.loc["blank", INDICATORS].tolist() == pytest.approx(used[INDICATORS].mean().tolist())
+    assert found.n_defaulted.to_dict() == {"weak": 3, "blank": 5, "wild": 3} and np.isnan(found.probability["wild"])
+    plans = stored(tmp_path, "goal_plans").set_index("name").text
+    assert set(plans.index) == {"weak", "blank"} and "Raise results from 1.5 to 2.5" in plans["weak"]
+
+
+def test_the_holdout_has_its_exact_size(spark, dirty_dir, panel):
+    found = frame_of(students.random_split(spark, dirty_dir))
+    assert sorted(found.row_id) == sorted(panel.row_id) and sum(found.split == "test") == math.ceil(len(panel) * 3 / 10)
+
+
+def test_trend_lines_follow_the_least_squares_line(spark, dirty_dir, panel):
+    rows, found = panel.dropna(subset=["iaa", "ida", "ieg"]), frame_of(students.trend_lines(spark, dirty_dir), "at_x")
+    for name in ("ida", "ieg"):
+        expected = np.polyval(np.polyfit(rows[name], rows.iaa, 1), range(11))
+        np.testing.assert_allclose(found.fitted[found.line_name == name], expected)
+
+
 def test_the_risk_queue_is_the_top_of_the_full_explanations(spark, medium_dir, tmp_path):
     everyone = frame_of(students.risk_explanations(spark, medium_dir)).set_index("row_id")
     parts = everyone[[f"from_{name}" for name in INDICATORS]]
@@ -173,3 +220,4 @@ def test_narratives_cover_every_analysis_and_student_without_their_numbers(spark
     assert sorted(found.subject[found.kind == "commentary"]) == sorted(ANALYSES)
     assert sorted(found.row_id[found.kind == "goal_plan"]) == sorted(panel.row_id)
     assert found.text.str.len().min() > 50 and not found.text.str.contains("AL-").any()
+    assert not found.text[found.kind == "commentary"].str.contains("unknown").any()

@@ -6,7 +6,7 @@ which makes the kernel of many texts one matrix product. The regression is restr
 texts (Nyström) and has one output per language, trained on 1 for that language and 0 for the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -15,11 +15,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import collect_bounded, spread
+from tabulark.frames import collect_bounded, shipped, spread
 from tabulark.llm.batches import PlainText, slices
 from tabulark.llm.corpus import labelled_sample, texts_of
 from tabulark.llm.nystrom import whitening
@@ -65,8 +64,8 @@ class LanguageModel:
         if not languages:
             return cls([UNDETERMINED], np.zeros((2**_BUCKET_BITS, 1), np.float32), max_gram)
         basis = _landmarks(sample.orderBy("place", "label").limit(landmarks), max_gram)
-        shipped = docs.sparkSession.sparkContext.broadcast(basis)
-        add_up = partial(_normal_equations, landmarks=shipped, languages=languages, max_gram=max_gram)
+        load_basis = shipped(docs.sparkSession, basis)
+        add_up = partial(_normal_equations, load_landmarks=load_basis, languages=languages, max_gram=max_gram)
         cells = spread(sample).mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value").toArrow()
         gram, targets = np.hsplit(cells.sort_by("cell")[1].to_numpy().reshape(len(basis), -1), [len(basis)])
 
@@ -83,7 +82,7 @@ class LanguageModel:
         A text without letters, and any text if there was nothing to learn from, is ``und`` with score 0. The first
         language in alphabetical order wins a tie. Null ids pass through, and repeated rows are each predicted.
         """
-        predict = partial(_predict, model=docs.sparkSession.sparkContext.broadcast(self))
+        predict = partial(_predict, load_model=shipped(docs.sparkSession, self))
         return texts_of(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
@@ -129,10 +128,10 @@ def _unit_vectors(landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _normal_equations(
-    batches: Iterator[pa.RecordBatch], landmarks: Broadcast, languages: list[str], max_gram: int
+    batches: Iterator[pa.RecordBatch], load_landmarks: Callable[[], np.ndarray], languages: list[str], max_gram: int
 ) -> Iterator[pa.RecordBatch]:
     """Sum the products of the texts' kernels with the landmarks, with each other and with the targets."""
-    buckets, vectors = _unit_vectors(landmarks.value)
+    buckets, vectors = _unit_vectors(load_landmarks())
     sums = np.zeros((len(vectors), len(vectors) + len(languages)))
     for batch, present in _with_presence(batches, max_gram):
         kernel = (present.take(buckets, axis=1).astype(np.float32) @ vectors.T / _norms(present)).astype(float)
@@ -141,9 +140,10 @@ def _normal_equations(
     yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    weights, names = model.value.weights, pa.array([*model.value.languages, UNDETERMINED])
-    for batch, present in _with_presence(batches, model.value.max_gram):
+def _predict(batches: Iterator[pa.RecordBatch], load_model: Callable[[], LanguageModel]) -> Iterator[pa.RecordBatch]:
+    model = load_model()
+    weights, names = model.weights, pa.array([*model.languages, UNDETERMINED])
+    for batch, present in _with_presence(batches, model.max_gram):
         # A text's own norm scales all its outputs alike, so it changes neither the winner nor the shares.
         outputs = (present.astype(np.float32) @ weights).astype(float)
         winners, votes = np.where(present.any(axis=1), outputs.argmax(axis=1), len(names) - 1), outputs.clip(min=0)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.frames import called_once, spread
+from tabulark.frames import called_once, shipped, spread
 from tabulark.llm.batches import ranges, slices
 from tabulark.llm.corpus import labelled_sample, texts_of
 from tabulark.llm.subsequence_kernel import MAX_LETTERS, WORD, Landmarks, WordMachine
@@ -87,15 +87,15 @@ class ToxicityModel:
     def _probability(self, spark: SparkSession) -> Column:
         if self.machine is None:
             return F.lit(0.0)
-        model = spark.sparkContext.broadcast(self)
+        load_model = shipped(spark, self)
 
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
-            parts = [np.zeros(0)]
+            model, parts = load_model(), [np.zeros(0)]
             for batch in slices([pa.record_batch({"text": texts})], max_bytes=6 * 2**20):
                 words = words_of(batch["text"])
                 has_words = np.bincount(words.text, minlength=words.n_texts) > 0
-                parts.append(has_words * _logistic(_evidence(words, model.value.machine) @ model.value.calibration))
+                parts.append(has_words * _logistic(_evidence(words, model.machine) @ model.calibration))
             return pa.array(np.concatenate(parts))
 
         return called_once(probabilities)(F.coalesce("text", F.lit("")))

@@ -13,7 +13,7 @@ from tabulark.llm.packing import pack_documents
 from tabulark.llm.simhash import drop_near_duplicates
 from tabulark.llm.toxicity import ToxicityModel
 from tabulark.sources.tables import read_table
-from tabulark.storage import stage
+from tabulark.storage import fresh_folder, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +53,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored in the shared folder and read back by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+    for name, step in STAGES:
+        folder = fresh_folder(spark, name)
+        with scratch_space():
+            step(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

@@ -1,7 +1,9 @@
 """Flattening a page into its blocks of visible text, in one pass and however broken its markup is."""
 
+import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -39,15 +41,15 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Names such as "has-sidebar" or "tag-social" describe an element; they don't say what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+_DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|enabled|free)$")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Setting(NamedTuple):
     """What the elements around a text say about it.
 
-    ``mark`` is 2 inside what is marked as an article, else 1 inside the main part, else 0. ``box`` numbers the
-    innermost container, in the order in which containers open.
+    ``mark`` is 3 inside an article, else 2 inside the main element, else 1 inside something named like the main part.
+    ``box`` numbers the innermost container, in the order in which containers open.
     """
 
     tag: str = ""
@@ -60,6 +62,14 @@ class Setting(NamedTuple):
     is_form: bool = False
 
 
+@dataclass
+class Box:
+    """A container. Those after it up to ``last_inside`` lie within it. Siblings of one tag and class are ``kin``."""
+
+    kin: tuple[int, str, str]
+    last_inside: float = math.inf
+
+
 class Block(NamedTuple):
     """A run of text between block-level tags, and the share of its characters that lie in links."""
 
@@ -69,11 +79,11 @@ class Block(NamedTuple):
 
 
 class FlatPage:
-    """The ``blocks`` of a page in order. The boxes inside box ``n`` are those after it up to ``last_inside[n]``."""
+    """The ``blocks`` and ``boxes`` of a page, in order."""
 
     def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
-        self.last_inside = [len(html)]
+        self.boxes = [Box((0, "", ""))]
         self._open, self._n_open = [Setting()], Counter()
         self._texts: list[str] = []
         self._link_chars = place = 0
@@ -108,16 +118,18 @@ class FlatPage:
             self._end(self._open[-1].tag)
         if tag == "br":
             self._add(" ")
-        outer = self._open[-1]
-        inner = _setting_inside(outer, tag, "" if self._n_open["pre"] else raw_attributes)
+        # In listings of code, a class such as "comment" only sets a colour.
+        pairs = [] if self._n_open["pre"] else _ATTRIBUTE.findall(raw_attributes)
+        outer, attributes = self._open[-1], {name.lower(): value.strip("\"'") for name, value in pairs}
+        inner = _setting_inside(outer, tag, attributes)
         is_block = tag in _PARAGRAPHS or tag in _BOXES or inner.is_furniture > outer.is_furniture
         if is_block:
             self._end_block()
         is_empty = tag in _VOID or (tag in _INVISIBLE and raw_attributes.endswith("/"))
         if not is_empty and (is_block or inner != outer or self._n_open[tag]):
             if tag in _BOXES:
-                inner = inner._replace(box=len(self.last_inside))
-                self.last_inside.append(self.last_inside[0])
+                inner = inner._replace(box=len(self.boxes))
+                self.boxes.append(Box((outer.box, tag, attributes.get("class", ""))))
             self._open.append(inner._replace(tag=tag))
             self._n_open[tag] += 1
 
@@ -129,19 +141,19 @@ class FlatPage:
             if inner.tag in _PARAGRAPHS or inner.tag in _BOXES or inner.is_furniture > outer.is_furniture:
                 self._end_block()
             if inner.tag in _BOXES:
-                self.last_inside[inner.box] = len(self.last_inside) - 1
+                self.boxes[inner.box].last_inside = len(self.boxes) - 1
             self._n_open[self._open.pop().tag] -= 1
 
 
-def _setting_inside(outer: Setting, tag: str, raw_attributes: str) -> Setting:
-    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(raw_attributes)}
+def _setting_inside(outer: Setting, tag: str, attributes: dict[str, str]) -> Setting:
     names, style = {tag}, attributes.get("style", "").replace(" ", "").lower()
     if attributes and tag not in ("html", "body", "main", "a"):
         sources = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
         given = " ".join(attributes.get(source, "") for source in sources).split()
         plain = " ".join(name for name in given if not _DESCRIPTIVE_NAME.search(name))
         names.update(word.lower() for word in _NAME_WORD.findall(plain))
-    mark = (2 if names & _ARTICLE_WORDS else 1 if names & _MAIN_WORDS else 0) if tag in _BOXES else 0
+    is_main = "main" in (tag, attributes.get("role"))
+    mark = max(3 * bool(names & _ARTICLE_WORDS), 2 * is_main, bool(names & _MAIN_WORDS)) if tag in _BOXES else 0
     is_page_header = tag in _BOXES and bool(names & _HEADER_WORDS) and max(outer.mark, mark) < 2
     return Setting(
         outer.tag,
@@ -150,7 +162,7 @@ def _setting_inside(outer: Setting, tag: str, raw_attributes: str) -> Setting:
         int(tag[1]) if tag in _HEADINGS else 0 if tag == "p" else outer.heading,
         outer.is_link or (tag == "a" and "href" in attributes),
         outer.is_hidden or tag in _INVISIBLE or "hidden" in attributes or "display:none" in style,
-        outer.is_furniture or is_page_header or bool(names & _FURNITURE_WORDS),
+        not is_main and (outer.is_furniture or is_page_header or bool(names & _FURNITURE_WORDS)),
         # Some sites wrap the whole page in a form, so a marked part inside one is no longer part of the form.
         tag == "form" or (outer.is_form and not mark),
     )

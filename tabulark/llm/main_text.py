@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from importlib import resources
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -28,13 +29,15 @@ FEATURES = (
     "is_title",
     "is_furniture",
     "marking",
-    "in_fullest_box",
+    "in_main_box",
 )
 # In a labelled page, this sign starts every block of the main text.
 MAIN_SIGN = "¶"
 
 # How much more a word counts toward the fullest box for each step of being marked as the main part or the article.
-_MARK_WEIGHT = 5
+_MARK_WEIGHT = 4
+# Sibling sections, or boxes of one class, count together. Unnamed boxes may as well be a page's columns, so count less.
+_UNNAMED_KIN_WEIGHT = 0.6
 
 
 @dataclass(frozen=True)
@@ -122,15 +125,21 @@ def example_pages(spark: SparkSession) -> DataFrame:
 def block_features(page: FlatPage) -> list[tuple[float, ...]]:
     """Give the ``FEATURES`` of each block.
 
-    The fullest box is the container whose own blocks have the most words outside links and furniture. ``marking`` is
-    0 if that box is not marked as the article or main part; otherwise 1 for blocks marked as strongly, and else -1.
+    The fullest box is the container, or set of kindred ones, whose own blocks have the most words outside links and
+    furniture. ``marking`` is how strongly that box is marked as the article, or -1 for blocks that are marked less.
+    The main box is the article or main element around the fullest box, or else that box itself.
     """
     shallow = [(0, 0.0), *((block.text.count(" ") + 1, block.link_density) for block in page.blocks), (0, 0.0)]
     settings, fullness = [block.setting for block in page.blocks], Counter({(0, 0): 0})
     for setting, (words, link_density) in zip(settings, shallow[1:]):
         if not (setting.is_furniture or setting.is_form):
-            fullness[setting.box, setting.mark] += words * (1 - link_density) * _MARK_WEIGHT**setting.mark
-    box, mark = max(fullness, key=fullness.get)
+            weight = words * (1 - link_density) * _MARK_WEIGHT**setting.mark
+            fullness[setting.box, setting.mark] += weight
+            _, tag, name = kin = page.boxes[setting.box].kin
+            fullness[kin, setting.mark] += weight if name or tag == "section" else _UNNAMED_KIN_WEIGHT * weight
+    fullest, mark = max(fullness, key=fullness.get)
+    own_reach = (box.last_inside if fullest in (number, box.kin) else -1 for number, box in enumerate(page.boxes))
+    reach = list(accumulate(own_reach, max))
     return [
         (
             *own,
@@ -138,8 +147,8 @@ def block_features(page: FlatPage) -> list[tuple[float, ...]]:
             *after,
             setting.heading == 1,
             setting.is_furniture or setting.is_form,
-            0 if not mark else 1 if setting.mark >= mark else -1,
-            box <= setting.box <= page.last_inside[box],
+            mark if setting.mark >= mark else -1,
+            setting.box <= reach[setting.box] or setting.mark >= mark > 1,
         )
         for setting, before, own, after in zip(settings, shallow, shallow[1:], shallow[2:])
     ]

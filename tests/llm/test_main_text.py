@@ -70,6 +70,13 @@ def test_unseen_layouts_give_their_articles(corpus, tree):
     assert [row.text for row in sorted(extract_main_text(corpus(rows, PAGES), tree).collect())] == expected
 
 
+def test_an_article_in_several_boxes_is_kept_whole(corpus, tree):
+    parts = [prose(size, size) for size in (40, 3, 55, 20)]
+    boxes = "".join(f"<div class=q>{text}</div><div class=r{n}>{prose(n, 7)}</div>" for n, text in enumerate(parts))
+    pages = corpus([(1, "u", f"{LINKS}{boxes}<div class=z>{prose(9, 60)}</div>")], PAGES)
+    assert extract_main_text(pages, tree).first().text == " ".join(parts)
+
+
 def test_the_labels_decide_what_is_kept(corpus, table):
     only_links = table([("<p>plain words<p><a href=x>¶link</a>",), (None,)], "html string")
     pages = corpus([(1, "u", "<p><a href=y>this</a><p>but never that")], PAGES)

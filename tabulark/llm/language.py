@@ -82,7 +82,8 @@ class LanguageModel:
         A text without letters, and any text if there was nothing to learn from, is ``und`` with score 0. The first
         language in alphabetical order wins a tie. Null ids pass through, and repeated rows are each predicted.
         """
-        predict = partial(_predict, load_model=shipped(docs.sparkSession, self))
+        load_weights = shipped(docs.sparkSession, self.weights)
+        predict = partial(_predict, load_weights=load_weights, languages=self.languages, max_gram=self.max_gram)
         return texts_of(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
@@ -140,10 +141,11 @@ def _normal_equations(
     yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
 
-def _predict(batches: Iterator[pa.RecordBatch], load_model: Callable[[], LanguageModel]) -> Iterator[pa.RecordBatch]:
-    model = load_model()
-    weights, names = model.weights, pa.array([*model.languages, UNDETERMINED])
-    for batch, present in _with_presence(batches, model.max_gram):
+def _predict(
+    batches: Iterator[pa.RecordBatch], load_weights: Callable[[], np.ndarray], languages: list[str], max_gram: int
+) -> Iterator[pa.RecordBatch]:
+    weights, names = load_weights(), pa.array([*languages, UNDETERMINED])
+    for batch, present in _with_presence(batches, max_gram):
         # A text's own norm scales all its outputs alike, so it changes neither the winner nor the shares.
         outputs = (present.astype(np.float32) @ weights).astype(float)
         winners, votes = np.where(present.any(axis=1), outputs.argmax(axis=1), len(names) - 1), outputs.clip(min=0)

@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from tabulark.plans import health, imports, market, students, survey, wine
 from tabulark.session import build_session
@@ -17,6 +18,7 @@ SUBJECTS = {"market": market, "survey": survey, "health": health, "students": st
 # The options that a job gets if its function has a parameter of that name.
 _JOB_OPTIONS = {
     "files_dir": {"help": "read this folder of files instead of the landed uploads"},
+    "archive_dir": {"help": "write the archives to this new folder"},
     "model_dir": {"help": "score with the model saved here"},
     "months": {"nargs": "+", "metavar": "TABLE", "help": "the monthly tables to stack"},
     "names": {"nargs": "+", "metavar": "NAME", "help": "run only these analyses or models"},
@@ -31,9 +33,9 @@ _JOB_OPTIONS = {
 _TABLE_OPTIONS = {"profiles", "scenarios"}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, or import raw files as an input table."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, subjects: Mapping[str, ModuleType] = SUBJECTS) -> None:
+    """Run one job of the ``subjects``, or import raw files as an input table."""
+    options = _parser(subjects).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tabulark").setLevel(logging.INFO)
     with scratch_space():
@@ -57,11 +59,12 @@ def _run_import(options: argparse.Namespace) -> None:
     create_table(rows, options.data_dir, options.table)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(packages: Mapping[str, ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabulark", description="Run one of the library's jobs.")
     subjects = parser.add_subparsers(required=True, metavar="SUBJECT")
-    for subject, package in SUBJECTS.items():
-        jobs = subjects.add_parser(subject, help=package.__doc__).add_subparsers(required=True, metavar="JOB")
+    for subject, package in packages.items():
+        listing = subjects.add_parser(subject, help=package.__doc__.splitlines()[0])
+        jobs = listing.add_subparsers(required=True, metavar="JOB")
         for name in package.__all__:
             description = inspect.getdoc(job := getattr(package, name)).replace("``", "'")
             summary = description.splitlines()[0].replace("%", "%%")

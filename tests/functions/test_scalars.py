@@ -49,6 +49,12 @@ def test_dates_must_be_written_in_full_and_exist(evaluate):
     assert evaluate(parsing.parse_date, readable + unreadable) == [datetime.date(2024, 2, 29)] * 3 + [None] * 8
 
 
+def test_further_day_first_forms_are_read_on_request(evaluate):
+    texts = ["3/1/2024", " 03.01.2024", "3-01-2024", "2024-01-03", "3_1_2024", "3.1.24", "31.4.2024", "003.1.2024"]
+    found = evaluate(lambda text: parsing.parse_date(text, day_first_marks="/.-"), texts)
+    assert found == [datetime.date(2024, 1, 3)] * 4 + [None] * 4
+
+
 def test_codes_sort_by_exact_value(table):
     codes = ["-100", "-20.5", "-20", "-1.55", "-1.5", "-0.5", "0", "0.5", "2", "10", str(10**30), str(10**30 + 1)]
     shuffled = table([[code] for code in random.Random(0).sample(codes, len(codes))], "code STRING")

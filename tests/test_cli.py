@@ -3,6 +3,7 @@ import pytest
 
 from tabulark.cli import SUBJECTS, main
 from tabulark.plans import health, market, students
+from tabulark.sources.sinks import export_csv
 from tests.support import rows_of, stored
 
 
@@ -38,6 +39,13 @@ def test_an_imported_price_export_is_one_series_in_date_order(spark, tmp_path):
     assert rows_of(tags.select("outcome_close", "outcome")) == [(3.0, "correct_up")]
 
 
+def test_dumped_forms_are_imported_with_their_types(spark, small_dir, tmp_path):
+    export_csv(spark.read.parquet(f"{small_dir}/health_forms.parquet"), str(tmp_path / "raw"))
+    main(["import", "health_forms", "--files-dir", str(tmp_path / "raw"), "--data-dir", str(tmp_path)])
+    imported, given = (health.form_validation(spark, folder) for folder in (str(tmp_path), small_dir))
+    assert rows_of(imported, "form_id") == rows_of(given, "form_id")
+
+
 @pytest.mark.parametrize("subject", SUBJECTS)
 def test_help_lists_every_job(subject, capsys):
     with pytest.raises(SystemExit):

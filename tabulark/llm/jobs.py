@@ -17,7 +17,30 @@ from tabulark.llm.warc_writer import archived_pages, write_archives
 from tabulark.sources.tables import read_table
 from tabulark.storage import fresh_folder
 
-# What ``copy_groups`` returns, stated for DuckDB.
+__all__ = [
+    "archive_round_trip",
+    "benchmark_matches",
+    "class_model_scores",
+    "copy_groups",
+    "curve_packing",
+    "language_predictions",
+    "line_token_counts",
+    "page_texts",
+    "simhash_groups",
+    "toxicity_scores",
+]
+
+# What ``archive_round_trip`` and ``copy_groups`` return, stated for DuckDB.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS last_id
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       CASE WHEN payload_bytes >= 1000 AND page_id < last_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN record_type = 'revisit' THEN last_id END AS refers_to
+FROM payloads
+"""
 COPY_GROUPS_SQL = """
 WITH folded AS (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
@@ -85,7 +108,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | No
     """Store the pages as web archives in a new folder, read those back, and list what they hold for each page."""
     archive_dir = archive_dir or fresh_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), archive_dir)
-    return archived_pages(read_archives(spark, archive_dir)).drop("html")
+    return archived_pages(read_archives(spark, archive_dir)).drop("url", "html")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

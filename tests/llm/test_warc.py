@@ -11,6 +11,7 @@ from tabulark.llm import jobs
 from tabulark.llm.warc_reader import read_archives
 from tabulark.llm.warc_writer import archived_pages, write_archives
 from tests.llm.conftest import LONG_TEXT, prose
+from tests.support import assert_same_rows, duckdb_over, write_tables
 
 PAGES = "page_id long, url string, html string"
 
@@ -108,7 +109,9 @@ def test_no_rows(spark, corpus, tmp_path):
     assert archived_pages(read_archives(spark, str(tmp_path / "out"))).isEmpty()
 
 
-def test_job_reads_back_every_page(spark, medium_dir):
-    pages = {row.page_id: row.html.encode() for row in spark.read.parquet(f"{medium_dir}/pages.parquet").collect()}
-    expected = [(key, len(html), hashlib.sha1(html).hexdigest(), "response", None) for key, html in pages.items()]
-    assert sorted(row[:5] for row in jobs.archive_round_trip(spark, medium_dir).collect()) == sorted(expected)
+def test_job_matches_its_sql_on_pages_with_copies(spark, medium_dir, tmp_path):
+    pages = [row.asDict() for row in spark.read.parquet(f"{medium_dir}/pages.parquet").collect()]
+    copies = [page | {"page_id": -1 - number} for number, page in enumerate(pages[::3] * 2)]
+    data_dir = write_tables(tmp_path, medium_dir, pages=pages + copies)
+    expected = duckdb_over(data_dir).sql(jobs.ARCHIVED_PAGES_SQL).to_arrow_table()
+    assert_same_rows(jobs.archive_round_trip(spark, data_dir).toArrow(), expected)

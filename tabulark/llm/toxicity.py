@@ -87,15 +87,15 @@ class ToxicityModel:
     def _probability(self, spark: SparkSession) -> Column:
         if self.machine is None:
             return F.lit(0.0)
-        load_model = shipped(spark, self)
+        load_machine, calibration = shipped(spark, self.machine), self.calibration
 
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
-            model, parts = load_model(), [np.zeros(0)]
+            machine, parts = load_machine(), [np.zeros(0)]
             for batch in slices([pa.record_batch({"text": texts})], max_bytes=6 * 2**20):
                 words = words_of(batch["text"])
                 has_words = np.bincount(words.text, minlength=words.n_texts) > 0
-                parts.append(has_words * _logistic(_evidence(words, model.machine) @ model.calibration))
+                parts.append(has_words * _logistic(_evidence(words, machine) @ calibration))
             return pa.array(np.concatenate(parts))
 
         return called_once(probabilities)(F.coalesce("text", F.lit("")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabulark.frames import Item, Result, key_hash
 from tabulark.functions.arrays import to_matrix
 from tabulark.learning.base import FEATURES, FOLD, LABEL, NoTrainingRows, with_fold
-from tabulark.limits import FIT_ROWS
+from tabulark.limits import CLASSES, FIT_ROWS
 from tabulark.storage import stage
 
 
@@ -34,12 +34,10 @@ class Examples(NamedTuple):
 
 def fit_sample(train: DataFrame, key: Sequence[str]) -> DataFrame:
     """Draw the rows to fit on by the hash of their ``key``: the same share of every class, and at least one row."""
-    draw = key_hash(key)
-    classes = train.groupBy(LABEL).agg(F.count("*").alias("size"), F.min(draw).alias("lowest"))
-    n_rows, lowest_draws = classes.agg(F.zeroifnull(F.sum("size")), F.collect_list("lowest")).first()
-    bound = FIT_ROWS.of(train.sparkSession)
+    n_rows, bound, draw = train.count(), FIT_ROWS.of(train.sparkSession), key_hash(key)
     if n_rows <= bound:
         return train
+    lowest_draws = [row.lowest for row in CLASSES.collect(train.groupBy(LABEL).agg(F.min(draw).alias("lowest")))]
     return stage(train.where((draw / 2.0**64 + 0.5 < bound / n_rows) | draw.isin(lowest_draws)))
 
 

@@ -7,6 +7,7 @@ from tabulark.frames import all_of
 from tabulark.functions.text import recode
 from tabulark.learning.experiment import LabelModel
 from tabulark.learning.mllib import fit_tree
+from tabulark.learning.sample import fit_sample
 from tabulark.learning.store import load_model, save_model
 from tabulark.operators.cleaning import broken_rules, null_non_finite
 from tabulark.plans.health import models
@@ -53,9 +54,10 @@ def score_batch(
 
 
 def save_default_model(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Fit a shallow tree, which takes few passes, on all labelled records. Save it in ``folder``; return its path."""
+    """Fit a shallow tree, which takes few passes, on the labelled records. Save it in ``folder``; return its path."""
     experiment = models.prepare(read_records(spark, data_dir))
-    tree = fit_tree(experiment.training_rows(), max(len(experiment.classes), 2), depth=_DEFAULT_TREE_DEPTH)
+    rows = fit_sample(experiment.training_rows(), ["record_id"])
+    tree = fit_tree(rows, max(len(experiment.classes), 2), depth=_DEFAULT_TREE_DEPTH)
     save_model(spark, experiment.model(tree), f"{folder}/model")
     return f"{folder}/model"
 

@@ -17,8 +17,9 @@ from tabulark.storage import fresh_folder, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that score 0.7 or more. Repeated rows share their fate."""
-    return ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
+    """Learn from the stored labelled documents, and drop all that score 0.7 or more. Repeated rows go together."""
+    model = ToxicityModel.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return model.drop_toxic(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

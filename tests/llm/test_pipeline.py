@@ -23,6 +23,7 @@ def test_each_stage_drops_just_its_own_cases(spark, corpus, data_dir):
     copies = [(400, prose(400, 50)), (401, prose(400, 50).upper()), (500, prose(5, 3000)), (501, prose(5, 3001))]
     leak = (600, f"{prose(600, 20)} {ITEM.replace('seven', 'sevn')}")
     docs = first = corpus([*ODD_ROWS, *clean, *toxic, *copies, leak])
+    docs.write.parquet(f"{data_dir}/documents.parquet")
     dropped = {
         "toxicity": list(range(300, 330)),
         "exact_dedup": [1, 4, 400, 8, 8, None],

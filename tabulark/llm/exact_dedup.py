@@ -76,10 +76,14 @@ def _chunks(texts: DataFrame, text: Column, chunk_bytes: int) -> DataFrame:
     sized = texts.withColumns({"n_bytes": F.octet_length("text"), "text": text.cast("binary")})
     offsets = F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(chunk_bytes))
 
-    def chunk(offset: Column) -> Column:
-        return F.struct(offset.alias("offset"), F.substring("text", offset + 1, chunk_bytes).alias("chunk"))
+    def cut(data: Column) -> Column:
+        def chunk(offset: Column) -> Column:
+            return F.struct(offset.alias("offset"), F.substring(data, offset + 1, chunk_bytes).alias("chunk"))
 
-    return sized.select("*", F.inline(F.transform(offsets, chunk))).drop("text")
+        return F.transform(offsets, chunk)
+
+    # Spark copies a binary column each time it is read, but not a lambda's argument.
+    return sized.select("*", F.inline(F.transform(F.array("text"), cut)[0])).drop("text")
 
 
 def _shifted_hashes(

@@ -29,6 +29,12 @@ def test_odd_rows_are_grouped_like_whole_texts(corpus):
     assert verdicts(exact_duplicates(corpus(rows))) == brute_force(rows)
 
 
+def test_huge_documents_that_differ_in_one_byte(spark):
+    text = F.concat(F.repeat(F.lit("Many words. "), 2_500_000), (F.col("id") == 2).cast("int"))
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert verdicts(exact_duplicates(docs)) == Counter([(0, 1, 2), (1, 1, 2), (2, 2, 1)])
+
+
 def test_case_can_be_kept(corpus):
     assert verdicts(exact_duplicates(corpus(ODD_ROWS), fold_case=False)) == brute_force(ODD_ROWS, bytes)
 

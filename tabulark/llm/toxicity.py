@@ -28,6 +28,7 @@ _WORST_WORDS = 3
 _FITS = 3
 _BLAME_STEPS = 6
 _NEGATIVES_PER_FIT = 1_000
+_DISGUISED_WORDS, _DISGUISES_PER_WORD, _DISGUISE_WEIGHT = 128, 8, 0.5
 _CALIBRATION_STEPS = 25
 
 
@@ -64,7 +65,7 @@ class ToxicityModel:
         labels nothing can be learnt, and the model gives every text the score 0.
         """
         known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
-        drawn = labelled_sample(docs, known, max_rows_per_label, max_bytes_per_label).toArrow()
+        drawn = labelled_sample(docs, known, 2, max_rows_per_label, max_bytes_per_label).toArrow()
         sample = drawn.sort_by([("label", "ascending"), ("place", "ascending")])
         words, is_toxic = words_of(sample["text"].combine_chunks()), sample["label"].to_numpy() == 1
         if len(np.unique(is_toxic[words.text])) < 2:
@@ -144,15 +145,23 @@ def _fit_machine(words: Words, is_toxic: np.ndarray, n_landmarks: int, decay: fl
         positives = _highest(np.flatnonzero(blame >= min(0.2, blame.max())), blame, _NEGATIVES_PER_FIT)
         chosen = positives[: n_landmarks // 2]
         chosen = np.append(chosen, _highest(negatives, margins, n_landmarks - len(chosen)))
-        signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        costs = cost * np.sqrt(np.append(blame[positives], in_clean[negatives]))
-        examples = words.distinct[np.append(positives, negatives)]
-        machine = WordMachine.fit(examples, signs, costs, Landmarks(words.distinct[chosen], decay))
+        varied = np.repeat(positives[:_DISGUISED_WORDS], _DISGUISES_PER_WORD)
+        examples = [words.distinct[positives], _disguised(words.distinct[varied]), words.distinct[negatives]]
+        weights = [np.sqrt(blame[positives]), _DISGUISE_WEIGHT * np.sqrt(blame[varied]), np.sqrt(in_clean[negatives])]
+        signs, costs = np.repeat([1.0, 1.0, -1.0], list(map(len, examples))), cost * np.concatenate(weights)
+        machine = WordMachine.fit(np.concatenate(examples), signs, costs, Landmarks(words.distinct[chosen], decay))
         margins = machine.margins(words.distinct)
         negatives = np.union1d(negatives, _highest(clean, margins, _NEGATIVES_PER_FIT))
     return machine
 
 
+def _disguised(insults: np.ndarray) -> np.ndarray:
+    """Slip a letter into each word, so that the margin leaves room for such disguises (Schölkopf et al. 1996)."""
+    rng, letters = np.random.RandomState(0), sorted(set("".join(insults)))
+    places, added = rng.randint(1, np.strings.str_len(insults) + 1), rng.choice(letters, len(insults))
+    return np.array([word[:at] + letter + word[at:] for word, at, letter in zip(insults, places, added)], WORD)
+
+
 def _blame(text: np.ndarray, word: np.ndarray, suspicion: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
     """Share each toxic text's label among its words, favouring those that also explain the other texts they are in."""
     claim = suspicion

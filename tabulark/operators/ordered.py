@@ -19,6 +19,8 @@ from pyspark.sql.types import ArrayType
 from tabulark.frames import all_of, col, cols, key_hash
 from tabulark.functions.arrays import search_sorted
 from tabulark.functions.windows import before_here, throughout, up_to_here
+from tabulark.operators.joins import as_build_side
+from tabulark.storage import materialize
 
 BLOCK_ROWS_SETTING = "spark.tabulark.blockRows"
 
@@ -108,7 +110,10 @@ class OrderedGroups:
         """Like :meth:`frame`, with each row's ``BLOCK``. All rows of a block are in the same partition."""
         keys, carried = [*self.by, BLOCK], self._carried()
         same_block = all_of(col(name).eqNullSafe(F.col("_key")[name]) for name in keys)
-        table = self.rows.join(F.broadcast(carried), same_block, "left")
+        # The number of blocks is bounded, but the length of a carried text isn't, so that has to be measured.
+        carries_text = any("string" in dtype or "binary" in dtype for _, dtype in carried.drop("_key").dtypes)
+        summaries = as_build_side(materialize(carried)) if carries_text else F.broadcast(carried)
+        table = self.rows.join(summaries, same_block, "left")
         for number, step in enumerate(self.steps):
             table = step.finish(table, F.col(f"_carried_{number}"))
         return table.drop(*carried.columns)

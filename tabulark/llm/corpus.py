@@ -52,9 +52,9 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return _matching(docs, stage(rejected.select("document").distinct()), "left_anti")
 
 
-def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Keep one row of each ``document`` that ``verdicts`` marks as ``kept``, however many ``repeats`` it has."""
-    affected = stage(verdicts.where(~F.col("kept") | (F.col("repeats") > 1)).select("document", "kept"))
+def survivors(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Keep one row of each ``document`` that ``decisions`` marks as ``kept``, however many ``repeats`` it has."""
+    affected = stage(decisions.where(~F.col("kept") | (F.col("repeats") > 1)).select("document", "kept"))
     untouched, repeated = _matching(docs, affected, "left_anti"), affected.where("kept")
     if repeated.isEmpty():
         return untouched

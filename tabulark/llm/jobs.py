@@ -126,7 +126,7 @@ def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def _row_per_repeat(verdicts: DataFrame) -> DataFrame:
+def _row_per_repeat(decisions: DataFrame) -> DataFrame:
     """Give a document as many rows as it came in, of which at most the first is kept."""
-    repeated = verdicts.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    repeated = decisions.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     return repeated.withColumn("kept", F.col("kept") & (F.col("repeat") == 1))

@@ -20,23 +20,23 @@ def brute_force(rows, fold=bytes.lower):
     )
 
 
-def verdicts(result):
+def decisions(result):
     return Counter(map(tuple, result.select("doc_id", "keep_id", "group_size").collect()))
 
 
 def test_odd_rows_are_grouped_like_whole_texts(corpus):
     rows = [*ODD_ROWS, (20, LONG_TEXT.replace("Word", "wORD")), (21, LONG_TEXT[:-1] + "?"), (22, "É"), (23, "é")]
-    assert verdicts(exact_duplicates(corpus(rows))) == brute_force(rows)
+    assert decisions(exact_duplicates(corpus(rows))) == brute_force(rows)
 
 
 def test_huge_documents_that_differ_in_one_byte(spark):
     text = F.concat(F.repeat(F.lit("Many words. "), 2_500_000), (F.col("id") == 2).cast("int"))
     docs = spark.range(3).select(F.col("id").alias("doc_id"), text.alias("text"))
-    assert verdicts(exact_duplicates(docs)) == Counter([(0, 1, 2), (1, 1, 2), (2, 2, 1)])
+    assert decisions(exact_duplicates(docs)) == Counter([(0, 1, 2), (1, 1, 2), (2, 2, 1)])
 
 
 def test_case_can_be_kept(corpus):
-    assert verdicts(exact_duplicates(corpus(ODD_ROWS), fold_case=False)) == brute_force(ODD_ROWS, bytes)
+    assert decisions(exact_duplicates(corpus(ODD_ROWS), fold_case=False)) == brute_force(ODD_ROWS, bytes)
 
 
 def test_fingerprints_do_not_depend_on_the_chunks(table):
@@ -48,7 +48,7 @@ def test_fingerprints_do_not_depend_on_the_chunks(table):
 
 def test_colliding_fingerprints_are_told_apart_by_their_chunks(corpus, tiny_blocks):
     rows = [(number, f"{number % 5:04}same{number % 7:04}") for number in range(120)]
-    assert verdicts(exact_duplicates(corpus(rows), chunk_bytes=4, primes=(2, 3))) == brute_force(rows)
+    assert decisions(exact_duplicates(corpus(rows), chunk_bytes=4, primes=(2, 3))) == brute_force(rows)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(corpus, tiny_blocks):

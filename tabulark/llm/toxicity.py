@@ -26,8 +26,8 @@ _MIN_SPELT_LETTERS = 3
 _WINDOW_STEP = MAX_LETTERS // 4
 _WORST_WORDS = 3
 _FITS = 3
-_BLAME_STEPS = 6
-_NEGATIVES_PER_FIT = 1_000
+_BLAME_STEPS, _LEAST_BLAME = 6, 0.2
+_WORDS_PER_FIT = 1_000
 _DISGUISED_WORDS, _DISGUISES_PER_WORD, _DISGUISE_WEIGHT = 128, 8, 0.5
 _CALIBRATION_STEPS = 25
 
@@ -139,10 +139,12 @@ def _fit_machine(words: Words, is_toxic: np.ndarray, n_landmarks: int, decay: fl
     in_toxic, in_clean = (np.bincount(word[side], minlength=n_words) for side in (accused, ~accused))
     purity = in_toxic / (in_toxic + 2 * in_clean + 1)
     clean = np.flatnonzero(in_clean > 0)
-    negatives, margins = clean[:: len(clean) // _NEGATIVES_PER_FIT + 1], np.zeros(n_words)
+    negatives, margins = clean[:: len(clean) // _WORDS_PER_FIT + 1], np.zeros(n_words)
     for _ in range(_FITS):
-        blame = _blame(text[accused], word[accused], purity * _logistic(2 * margins.clip(max=0)), in_toxic)
-        positives = _highest(np.flatnonzero(blame >= min(0.2, blame.max())), blame, _NEGATIVES_PER_FIT)
+        blame = _blame(text[accused], word[accused], purity * _logistic(2 * margins.clip(-5, 0)), in_toxic)
+        # An insult has to explain a good share of the toxic texts that it is in, or one whole text in all.
+        needed = (_LEAST_BLAME * in_toxic).clip(_LEAST_BLAME, 1).clip(max=blame.max())
+        positives = _highest(np.flatnonzero(blame >= needed), blame, _WORDS_PER_FIT)
         chosen = positives[: n_landmarks // 2]
         chosen = np.append(chosen, _highest(negatives, margins, n_landmarks - len(chosen)))
         varied = np.repeat(positives[:_DISGUISED_WORDS], _DISGUISES_PER_WORD)
@@ -151,7 +153,7 @@ def _fit_machine(words: Words, is_toxic: np.ndarray, n_landmarks: int, decay: fl
         signs, costs = np.repeat([1.0, 1.0, -1.0], list(map(len, examples))), cost * np.concatenate(weights)
         machine = WordMachine.fit(np.concatenate(examples), signs, costs, Landmarks(words.distinct[chosen], decay))
         margins = machine.margins(words.distinct)
-        negatives = np.union1d(negatives, _highest(clean, margins, _NEGATIVES_PER_FIT))
+        negatives = np.union1d(negatives, _highest(clean, margins, _WORDS_PER_FIT))
     return machine
 
 

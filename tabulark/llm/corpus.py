@@ -3,16 +3,28 @@
 import string
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulark.frames import named, spread
 from tabulark.operators.joins import as_build_side
 from tabulark.storage import stage
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB at a time, unless the session has chosen a size.
+
+    Texts fill the default 64 MB, which is then held several times over outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
 
 def texts_of(docs: DataFrame, **more: Column) -> DataFrame:
     """Narrow a table to ``doc_id``, ``text`` without nulls and ``more`` columns, ready for costly per-row work."""
+    use_small_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit("")).alias("text")
     return spread(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, *named(more)))
 

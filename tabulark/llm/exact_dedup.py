@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabulark.frames import with_fields
 from tabulark.llm.batches import flat_bytes, slices
-from tabulark.llm.corpus import identity, lower_ascii, survivors, with_group_totals
+from tabulark.llm.corpus import identity, lower_ascii, survivors, use_small_batches, with_group_totals
 from tabulark.operators.joins import as_build_side
 from tabulark.storage import stage
 
@@ -60,6 +60,7 @@ def fingerprints(texts: DataFrame, fold_case: bool, chunk_bytes: int, primes: tu
     """Give ``n_bytes``, ``fingerprint`` and ``repeats`` for each ``document`` and its ``text``."""
     if not 0 < chunk_bytes <= _MAX_CHUNK_BYTES:
         raise ValueError(f"A chunk has 1 to {_MAX_CHUNK_BYTES:,} bytes.")
+    use_small_batches(texts.sparkSession)
     is_long = F.octet_length("text") > chunk_bytes
     short, long = (_chunks(texts.where(which), F.col("text"), chunk_bytes) for which in (~is_long, is_long))
     chunks = short.union(long.repartition("document", "offset"))

@@ -78,7 +78,7 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     encoder, compressor = new_encoder(), zstandard.ZstdCompressor(level=1)
     directions = np.random.RandomState(0).standard_normal((2**_BUCKET_BITS, dimensions))
-    for batch in slices(batches, max_bytes=2**21, max_rows=2_000):
+    for batch in slices(batches, max_rows=1_000):
         ids, bounds = encoder.ids(batch["text"])
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         narrow = ids.astype(np.min_scalar_type(ids.max()).newbyteorder("<"))

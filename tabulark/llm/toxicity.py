@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabulark.frames import called_once, shipped, spread
 from tabulark.llm.batches import ranges, slices
-from tabulark.llm.corpus import labelled_sample, texts_of
+from tabulark.llm.corpus import labelled_sample, texts_of, use_small_batches
 from tabulark.llm.subsequence_kernel import MAX_LETTERS, WORD, Landmarks, WordMachine
 
 THRESHOLD = 0.7
@@ -70,6 +70,7 @@ class ToxicityModel:
         words, is_toxic = words_of(sample["text"].combine_chunks()), sample["label"].to_numpy() == 1
         if len(np.unique(is_toxic[words.text])) < 2:
             return cls(None, None)
+        pa.default_memory_pool().release_unused()
         machine = _fit_machine(words, is_toxic, landmarks, decay, cost)
         return cls(machine, _fit_calibration(_evidence(words, machine), is_toxic))
 
@@ -83,6 +84,7 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Keep the rows, with all their columns, that score below the ``threshold``."""
+        use_small_batches(docs.sparkSession)
         return spread(docs).where(self._probability(docs.sparkSession) < threshold)
 
     def _probability(self, spark: SparkSession) -> Column:
@@ -93,7 +95,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
             machine, parts = load_machine(), [np.zeros(0)]
-            for batch in slices([pa.record_batch({"text": texts})], max_bytes=6 * 2**20):
+            for batch in slices([pa.record_batch({"text": texts})], max_bytes=5 * 2**20):
                 words = words_of(batch["text"])
                 has_words = np.bincount(words.text, minlength=words.n_texts) > 0
                 parts.append(has_words * _logistic(_evidence(words, machine) @ calibration))

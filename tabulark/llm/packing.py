@@ -26,7 +26,8 @@ SEQUENCE_LENGTH = 1024
 
 _ID = np.dtype("<u4")
 _BUCKET_BITS = 10
-_TOKENS_PER_RANGE = 2**21
+# Ranges of the curve are dealt to tasks by hash, so it takes many small ones to load the tasks evenly.
+_TOKENS_PER_RANGE = 2**18
 _ENCODED = "doc_id long, curve_key long, doc_tokens long, compressed binary"
 _PIECES = "doc_id long, curve_key long, doc_tokens long, start long, length long, sequence_id long, offset long"
 

@@ -3,10 +3,12 @@
 import string
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulark.frames import named, spread
+from tabulark.frames import collect_bounded, named, spread
+from tabulark.functions.text import recode
 from tabulark.operators.joins import as_build_side
 from tabulark.storage import stage
 
@@ -74,30 +76,27 @@ def survivors(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return untouched.union(rows.groupBy("document").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int, max_rows: int, max_bytes: int) -> DataFrame:
     """Draw whole texts to fit a classifier on: for each label, at most ``max_rows`` texts of ``max_bytes`` in all.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are not drawn, and neither are empty texts.
     Texts are drawn in the order of their hash and copies count once, so the sample depends neither on the
     partitioning nor on a much-copied text. Returns ``label``, ``place`` (from 1 within the label) and ``text``.
     """
-    sized = docs.select("doc_id", identity().alias("document"), F.octet_length("text").alias("size"))
+    sized = docs.select("doc_id", identity().alias("document"), F.octet_length("text").cast("long").alias("size"))
     eligible = sized.where(F.col("size").between(1, max_bytes)).join(labels.dropna(), "doc_id")
-    distinct = eligible.groupBy("label", "document.text_hash", "size").agg(F.min("document").alias("document"))
-    drawing = Window.partitionBy("label").orderBy("text_hash", "size")
-    front = _lowest_hashes(stage(distinct), max_rows)
-    first = front.withColumn("place", F.row_number().over(drawing)).where(F.col("place") <= max_rows)
-    drawn = first.withColumn("filled", F.sum("size").over(drawing)).where(F.col("filled") <= max_bytes)
-    texts = docs.select(identity().alias("document"), "text")
-    found = texts.join(as_build_side(stage(drawn.select("document", "label", "place"))), "document")
-    return found.select("label", "place", "text").distinct()
-
-
-def _lowest_hashes(rows: DataFrame, wanted: int) -> DataFrame:
-    """Keep amply more than the ``wanted`` lowest text hashes of each label, so that no task sorts a whole label."""
-    shares = rows.groupBy("label").agg(((2 * wanted + 100) / F.count("*")).alias("share"))
-    quantile = F.col("text_hash") / 2.0**64 + 0.5
-    return rows.join(as_build_side(stage(shares)), "label").where(quantile <= F.col("share"))
+    distinct = stage(eligible.groupBy("label", "document.text_hash", "size").agg(F.min("document.id").alias("id")))
+    counts = collect_bounded(distinct.groupBy("label").count(), max_labels, "different labels")
+    # Hashes are uniform, so this share of a label's lowest ones holds about twice the rows that are wanted.
+    shares = recode(F.col("label"), {label: (2 * max_rows + 100) / count for label, count in counts})
+    front = distinct.where(F.col("text_hash") / 2.0**64 + 0.5 <= shares if counts else F.lit(False)).toArrow()
+    ordered = front.sort_by([("text_hash", "ascending"), ("size", "ascending")])
+    sizes = ordered.to_pandas().groupby("label")["size"]
+    places = sizes.cumcount().to_numpy() + 1
+    is_drawn = (places <= max_rows) & (sizes.cumsum().to_numpy() <= max_bytes)
+    drawn = docs.sparkSession.createDataFrame(ordered.append_column("place", pa.array(places)).filter(is_drawn))
+    texts = docs.select(identity().alias("document"), "text").select("document.*", "text")
+    return texts.join(F.broadcast(drawn), ["id", "text_hash"]).select("label", "place", "text").distinct()
 
 
 def _matching(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:

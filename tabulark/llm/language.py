@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.frames import collect_bounded, shipped, spread
+from tabulark.frames import shipped, spread
 from tabulark.llm.batches import PlainText, slices
 from tabulark.llm.corpus import labelled_sample, texts_of
 from tabulark.llm.nystrom import whitening
@@ -58,9 +58,8 @@ class LanguageModel:
         the languages, so there must be at least as many. Only they and the normal equations leave the executors.
         """
         labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-        sample = stage(labelled_sample(docs, labels, max_rows_per_language, max_bytes_per_language))
-        found = collect_bounded(sample.select("label").distinct(), landmarks, "languages; ask for more landmarks")
-        languages = sorted(row.label for row in found)
+        sample = stage(labelled_sample(docs, labels, landmarks, max_rows_per_language, max_bytes_per_language))
+        languages = sorted(row.label for row in sample.where(F.col("place") == 1).select("label").collect())
         if not languages:
             return cls([UNDETERMINED], np.zeros((2**_BUCKET_BITS, 1), np.float32), max_gram)
         basis = _landmarks(sample.orderBy("place", "label").limit(landmarks), max_gram)

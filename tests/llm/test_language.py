@@ -63,7 +63,7 @@ def test_nothing_to_learn_from_or_to_predict(corpus):
 def test_the_sample_keeps_its_bounds_on_any_partitioning(corpus, table, max_rows, max_bytes, drawn):
     docs = corpus([(number, f"text {number:05}") for number in range(900)])
     labels = table([(number, int(number < 3)) for number in range(900)], "doc_id long, label int")
-    samples = [labelled_sample(docs.repartition(n), labels, max_rows, max_bytes) for n in (1, 7)]
+    samples = [labelled_sample(docs.repartition(n), labels, 2, max_rows, max_bytes) for n in (1, 7)]
     first, second = (sorted(sample.collect()) for sample in samples)
     assert first == second and [row.label for row in first] == [0] * drawn + [1] * 3
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.frames import local_table, spread
+from tabulark.frames import concurrently, local_table, spread
 from tabulark.operators import inference, quantiles
 from tabulark.operators.lowess import lowess
 from tabulark.operators.panel import declined
@@ -61,12 +61,13 @@ def decline_tables(panel: DataFrame) -> Tables:
     r = sides.groupBy("period").agg(inference.correlation(F.col("ips"), F.col("change")).alias("r"))
     periods = local_table(panel.sparkSession, [[period] for period in PERIODS], "period STRING")
     found = periods.join(tests, "period", "left").join(r, "period", "left")
-    return {
-        "tests": found.fillna(0, ["n_declined", "n_steady"]),
-        "logit": _logit(panel),
-        "curve": _curve(panel),
-        "box_stats": quantiles.box_stats(sides, "ips", by=["period", "side"]),
+    fits = {
+        "logit": lambda: _logit(panel),
+        "curve": lambda: _curve(panel),
+        "box_stats": lambda: quantiles.box_stats(sides, "ips", by=["period", "side"]),
     }
+    fitted = concurrently(panel.sparkSession, lambda fit: fit(), fits.values())
+    return {"tests": found.fillna(0, ["n_declined", "n_steady"]), **dict(zip(fits, fitted))}
 
 
 def _with_changes(panel: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Random forests (Breiman 2001) with exact thresholds.
 
 Trees are independent, so Spark deals them out to tasks. MLlib's forest shuffles full statistics for every node
-instead, although most nodes of a deep tree hold a handful of rows, and it takes ten times as long for such trees.
+instead, although most nodes of a deep tree hold a handful of rows, and it takes several times as long for such trees.
 """
 
 import math

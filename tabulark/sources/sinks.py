@@ -1,13 +1,15 @@
 """Writers for results, exports and stored tables.
 
-Results are published: every run adds a folder ``run=<number>`` and leaves earlier ones alone. Only the two writers
-whose purpose is to replace something, :func:`export_csv` and :func:`replace_table`, overwrite.
+Results are published: every run adds a folder ``run=<number>`` and leaves earlier ones alone. The two writers whose
+purpose is to replace something, :func:`export_csv` and :func:`replace_table`, keep what they replace beside the new
+folder, as ``<name>.replaced/run=<number>``. No writer deletes anything.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,16 +86,30 @@ def part_notes(spark: SparkSession, folder: str) -> dict | None:
 def export_csv(df: DataFrame, path: str) -> None:
     """Replace the export at ``path`` by comma-separated files with a header. Missing values are left empty."""
     untrimmed = df.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    untrimmed.csv(path, mode="overwrite", header=True, escape='"')
+    with _replacing(df.sparkSession, path) as pending:
+        untrimmed.csv(pending, header=True, escape='"')
     log.info("Exported %s", path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole Parquet table at ``path``, earlier partitions included, and return what it now holds."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    with _replacing(df.sparkSession, path) as pending:
+        df.write.parquet(pending, partitionBy=list(partition_by))
     log.info("Replaced %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
 
 
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Name a new folder to write to, which takes the place of ``path`` only if the ``with`` block succeeds."""
+    path = path.rstrip("/")
+    pending, archive = f"{path}.pending-{uuid.uuid4().hex}", f"{path}.replaced"
+    yield pending
+    if storage.exists(spark, path):
+        storage.make_folder(spark, archive)
+        storage.rename(spark, path, f"{archive}/{next_run(spark, archive)}")
+    storage.rename(spark, pending, path)
+
+
 def _run_numbers(spark: SparkSession, path: str) -> list[int]:
     return [int(name.removeprefix(_RUN)) for name in storage.child_names(spark, path) if name.startswith(_RUN)]

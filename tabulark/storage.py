@@ -93,6 +93,13 @@ def count_files(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"Could not create {path}.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that doesn't exist yet."""
     system, location = _locate(spark, path)

@@ -94,6 +94,21 @@ def test_replacing_a_table_drops_its_earlier_partitions(table, tmp_path):
     assert rows_of(replace_table(table([(2, "new")], ROWS), str(tmp_path), partition_by=["source"])) == [(2, "new")]
 
 
+def test_a_table_can_be_replaced_by_a_query_of_itself_and_its_earlier_rows_are_kept(spark, table, tmp_path):
+    stored = replace_table(table([(1, "a"), (2, "b"), (3, "c")], ROWS), f"{tmp_path}/rows")
+    for least in (2, 3):
+        stored = replace_table(stored.where(f"source >= {least}"), f"{tmp_path}/rows/")
+    assert rows_of(stored) == [(3, "c")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows.replaced").groupBy("run").count(), "run") == [(1, 3), (2, 2)]
+
+
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, table, tmp_path):
+    replace_table(table([(1, "old")], ROWS), f"{tmp_path}/rows")
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(spark.range(1).selectExpr("string(raise_error('made-up failure')) AS note"), f"{tmp_path}/rows")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows")) == [(1, "old")]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get(storage.CHECKPOINT_SETTING) in storage.stage(spark.range(1)).inputFiles()[0]
 

@@ -2,14 +2,13 @@
 
 A series' state is its latest day, which further quotes may still correct, and its running averages before that day.
 Quotes that arrive in order advance the state without any look at the history. A quote for an earlier day changes all
-averages after it, so daily prices are kept too, and only such a series is replayed from them.
+averages after it, so daily prices are kept too, and only such a series is replayed from them. Their parts are merged
+as they pile up, which drops corrected prices and keeps the files that a replay opens few.
 
 Both are tables rather than Spark's state store: a batch can then shrink to one row per day before any shuffle, whereas
 a stateful operator would send all quotes of a busy series through one task.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,11 +17,12 @@ from tabulark.operators.joins import as_build_side
 from tabulark.operators.reshape import stack
 from tabulark.operators.smoothing import MOMENTUM_STATE, momentum
 from tabulark.plans.market.inputs import DAY_ORDER, QUOTE_SCHEMA, SERIES, by_day, trading_days
+from tabulark.sources.growing_table import GrowingTable
 from tabulark.sources.keyed_table import KeyedTable
-from tabulark.sources.sinks import add_part
 from tabulark.storage import scratch_space, stage
 from tabulark.streaming.arrivals import Arrivals
 
+_DAY_SCHEMA = "series_id BIGINT, trade_date DATE, quote_id BIGINT, last_price DOUBLE"
 _STATE_SCHEMA = (
     "series_id BIGINT, n_days BIGINT, trade_date DATE, last_price DOUBLE, rsi DOUBLE, macd DOUBLE, macd_signal DOUBLE, "
     f"quote_id BIGINT, before {MOMENTUM_STATE}"
@@ -41,10 +41,8 @@ def apply_quotes(quotes: DataFrame, state_dir: str) -> None:
 
     The highest quote id of a day wins, so applying a batch twice, or batches in another order, gives the same rows.
     """
-    spark, arrived, part = quotes.sparkSession, trading_days(quotes, "last_price"), uuid.uuid4().hex
-    add_part(arrived.sortWithinPartitions(*SERIES), f"{state_dir}/days", part)
-    stored_days, table = spark.read.schema(arrived.schema).option("recursiveFileLookup", True), _state(spark, state_dir)
-    days = stored_days.parquet(f"{state_dir}/days/{part}")
+    prices, table = _prices(quotes.sparkSession, state_dir), _state(quotes.sparkSession, state_dir)
+    days = prices.append(quotes)
     touched = days.groupBy(SERIES).agg(F.min("trade_date").alias("first_date"))
 
     def updated(known: DataFrame | None) -> DataFrame:
@@ -55,13 +53,14 @@ def apply_quotes(quotes: DataFrame, state_dir: str) -> None:
         sources = [days, in_order.select(days.columns)]
         if late_ids := [row.series_id for row in late.take(_FEW_SERIES + 1)]:
             # A few series become a filter, with which the scan skips most of each sorted file. Many need a join.
-            history, are_few = stored_days.parquet(f"{state_dir}/days"), len(late_ids) <= _FEW_SERIES
+            history, are_few = prices.read(), len(late_ids) <= _FEW_SERIES
             is_wanted = F.col("series_id").isin(late_ids)
             sources.append(history.where(is_wanted) if are_few else history.join(as_build_side(late), SERIES, "semi"))
         return _advanced(trading_days(stack(sources), "last_price").join(in_order[[*SERIES, "before"]], SERIES, "left"))
 
     with scratch_space():
         table.update(days, updated)
+    prices.compact()
 
 
 def current_indicators(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -69,6 +68,13 @@ def current_indicators(spark: SparkSession, state_dir: str) -> DataFrame:
     return _state(spark, state_dir).read().drop("quote_id", "before")
 
 
+def _prices(spark: SparkSession, state_dir: str) -> GrowingTable:
+    def daily(quotes: DataFrame) -> DataFrame:
+        return trading_days(quotes, "last_price").sortWithinPartitions(*SERIES)
+
+    return GrowingTable(spark, f"{state_dir}/days", _DAY_SCHEMA, daily)
+
+
 def _state(spark: SparkSession, state_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{state_dir}/series", _STATE_SCHEMA, "series_id")
 

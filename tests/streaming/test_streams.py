@@ -122,6 +122,25 @@ def test_quotes_in_order_need_no_history_and_rewrite_only_their_buckets(spark, s
     np.testing.assert_allclose(found[numbers], latest[numbers], atol=1e-11)
 
 
+def test_a_late_quote_is_replayed_from_the_merged_history_alone(spark, small_dir, table, tmp_path):
+    def apply(quotes):
+        rows = [tuple(row.values()) for row in quotes]
+        apply_quotes(table(rows, "quote_id LONG, series_id LONG, trade_date DATE, last_price DOUBLE"), str(tmp_path))
+
+    on_time, late = [quote(day, 1, day, 50.0 + day % 7) for day in range(40)], [quote(900, 1, 3, 70.0)]
+    for first in range(0, 40, 5):
+        apply(on_time[first : first + 6])
+    assert spark.read.parquet(f"{tmp_path}/days/run=9").count() == 40
+    for file in (tmp_path / "days").glob("run=[1-8]/*.parquet"):
+        file.write_bytes(b"made-up damage, on which any read would fail")
+    apply(late)
+
+    days = market.rsi_macd(spark, write_tables(tmp_path / "all", small_dir, market_quotes=on_time + late))
+    numbers = ["last_price", "rsi", "macd", "macd_signal"]
+    found = frame_of(current_indicators(spark, str(tmp_path)), "series_id")
+    np.testing.assert_allclose(found[numbers], frame_of(days, "trade_date").tail(1)[numbers], atol=1e-11)
+
+
 def test_late_quotes_and_corrections_give_the_batch_indicators(spark, small_dir, arrivals, arrive, tmp_path):
     on_time = [quote(100 + day, 1, day, 50.0 + day % 7) for day in range(1, 40)] + [quote(500, 2, 0, 9.0)]
     afterwards = [quote(900, 1, 0, 70.0), quote(901, 1, 30, 20.0), quote(3, 1, 35, 1.0), quote(902, 1, 39, 0.0)]

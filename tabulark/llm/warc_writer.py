@@ -25,8 +25,13 @@ _SAMPLE_PAGES, _SAMPLE_PAGE_BYTES = 1_000, 2**14
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 1_000, date: datetime | None = None) -> None:
-    """Write one record for each row of ``page_id``, ``url`` and ``html`` into a new folder, a file per task.
+def write_archives(
+    pages: DataFrame, path: str, revisit_bytes: int = 1_000, date: datetime | None = None, file_bytes: int = 2**25
+) -> None:
+    """Write one record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
+
+    A file ends with the record that brings it to ``file_bytes``, so that its size doesn't depend on the partitioning
+    and Spark can load it from any store.
 
     Of equal payloads of at least ``revisit_bytes``, the one with the largest id is stored as a response, and the others
     are revisits of it. A null html is empty, a null or empty url is ``about:blank``, and a null id is smaller than any
@@ -40,12 +45,13 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 1_000, date
     grouped = with_group_totals(digests, ["digest"], original=(F.max, F.col("document")))
     revisits = storage.stage(grouped.where(F.col("document") != F.col("original")).drop("digest"))
 
-    compress = partial(_compress, dictionary=_dictionary(rows, pages.count(), stamp), stamp=stamp)
-    frames = rows.join(as_build_side(revisits), "document", "left").mapInArrow(compress, "frames binary")
+    compress = partial(_compress, dictionary=_dictionary(rows, pages.count(), stamp), stamp=stamp, limit=file_bytes)
+    files = rows.join(as_build_side(revisits), "document", "left").mapInArrow(compress, "frames binary")
     # Spark's text writer copies bytes unchanged and commits files safely on any store, whichever tasks are lost.
     # It has to put a separator after each row, and an empty skippable frame is one that all readers ignore.
     separator = struct.pack("<II", SKIPPABLE_MAGIC, 0).decode("ascii")
-    frames.select(F.col("frames").cast("string")).write.text(path, compression="none", lineSep=separator)
+    writer = files.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.text(path, compression="none", lineSep=separator)
     for name in storage.child_names(spark, path):
         if name.endswith(".txt"):
             storage.rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{SUFFIX}")
@@ -85,16 +91,20 @@ def _dictionary(rows: DataFrame, n_rows: int, stamp: str) -> bytes:
     return zstandard.train_dictionary(_DICTIONARY_BYTES, records, k=1024, d=8).as_bytes()
 
 
-def _compress(batches: Iterator[pa.RecordBatch], dictionary: bytes, stamp: str) -> Iterator[pa.RecordBatch]:
-    """Give the frames of one file: the dictionary, then one for each record."""
+def _compress(batches: Iterator[pa.RecordBatch], dictionary: bytes, stamp: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Give one row per file with its frames: the dictionary, then one for each record."""
     trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(dict_data=trained, write_checksum=True)
     packed = zstandard.compress(dictionary)
-    frames = [struct.pack("<II", DICTIONARY_MAGIC, len(packed)), packed] if dictionary else []
+    head, frames = struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed if dictionary else b"", bytearray()
     for batch in slices(batches, column="payload"):
-        frames += [compressor.compress(_record(stamp, **row)) for row in batch.to_pylist()]
-        yield pa.record_batch({"frames": [b"".join(frames)]})
-        frames = []
+        for row in batch.to_pylist():
+            frames += compressor.compress(_record(stamp, **row))
+            if len(head) + len(frames) >= limit:
+                yield pa.record_batch({"frames": [head + frames]})
+                frames.clear()
+    if frames:
+        yield pa.record_batch({"frames": [head + frames]})
 
 
 def _record(stamp: str, document: dict, url: str | None, payload: bytes, original: dict | None = None) -> bytes:

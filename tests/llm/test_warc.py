@@ -104,6 +104,16 @@ def test_written_files_suit_a_plain_zstandard_decoder(corpus, tmp_path):
     assert content.count(b"WARC/1.1\r\n") == 100
 
 
+def test_large_partitions_are_cut_into_files_that_each_hold_the_dictionary(spark, corpus, tmp_path):
+    rows = [(seed, "u", prose(seed, 400)) for seed in range(400)]
+    write_archives(corpus(rows, PAGES), str(tmp_path / "out"), file_bytes=40_000)
+    files = [file.read_bytes() for file in (tmp_path / "out").glob("*.warc.zst")]
+    assert len(files) > 2 * spark.sparkContext.defaultParallelism
+    assert all(len(file) < 42_000 and file.startswith(struct.pack("<I", 0x184D2A5D)) for file in files)
+    pages = archived_pages(read_archives(spark, str(tmp_path / "out")))
+    assert sorted(map(tuple, pages.select("page_id", "url", "html").collect())) == rows
+
+
 def test_no_rows(spark, corpus, tmp_path):
     write_archives(corpus([], PAGES), str(tmp_path / "out"))
     assert archived_pages(read_archives(spark, str(tmp_path / "out"))).isEmpty()

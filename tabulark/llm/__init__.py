@@ -2,5 +2,6 @@
 
 Each operator reads only the columns it names, usually ``doc_id`` and ``text``, so other columns can have any name.
 A null text counts as empty, every text is processed whole, and a table without rows gives a result without rows.
+Bytes that aren't UTF-8 are read as U+FFFD, but filters, exact comparison and archives keep them as they are.
 The operators' docstrings say what becomes of null ids, ties and repeated rows. ``jobs`` applies them to stored tables.
 """

@@ -24,10 +24,15 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, "4m")
 
 
+def readable(text: Column | str) -> Column:
+    """A text that Python can decode: empty for null, and with U+FFFD for bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def texts_of(docs: DataFrame, **more: Column) -> DataFrame:
-    """Narrow a table to ``doc_id``, ``text`` without nulls and ``more`` columns, ready for costly per-row work."""
+    """Narrow a table to ``doc_id``, a :func:`readable` ``text`` and ``more`` columns, ready for costly per-row work."""
     use_small_batches(docs.sparkSession)
-    text = F.coalesce("text", F.lit("")).alias("text")
+    text = readable("text").alias("text")
     return spread(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, *named(more)))
 
 
@@ -95,7 +100,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int, max_row
     places = sizes.cumcount().to_numpy() + 1
     is_drawn = (places <= max_rows) & (sizes.cumsum().to_numpy() <= max_bytes)
     drawn = docs.sparkSession.createDataFrame(ordered.append_column("place", pa.array(places)).filter(is_drawn))
-    texts = docs.select(identity().alias("document"), "text").select("document.*", "text")
+    texts = docs.select(identity().alias("document"), readable("text").alias("text")).select("document.*", "text")
     return texts.join(F.broadcast(drawn), ["id", "text_hash"]).select("label", "place", "text").distinct()
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabulark.frames import with_fields
 from tabulark.llm.batches import PlainText, bounds_of, portions, ranges, slices
-from tabulark.llm.corpus import identity, texts_of, without
+from tabulark.llm.corpus import identity, readable, texts_of, without
 
 ERROR_RATE = 0.1
 
@@ -98,7 +98,7 @@ def _myers(columns: Iterable, distance: int | np.ndarray, top: int | np.ndarray)
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     """Stream the distinct items in blocks. There is always one block, even if it is empty."""
     block, size = [], 0
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), readable("text")).distinct()
     for item_id, text in items.toLocalIterator():
         if size >= block_chars:
             yield block

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.frames import called_once, collect_bounded, local_table, spread
+from tabulark.llm.corpus import readable
 from tabulark.llm.html_blocks import FlatPage
 
 FEATURES = (
@@ -93,10 +94,10 @@ def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
 
     @F.arrow_udf("string")
     def main_texts(htmls: pa.Array) -> pa.Array:
-        return pa.array((main_text(html.as_py() or "") for html in htmls), pa.string())
+        return pa.array((main_text(html.as_py()) for html in htmls), pa.string())
 
     rows = spread(pages.select("page_id", "url", "html"))
-    extracted = rows.select("page_id", "url", called_once(main_texts)("html").alias("text"))
+    extracted = rows.select("page_id", "url", called_once(main_texts)(readable("html")).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -108,12 +109,13 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = [
                 (*values, block.text.startswith(MAIN_SIGN))
-                for page in map(FlatPage, batch["html"].drop_null().to_pylist())
+                for page in map(FlatPage, batch["html"].to_pylist())
                 for block, values in zip(page.blocks, block_features(page))
             ]
             yield pa.record_batch(list(np.array(rows, float).reshape(-1, len(names)).T), names)
 
-    return pages.select("html").mapInArrow(flatten, ", ".join(f"{name} double" for name in names))
+    schema = ", ".join(f"{name} double" for name in names)
+    return pages.select(readable("html").alias("html")).mapInArrow(flatten, schema)
 
 
 def example_pages(spark: SparkSession) -> DataFrame:

@@ -46,7 +46,7 @@ def near_duplicates(
     the one with the smallest id. A null id names a group only if it has no other. Texts without words have the
     fingerprint 0 and are linked like any other.
     """
-    hashed = texts_of(docs).select(identity().alias("document"), simhash(F.col("text"), shingle_words))
+    hashed = texts_of(docs, document=identity()).select("document", simhash(F.col("text"), shingle_words))
     documents = stage(hashed.groupBy("document", "fingerprint").agg(F.count("*").alias("repeats")))
     components = connected_components(ball_links(documents, max_distance)).toDF("fingerprint", "component")
     placed = documents.join(components, "fingerprint", "left")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabulark.frames import col
 from tabulark.llm.batches import bounds_of, owners, ranges, slices
-from tabulark.llm.corpus import texts_of
+from tabulark.llm.corpus import readable, texts_of
 from tabulark.llm.tokenizer import Encoder, shipped_encoder
 
 Rule = Literal["first", "last", "majority", "proportional"]
@@ -46,9 +46,10 @@ def count_tokens(
     if rule not in get_args(Rule):
         raise ValueError(f"The rule must be one of {get_args(Rule)}, not {rule!r}.")
     nothing = F.array(_section(F.lit(None), F.lit("")))
-    listed = docs.select("doc_id", sections.alias("sections"))
+    mended = F.transform(sections, lambda section: _section(section["name"], readable(section["text"])))
+    listed = docs.select("doc_id", mended.alias("sections"))
     filled = listed.withColumn("sections", F.when(F.array_size("sections") > 0, F.col("sections")).otherwise(nothing))
-    lengths = F.transform("sections.text", lambda text: F.zeroifnull(F.length(text)))
+    lengths = F.transform("sections.text", F.length)
     whole = filled.withColumn("text", F.array_join("sections.text", ""))
     attribute = partial(_attribute, new_encoder=shipped_encoder(docs.sparkSession, tokenizer_file), rule=rule)
     return texts_of(whole, names=F.col("sections.name"), lengths=lengths).mapInArrow(attribute, _COUNTS)

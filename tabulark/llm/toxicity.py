@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabulark.frames import called_once, shipped, spread
 from tabulark.llm.batches import ranges, slices
-from tabulark.llm.corpus import labelled_sample, texts_of, use_small_batches
+from tabulark.llm.corpus import labelled_sample, readable, texts_of, use_small_batches
 from tabulark.llm.subsequence_kernel import MAX_LETTERS, WORD, Landmarks, WordMachine
 
 THRESHOLD = 0.7
@@ -101,7 +101,7 @@ class ToxicityModel:
                 parts.append(has_words * _logistic(_evidence(words, machine) @ calibration))
             return pa.array(np.concatenate(parts))
 
-        return called_once(probabilities)(F.coalesce("text", F.lit("")))
+        return called_once(probabilities)(readable("text"))
 
 
 def words_of(texts: pa.Array) -> Words:

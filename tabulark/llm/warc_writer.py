@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabulark import storage
 from tabulark.frames import spread
 from tabulark.llm.batches import slices
-from tabulark.llm.corpus import identity, with_group_totals
+from tabulark.llm.corpus import identity, readable, with_group_totals
 from tabulark.llm.warc_reader import DICTIONARY_MAGIC, SKIPPABLE_MAGIC, SUFFIX
 from tabulark.operators.joins import as_build_side
 
@@ -38,8 +38,8 @@ def write_archives(
     other. Repeats of a row get equal records. All records bear the ``date``, by default the present.
     """
     spark, stamp = pages.sparkSession, f"{(date or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    rows = spread(pages.select(identity("page_id", "html").alias("document"), "url", payload))
+    url, payload = readable("url").alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    rows = spread(pages.select(identity("page_id", "html").alias("document"), url, payload))
     large = rows.where(F.octet_length("payload") >= revisit_bytes)
     digests = storage.stage(large.select("document", F.unhex(F.sha2("payload", 256)).alias("digest")).distinct())
     grouped = with_group_totals(digests, ["digest"], original=(F.max, F.col("document")))
@@ -107,7 +107,7 @@ def _compress(batches: Iterator[pa.RecordBatch], dictionary: bytes, stamp: str,
         yield pa.record_batch({"frames": [head + frames]})
 
 
-def _record(stamp: str, document: dict, url: str | None, payload: bytes, original: dict | None = None) -> bytes:
+def _record(stamp: str, document: dict, url: str, payload: bytes, original: dict | None = None) -> bytes:
     http_head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http_head.encode() + (b"" if original else payload)
     fields = {

@@ -4,8 +4,9 @@ Two fingerprints are within a radius exactly if some variant lies within half th
 fingerprint emits its whole half-radius ball, 2,081 variants for radius 4, and equal variants meet in a shuffle.
 
 Variants are routed by their lowest bits, and those of one fingerprint that share a route travel as one row, a bundle,
-which the receiving task unfolds. That shuffles 137 rows instead of 2,081. A route with too many variants for a task is
-split by further bits, if need be until it is a single variant, which only 2,081 fingerprints can reach.
+which the receiving task unfolds. That shuffles 137 rows instead of 2,081. Larger corpora need more routes, and so more
+rows: 407 at twenty billion fingerprints. A route that still has too many variants for a task is split by further bits,
+if need be until it is a single variant, which only 2,081 fingerprints can reach.
 """
 
 import math
@@ -32,7 +33,7 @@ MAX_ROUTE_VARIANTS = 2**19
 
 _BITS = 64
 _SEED = 42
-_ROUTE_WIDTHS = range(16, _BITS + 1, 8)
+_LEAST_ROUTE_BITS, _BITS_PER_SPLIT = 16, 8
 _HASHES_AT_ONCE = 2**15
 
 
@@ -90,7 +91,7 @@ def ball_links(prints: DataFrame, radius: int, max_route_variants: int = MAX_ROU
     """
     half, settled, decided = (radius + 1) // 2, [], 0
     bundles = stage(prints.select("fingerprint").distinct()).withColumn("flips", F.lit(0).cast("long"))
-    for width in _ROUTE_WIDTHS:
+    for width in route_widths(bundles.count() * _ball_size(_BITS, half), max_route_variants):
         bundles = _routed(spread(bundles), range(decided, width), half)
         sizes = F.lit([_ball_size(_BITS - width, half - used) for used in range(half + 1)])
         loads = bundles.groupBy("route").agg(F.sum(sizes[F.bit_count("flips")]).alias("variants"))
@@ -104,6 +105,12 @@ def ball_links(prints: DataFrame, radius: int, max_route_variants: int = MAX_ROU
     return met.mapInArrow(partial(_meet, radius=radius, max_variants=max_route_variants), "a long, b long")
 
 
+def route_widths(n_variants: int, max_route_variants: int) -> list[int]:
+    """Give the numbers of bits to route by: first enough to leave the average route half empty, then ever more."""
+    first = max((2 * n_variants // max_route_variants).bit_length(), _LEAST_ROUTE_BITS)
+    return [*range(first, _BITS, _BITS_PER_SPLIT), _BITS]
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))

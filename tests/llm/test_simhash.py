@@ -8,7 +8,7 @@ import xxhash
 
 from tabulark.llm import jobs
 from tabulark.llm.components import connected_components
-from tabulark.llm.simhash import ball_links, drop_near_duplicates, near_duplicates
+from tabulark.llm.simhash import ball_links, drop_near_duplicates, near_duplicates, route_widths
 from tests.llm.conftest import LONG_TEXT, ODD_ROWS
 
 MASK = 2**64 - 1
@@ -53,6 +53,19 @@ def test_links_connect_what_all_close_pairs_connect(table, small_batches, radius
     assert components(prints, links) == within(prints, radius)
 
 
+def test_the_wider_routes_of_a_large_corpus_connect_the_same(table, monkeypatch):
+    monkeypatch.setattr("tabulark.llm.simhash.route_widths", lambda *_: [27, 35, 64])
+    prints = wandering_prints(5)
+    links = ball_links(table([(value,) for value in prints], "fingerprint long"), 4, 3_000).collect()
+    assert components(prints, links) == within(prints, 4)
+
+
+@pytest.mark.parametrize("n_prints, first", [(0, 16), (10**6, 16), (30 * 10**6, 18), (20 * 10**9, 28)])
+def test_routes_grow_in_number_with_the_corpus(n_prints, first):
+    widths = route_widths(2_081 * n_prints, 2**19)
+    assert (widths[0], widths[-1]) == (first, 64) and widths == sorted(set(widths))
+
+
 def test_components_follow_long_chains_and_hubs(table):
     links = [*pairwise(range(150)), *[(1000, 1001 + spoke) for spoke in range(300)], (-5, -6), (-6, -5)]
     found = dict(connected_components(table(links, "a long, b long")).collect())

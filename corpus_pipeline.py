@@ -3,18 +3,28 @@
 The folder ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage but the last returns the
 rows it keeps, unchanged and with all their columns. In each, a null text counts as empty, a null id is no reason to
 drop a row, texts are read whole, and no rows in give no rows out.
+
+From the command line: ``python corpus_pipeline.py corpus training_sequences --data-dir DIR --out-dir DIR``.
 """
 
+import logging
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulark.cli import main
 from tabulark.llm.decontamination import drop_contaminated
 from tabulark.llm.exact_dedup import drop_exact_duplicates
-from tabulark.llm.packing import pack_documents
+from tabulark.llm.packing import assemble_sequences, pack_documents
 from tabulark.llm.simhash import drop_near_duplicates
 from tabulark.llm.toxicity import ToxicityModel
 from tabulark.sources.tables import read_table
 from tabulark.storage import fresh_folder, scratch_space
 
+__all__ = ["training_sequences"]
+
+log = logging.getLogger("tabulark.llm.pipeline")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the stored labelled documents, and drop all that score 0.7 or more. Repeated rows go together."""
@@ -59,4 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_space():
             step(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
+        if log.isEnabledFor(logging.INFO):
+            log.info("Stage %s wrote %d rows to %s", name, docs.count(), folder)
     return docs
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and pack the corpus, and give one row of token ids per training sequence."""
+    return assemble_sequences(run(spark, data_dir))
+
+
+if __name__ == "__main__":
+    main(subjects={"corpus": sys.modules[__name__]})

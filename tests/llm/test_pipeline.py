@@ -1,8 +1,10 @@
 import pytest
 
 import corpus_pipeline
+from tabulark.cli import main
 from tabulark.storage import stage
 from tests.llm.conftest import ODD_ROWS, plain_tokenizer, prose
+from tests.support import stored
 
 # The benchmark item and the insult are made up for the test.
 ITEM = "How many wheels do seven bicycles and two tricycles have between them?"
@@ -41,3 +43,12 @@ def test_each_stage_drops_just_its_own_cases(spark, corpus, data_dir):
 def test_an_empty_corpus_gives_no_pieces(spark, corpus, data_dir):
     corpus([]).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+def test_the_command_writes_full_sequences_and_reports_each_stage(spark, small_dir, tmp_path, caplog):
+    folders = ["--data-dir", small_dir, "--out-dir", str(tmp_path)]
+    main(["corpus", "training_sequences", *folders], {"corpus": corpus_pipeline})
+    sequences = stored(tmp_path, "result").sort_values("sequence_id")
+    assert sequences.sequence_id.tolist() == list(range(len(sequences)))
+    assert set(sequences.n_tokens[:-1]) == set(sequences.ids[:-1].map(len)) == {1024}
+    assert all(f"Stage {name} wrote" in caplog.text for name, _ in corpus_pipeline.STAGES)

@@ -1,6 +1,6 @@
 """The one bound on training, and fitting many independent models side by side within it.
 
-Trees, networks, kernel machines and neighbours are fitted on about ``spark.tabulark.maxFitRows`` labelled rows at most.
+Trees, networks and kernel machines are fitted on about ``spark.tabulark.maxFitRows`` labelled rows at most.
 Thresholds and everything else are then taken from all fitted rows, and every row of a table is scored.
 """
 

@@ -195,6 +195,17 @@ def test_neighbours_are_exact_with_ties_copies_and_outliers(examples, rng, n_tra
     np.testing.assert_allclose(found[["prediction", "votes", "distance"]], expected)
 
 
+@pytest.mark.parametrize("fit_rows", [20, 300], ids=["crowded regions", "many regions"])
+def test_neighbours_come_from_all_rows_beyond_the_fit_bound(examples, rng, limit, fit_rows):
+    limit(FIT_ROWS, fit_rows)
+    points, queries = ((rng.normal(size=(n, 4)) * [10, 3, 1, 1]).round() for n in (900, 400))
+    labels = rng.integers(0, 3, 900)
+    model = fit_neighbours(examples(points, labels), "id", n_classes=3, cell_rows=2)
+    found = frame_of(model.score(examples(queries, np.zeros(400))), "id")
+    expected = [brute_force.neighbours(points, np.arange(900), labels, query) for query in queries]
+    np.testing.assert_allclose(found[["prediction", "votes", "distance"]], expected)
+
+
 def test_kernel_classifier_learns_a_ring_with_calibrated_probabilities(examples, rng):
     model = fit_kernel(examples(*ring(rng, 1500)), n_classes=2)
     found = frame_of(model.score(examples(*ring(rng, 1500))))

@@ -7,6 +7,7 @@ by the same argument some stretch of ``n`` pieces has fewer than ``n`` edits (Na
 Neither step loses a match. The corpus is scanned in place, once for each block of the benchmark.
 """
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
@@ -24,12 +25,14 @@ from tabulark.llm.batches import PlainText, bounds_of, portions, ranges, slices
 from tabulark.llm.corpus import identity, readable, texts_of, without
 
 ERROR_RATE = 0.1
+MIN_CHARS = 20
 
 _WORD_BITS = 64
 _PIECES_PER_STRETCH = 4
 # The bulk test tells characters apart by their remainder only, which can lower a distance but never raise it.
 _SYMBOLS = 128
 _HITS_AT_ONCE = 2**14
+_UNSPACED_SCRIPTS = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH", "THAI", "LAO", "KHMER", "MYANMAR")
 _MATCH_COLUMNS = ("item_id", "distance", "max_edits", "item_chars")
 _MATCH_FIELDS = ", ".join(f"{name} long" for name in _MATCH_COLUMNS)
 
@@ -40,15 +43,16 @@ def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
-    min_chars: int = 20,
+    min_chars: int = MIN_CHARS,
     block_chars: int = 2_000_000,
 ) -> DataFrame:
     """Find the items (``item_id``, ``text``) of ``benchmark`` that documents contain within an error budget.
 
     Texts are compared as lower-case letters and digits, with one space for anything between them. An item of ``n``
-    such characters may differ by ``floor(error_rate * n)`` insertions, deletions and substitutions. Null items and
-    those shorter than ``min_chars`` match nothing, as they would be found by chance. At most ``block_chars``
-    characters of the benchmark, plus one item, are held and broadcast at a time.
+    such characters may differ by ``floor(error_rate * n)`` insertions, deletions and substitutions. One shorter than
+    ``min_chars`` would be found by chance that way, so it must occur unedited and, in scripts that put spaces between
+    words, as whole words. Items without a letter or digit match nothing. At most ``block_chars`` characters of the
+    benchmark, plus one item, are held and broadcast at a time.
 
     Returns one row per document and item found: ``doc_id``, ``item_id``, the least ``distance``, ``max_edits``,
     ``item_chars`` and the identity ``document``. Null ids pass through. A repeated document row gives its matches
@@ -64,9 +68,11 @@ def benchmark_matches(
     return matches.select(F.col("document.id").alias("doc_id"), *_MATCH_COLUMNS, "document")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_chars: int = MIN_CHARS
+) -> DataFrame:
     """Keep the rows, with all their columns, in which :func:`benchmark_matches` finds no item."""
-    return without(docs, benchmark_matches(docs, benchmark, error_rate))
+    return without(docs, benchmark_matches(docs, benchmark, error_rate, min_chars))
 
 
 def least_distance(pattern: str, text: str) -> int:
@@ -112,6 +118,13 @@ def _as_text(codes: np.ndarray) -> str:
     return codes.tobytes().decode("utf-32-le")
 
 
+def _as_whole_words(item: str) -> str:
+    """Add a space at each end of an item where its script marks the end of a word with one."""
+    ends = (unicodedata.name(character, "") for character in (item[0], item[-1]))
+    before, after = ("" if name.startswith(_UNSPACED_SCRIPTS) else " " for name in ends)
+    return before + item + after
+
+
 class _PieceIndex:
     """The pieces of some items. A use of a piece is the stretch it lies in and how far into that it ends."""
 
@@ -175,13 +188,13 @@ def _search(
     plain = PlainText(digits=True)
     codes, bounds = plain(pa.array([text for _, text in block.value], pa.string()))
     cleaned = [_as_text(codes[start:end]).strip() for start, end in pairwise(bounds)]
-    usable = [(item_id, item) for (item_id, _), item in zip(block.value, cleaned) if len(item) >= min_chars]
+    usable = [(item_id, item) for (item_id, _), item in zip(block.value, cleaned) if item]
     if not usable:
         return
     item_ids, items = zip(*usable)
     item_ids, lengths = pa.array(item_ids, pa.int64()), np.array([len(item) for item in items])
-    budgets = (error_rate * lengths).astype(np.int64)
-    index = _PieceIndex(list(items), budgets.tolist())
+    budgets = np.where(lengths < min_chars, 0, error_rate * lengths).astype(np.int64)
+    index = _PieceIndex([_as_whole_words(item) if len(item) < min_chars else item for item in items], budgets.tolist())
     for batch in slices(batches):
         if found := index.distances(*plain(batch["text"])):
             docs, hit = np.array(list(found)).T

@@ -67,10 +67,23 @@ def test_odd_rows_and_odd_items(corpus, table):
     docs = corpus([*ODD_ROWS, *halves, *leaks])
     benchmark = table([(None, QUESTION), (None, QUESTION), (2, None), (3, ""), (4, "one"), (5, "?" * 40)], ITEMS)
     found = [row[:3] for row in benchmark_matches(docs, benchmark).collect()]
-    assert sorted(found, key=str) == [(20, None, 1), (8, None, 0), (8, None, 0), (None, None, 0)]
+    questions = [(20, None, 1), (8, None, 0), (8, None, 0), (None, None, 0)]
+    words = [(doc_id, 4, 0) for doc_id in (4, 5, 8, 8, 20, 22, None)]
+    assert sorted(found, key=str) == sorted(questions + words, key=str)
     left = drop_contaminated(docs, benchmark)
     assert left.dtypes == docs.dtypes
-    assert sorted((row[:2] for row in left.collect()), key=str) == sorted(ODD_ROWS + halves, key=str)
+    clean = [row for row in ODD_ROWS + halves if row[0] not in (4, 5, 22)]
+    assert sorted((row[:2] for row in left.collect()), key=str) == sorted(clean, key=str)
+
+
+def test_short_items_match_unedited_and_as_whole_words(corpus, table):
+    leaks = ["Who wrote Hamlet?", "Quiz: WHO wrote\nHamlet, and when?", "请问谁写了红楼梦呢"]
+    others = ["who wrote hamlets", "xwho wrote hamlet", "who wrote hamlat", "who wrote", "hamlet"]
+    docs, benchmark = corpus(enumerate(leaks + others)), table([(1, leaks[0]), (2, "谁写了红楼梦？")], ITEMS)
+    found = sorted(row[:5] for row in benchmark_matches(docs, benchmark).collect())
+    assert found == [(0, 1, 0, 0, 16), (1, 1, 0, 0, 16), (2, 2, 0, 0, 6)]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [3, 4, 5, 6, 7]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark, min_chars=10).collect()) == [6, 7]
 
 
 def test_empty_tables(corpus, table):

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tabulark.functions import windows
 from tabulark.plans import health, market, students, survey, wine
+from tabulark.plans.market import direction
 
 
 @pytest.fixture
@@ -52,6 +54,18 @@ def test_daily_series_filter_in_the_scan_and_shrink_before_their_first_shuffle(p
     assert (operators(plan, "Sort"), operators(plan, "MapInArrow")) == (1, 1)
 
 
+def test_folds_of_a_search_cost_no_sort_of_the_feature_windows(spark, small_dir, plan_of, monkeypatch):
+    staged = []
+    monkeypatch.setattr(direction, "stage", lambda rows: staged.append(rows) or rows.limit(0))
+    market.sequence_search(spark, small_dir)
+    [examples] = staged
+    assert operators(plan_of(lambda *_: examples), "Sort") == operators(plan_of(market.sequences), "Sort")
+    own_fold = windows.validation_fold(direction.SEARCH_FOLDS, windows.series_window(["series_id"], ["trade_date"]))
+    pairs = examples.where("split = 'train'").select("fold", own_fold).distinct().collect()
+    assert sorted(pairs) == [(fold, fold) for fold in range(direction.SEARCH_FOLDS + 1)]
+    assert examples.where("split = 'test'").select("fold").distinct().collect() == [(None,)]
+
+
 def test_only_distinct_country_spellings_reach_python(plan_of):
     plan = plan_of(wine.trade_alignment)
     assert operators(plan, "ArrowEvalPython") == 1
